@@ -61,6 +61,18 @@ class IngestSettings:
             raise ValueError(f"on_bad_item must be 'reject_receipt' or 'drop_item', not {self.on_bad_item!r}")
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """The same rows and columns, evaluated at this point of the plan.
+
+    The optimizer pushes a filter on a derived column down through the
+    projection that derives it, copying the expression into the filter; for a
+    verdict that means parsing every payload again inside one huge filter. A
+    one-element ``inline`` is a generator, and filters on generator output
+    stay above it, so each column here is computed once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``_json`` (the parsed payload) and ``parsed``, plus the header fields.
 
@@ -75,7 +87,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "_text", "_parsed_json"
     )
     j = F.col("_json")
-    return parsed.withColumns(
+    out = parsed.withColumns(
         {
             "_receipt_id": rj.field(j, "receipt_id"),
             "_store_id": rj.field(j, "store_id"),
@@ -89,9 +101,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             "datetime_text": rj.as_text(F.col("_datetime")),
             "items": rj.items_array(j),
         }
-    ).withColumn("n_items", F.size("items").cast("int")).withColumn(
-        "n_items", F.when(F.col("items").isNotNull(), F.col("n_items"))
-    )
+    ).withColumn("n_items", F.when(F.col("items").isNotNull(), F.size("items").cast("int")))
+    return fence(out)
 
 
 def missing_fields(parsed: DataFrame) -> Column:
@@ -189,7 +200,7 @@ def judge(messages: DataFrame, settings: IngestSettings = IngestSettings()) -> D
         .when(F.size(items) == 0, F.lit("empty_items"))
     )
     verdict = F.coalesce(verdict, item_rule, F.lit("ok"))
-    return parsed.withColumn("_kept", kept).withColumn("verdict", verdict)
+    return fence(parsed.withColumn("_kept", kept).withColumn("verdict", verdict))
 
 
 def item_problem_present(e: Column) -> Column:
