@@ -59,9 +59,13 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def is_numeric_type(type_name: Column) -> Column:
+    """True for the ``schema_of_variant`` name of a JSON number."""
+    return F.coalesce(type_name.isin(*_NUMBER_TYPES) | type_name.startswith("DECIMAL"), F.lit(False))
+
+
 def is_number(v: Column) -> Column:
-    t = variant_type(v)
-    return F.coalesce(t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit(False))
+    return is_numeric_type(variant_type(v))
 
 
 def is_string(v: Column) -> Column:

@@ -116,56 +116,140 @@ def missing_fields(parsed: DataFrame) -> Column:
     return F.filter(F.array(*checks), lambda c: c.isNotNull())
 
 
-def _not_positive_number(x: Column) -> Column:
-    return ~rj.is_number(x) | (rj.as_double(x) <= 0)
+# The item fields the rules read, extracted from an item variant in one cast.
+# A JSON null stays a variant null, an absent field is NULL, and an item that
+# is not an object gives a NULL struct.
+ITEM_FIELDS = (
+    "struct<sku_id:variant,brand:variant,price:variant,quantity:variant,"
+    "discount:variant,promotion_id:variant>"
+)
+
+
+def item_fields(e: Column) -> Column:
+    return F.try_variant_get(e, "$", ITEM_FIELDS)
+
+
+def item_types(f: Column) -> Column:
+    """The field struct with the variant type names of the fields the rules test."""
+    return F.struct(
+        f.alias("f"),
+        rj.variant_type(f["sku_id"]).alias("sku_type"),
+        rj.variant_type(f["price"]).alias("price_type"),
+        rj.variant_type(f["quantity"]).alias("quantity_type"),
+        rj.variant_type(f["discount"]).alias("discount_type"),
+    )
+
+
+def item_facts(t: Column) -> Column:
+    """From an item's typed fields, every number and text the rules and staging use.
+
+    Higher-order functions evaluate their lambdas without common-subexpression
+    reuse, so each value is derived once here and the rules read plain fields.
+    Conversions run only for fields of a fitting type: a failed conversion is
+    costly, and most ids are strings that would fail a number or boolean cast.
+    """
+    f = t["f"]
+    sku, price, quantity, discount = f["sku_id"], f["price"], f["quantity"], f["discount"]
+
+    def number(v, type_name, convert):
+        return F.when(rj.is_numeric_type(type_name), convert(v))
+
+    return F.struct(
+        f.isNotNull().alias("is_object"),
+        sku.isNull().alias("sku_absent"),
+        rj.is_json_null(sku).alias("sku_null"),
+        t["sku_type"].alias("sku_type"),
+        rj.as_text(sku).alias("sku_text"),
+        number(sku, t["sku_type"], rj.as_double).alias("sku_number"),
+        F.when(t["sku_type"] == "BOOLEAN", F.try_variant_get(sku, "$", "boolean")).alias("sku_bool"),
+        rj.present(f["brand"]).alias("brand_present"),
+        rj.as_text(f["brand"]).alias("brand_text"),
+        rj.as_text(f["promotion_id"]).alias("promotion_text"),
+        rj.is_numeric_type(t["price_type"]).alias("price_is_number"),
+        number(price, t["price_type"], rj.as_double).alias("price_number"),
+        number(price, t["price_type"], rj.as_cents).alias("price_cents"),
+        rj.is_numeric_type(t["quantity_type"]).alias("quantity_is_number"),
+        number(quantity, t["quantity_type"], rj.as_double).alias("quantity_number"),
+        number(quantity, t["quantity_type"], rj.as_truncated_int).alias("quantity_int"),
+        discount.isNotNull().alias("discount_present"),
+        rj.is_json_null(discount).alias("discount_null"),
+        rj.is_numeric_type(t["discount_type"]).alias("discount_is_number"),
+        number(discount, t["discount_type"], rj.as_double).alias("discount_number"),
+        number(discount, t["discount_type"], rj.as_cents).alias("discount_cents"),
+    )
 
 
-def item_problem(e: Column) -> Column:
-    """The first problem of one item variant, or NULL when the item is usable.
+def problem_of(x: Column) -> Column:
+    """The first problem of an item from its facts, or NULL when the item is usable.
 
     Comparisons use the raw JSON numbers, before rounding to cents.
     """
-    sku = rj.field(e, "sku_id")
-    brand = rj.field(e, "brand")
-    price = rj.field(e, "price")
-    quantity = rj.field(e, "quantity")
-    discount = rj.field(e, "discount")
-    sku_type = rj.variant_type(sku)
     falsy_sku = (
-        sku.isNull()
-        | rj.is_json_null(sku)
-        | ((sku_type == "BOOLEAN") & ~F.try_variant_get(sku, "$", "boolean"))
-        | ((sku_type == "STRING") & (rj.as_text(sku) == ""))
-        | (rj.is_number(sku) & (rj.as_double(sku) == 0))
+        x["sku_absent"]
+        | x["sku_null"]
+        | ((x["sku_type"] == "BOOLEAN") & ~x["sku_bool"])
+        | ((x["sku_type"] == "STRING") & (x["sku_text"] == ""))
+        | (x["sku_number"] == 0)
     )
-    bad_discount = discount.isNotNull() & (
-        rj.is_json_null(discount)
-        | ~rj.is_number(discount)
-        | (rj.as_double(discount) < 0)
-        | (rj.as_double(discount) > rj.as_double(price))
+    bad_price = ~x["price_is_number"] | (x["price_number"] <= 0)
+    bad_quantity = ~x["quantity_is_number"] | (x["quantity_number"] <= 0)
+    bad_discount = x["discount_present"] & (
+        x["discount_null"]
+        | ~x["discount_is_number"]
+        | (x["discount_number"] < 0)
+        | (x["discount_number"] > x["price_number"])
     )
     return (
-        F.when(~F.coalesce(rj.is_object(e), F.lit(False)), F.lit("not_object"))
+        F.when(~x["is_object"], F.lit("not_object"))
         .when(F.coalesce(falsy_sku, F.lit(False)), F.lit("bad_sku"))
-        .when(~rj.present(brand), F.lit("no_brand"))
-        .when(F.coalesce(_not_positive_number(price), F.lit(True)), F.lit("bad_price"))
-        .when(F.coalesce(_not_positive_number(quantity), F.lit(True)), F.lit("bad_quantity"))
+        .when(~x["brand_present"], F.lit("no_brand"))
+        .when(F.coalesce(bad_price, F.lit(True)), F.lit("bad_price"))
+        .when(F.coalesce(bad_quantity, F.lit(True)), F.lit("bad_quantity"))
         .when(F.coalesce(bad_discount, F.lit(False)), F.lit("bad_discount"))
     )
 
 
-def item_overflows(e: Column) -> Column:
+def overflow_of(x: Column) -> Column:
     """True when the price or a present discount, rounded to cents, reaches 10^8."""
-    discount = rj.field(e, "discount")
     return F.coalesce(
-        rj.as_cents(rj.field(e, "price")).isNull()
-        | (discount.isNotNull() & rj.as_cents(discount).isNull()),
+        x["price_cents"].isNull() | (x["discount_present"] & x["discount_cents"].isNull()),
         F.lit(True),
     )
 
 
-def item_dropped(e: Column) -> Column:
-    return item_problem(e).isNotNull() | item_overflows(e)
+# What a checked item carries on: its position, its problem, and the values staging needs.
+_CARRIED = (
+    "sku_text",
+    "brand_text",
+    "promotion_text",
+    "price_number",
+    "quantity_number",
+    "discount_number",
+    "price_cents",
+    "quantity_int",
+    "discount_cents",
+)
+
+
+def checked_items(items: Column) -> Column:
+    """Each item as a struct of its position, problem, overflow flag and staging values.
+
+    Four passes over the array, so that each extraction runs once per item:
+    one cast to the field struct, one typing of its fields, one derivation of
+    facts, one rule check.
+    """
+    fields = F.transform(items, lambda e, i: F.struct(i.alias("pos"), item_fields(e).alias("f")))
+    typed = F.transform(fields, lambda s: F.struct(s["pos"].alias("pos"), item_types(s["f"]).alias("t")))
+    facts = F.transform(typed, lambda s: F.struct(s["pos"].alias("pos"), item_facts(s["t"]).alias("x")))
+    return F.transform(
+        facts,
+        lambda s: F.struct(
+            s["pos"].alias("pos"),
+            problem_of(s["x"]).alias("problem"),
+            overflow_of(s["x"]).alias("overflow"),
+            *[s["x"][c].alias(c) for c in _CARRIED],
+        ),
+    )
 
 
 def with_sale_time(parsed: DataFrame) -> DataFrame:
@@ -175,47 +259,47 @@ def with_sale_time(parsed: DataFrame) -> DataFrame:
 def judge(messages: DataFrame, settings: IngestSettings = IngestSettings()) -> DataFrame:
     """Parse every message and give it exactly one verdict.
 
-    Under ``drop_item``, ``items`` keeps only the surviving items together with
-    their original positions in ``_kept_pos``; otherwise every item is kept.
+    ``_kept`` holds the checked items to stage: all of them, or under
+    ``drop_item`` only those without a problem or overflow, each keeping its
+    original position.
     """
     parsed = with_sale_time(parse_messages(messages))
+    checked = fence(parsed.withColumn("_checked", checked_items(F.col("items"))))
     as_of = F.lit(settings.as_of)
     oldest = F.lit(settings.as_of - dt.timedelta(days=settings.max_age_days))
-    items = F.col("items")
-    indexed = F.transform(items, lambda e, i: F.struct(e.alias("item"), i.alias("pos")))
+    items = F.col("_checked")
     if settings.on_bad_item == "drop_item":
-        kept = F.filter(indexed, lambda s: ~item_dropped(s["item"]))
+        kept = F.filter(items, lambda s: s["problem"].isNull() & ~s["overflow"])
         item_rule = F.when(F.size(kept) == 0, F.lit("bad_item"))
     else:
-        kept = indexed
-        item_rule = F.when(F.exists(items, item_problem_present), F.lit("bad_item")).when(
-            F.exists(items, item_overflows), F.lit("overflow")
+        kept = items
+        item_rule = F.when(F.exists(items, lambda s: s["problem"].isNotNull()), F.lit("bad_item")).when(
+            F.exists(items, lambda s: s["overflow"]), F.lit("overflow")
         )
     verdict = (
         F.when(~F.col("parsed"), F.lit("malformed"))
-        .when(F.size(missing_fields(parsed)) > 0, F.lit("missing_field"))
+        .when(F.size(missing_fields(checked)) > 0, F.lit("missing_field"))
         .when(F.col("sale_time").isNull(), F.lit("bad_datetime"))
         .when(F.col("sale_time") > as_of, F.lit("future"))
         .when(F.col("sale_time") < oldest, F.lit("stale"))
-        .when(F.size(items) == 0, F.lit("empty_items"))
+        .when(F.size("items") == 0, F.lit("empty_items"))
     )
     verdict = F.coalesce(verdict, item_rule, F.lit("ok"))
-    return fence(parsed.withColumn("_kept", kept).withColumn("verdict", verdict))
-
-
-def item_problem_present(e: Column) -> Column:
-    return item_problem(e).isNotNull()
+    return fence(checked.withColumn("_kept", kept).withColumn("verdict", verdict).drop("_checked"))
 
 
 def item_rows(parsed: DataFrame) -> DataFrame:
     """One row per element of ``items`` (any verdict), with its position and problem."""
-    return parsed.where(F.col("items").isNotNull()).select(
+    exploded = parsed.where(F.col("items").isNotNull()).select(
         "ingest_seq",
         F.posexplode("items").alias("item_pos", "_item"),
-    ).select(
+    )
+    typed = exploded.select("ingest_seq", "item_pos", item_types(item_fields(F.col("_item"))).alias("_t"))
+    facts = typed.select("ingest_seq", "item_pos", item_facts(F.col("_t")).alias("_x"))
+    return facts.select(
         "ingest_seq",
         F.col("item_pos").cast("int").alias("item_pos"),
-        item_problem(F.col("_item")).alias("problem"),
+        problem_of(F.col("_x")).alias("problem"),
     )
 
 
@@ -231,21 +315,23 @@ def flat_items(judged: DataFrame) -> DataFrame:
         "sale_time",
         F.explode("_kept").alias("_k"),
     )
-    e = F.col("_k.item")
+    k = F.col("_k")
     return exploded.select(
         "ingest_seq",
-        F.col("_k.pos").cast("int").alias("item_pos"),
+        k["pos"].cast("int").alias("item_pos"),
         "receipt_id",
         "store_id",
         "datetime_text",
         "sale_time",
-        rj.as_text(rj.field(e, "sku_id")).alias("sku_id"),
-        rj.as_text(rj.field(e, "brand")).alias("brand"),
-        rj.as_text(rj.field(e, "promotion_id")).alias("promotion_id"),
-        rj.as_double(rj.field(e, "price")).alias("price"),
-        rj.as_double(rj.field(e, "quantity")).alias("quantity"),
-        rj.as_double(rj.field(e, "discount")).alias("discount"),
-        F.col("_k.item").alias("_item"),
+        k["sku_text"].alias("sku_id"),
+        k["brand_text"].alias("brand"),
+        k["promotion_text"].alias("promotion_id"),
+        k["price_number"].alias("price"),
+        k["quantity_number"].alias("quantity"),
+        k["discount_number"].alias("discount"),
+        k["price_cents"].alias("_price_cents"),
+        k["quantity_int"].alias("_quantity_int"),
+        k["discount_cents"].alias("_discount_cents"),
         "source_partition",
     )
 
@@ -257,8 +343,7 @@ def conform_lines(flat: DataFrame, settings: IngestSettings = IngestSettings())
     truncated toward zero; an absent discount is NULL, or 0.00 under
     ``missing_discount="zero"``. Ids stay exactly as sent.
     """
-    e = F.col("_item")
-    discount = rj.as_cents(rj.field(e, "discount"))
+    discount = F.col("_discount_cents")
     if settings.missing_discount == "zero":
         discount = F.coalesce(discount, F.lit(0).cast("decimal(10,2)"))
     return flat.select(
@@ -269,8 +354,8 @@ def conform_lines(flat: DataFrame, settings: IngestSettings = IngestSettings())
         F.col("sale_time").alias("datetime"),
         "sku_id",
         "brand",
-        rj.as_cents(rj.field(e, "price")).alias("price"),
-        rj.as_truncated_int(rj.field(e, "quantity")).alias("quantity"),
+        F.col("_price_cents").alias("price"),
+        F.col("_quantity_int").alias("quantity"),
         discount.alias("discount"),
         "promotion_id",
         "source_partition",
