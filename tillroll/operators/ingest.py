@@ -73,6 +73,23 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def spread_for_parsing(messages: DataFrame) -> DataFrame:
+    """Give the CPU-bound parse at least one task per core.
+
+    A small batch often arrives as one file with one row group, which Spark
+    reads as one partition, so one core would parse everything. When a batch
+    has fewer partitions than the cluster has cores, its rows are spread
+    round-robin first; large inputs already have many splits and are left
+    alone, as are streaming inputs, which Spark partitions by source.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``_json`` (the parsed payload) and ``parsed``, plus the header fields.
 
@@ -80,7 +97,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     object, with no NaN or Infinity literal and no key repeated in any object.
     """
     text = rj.payload_text(F.col("value"))
-    with_text = messages.withColumn("_text", text).withColumn("_parsed_json", F.try_parse_json(F.col("_text")))
+    with_text = spread_for_parsing(messages).withColumn("_text", text).withColumn("_parsed_json", F.try_parse_json(F.col("_text")))
     v = F.col("_parsed_json")
     ok = F.coalesce(rj.is_object(v) & rj.single_json_value(F.col("_text")), F.lit(False))
     parsed = with_text.withColumn("parsed", ok).withColumn("_json", F.when(F.col("parsed"), v)).drop(

@@ -98,8 +98,8 @@ def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFrame:
 
     The load fixes the largest staged batch id first and reads only batches up
     to it, so lines staged while it runs neither load nor purge. New facts are
-    written once to the checkpoint folder and appended from there; the
-    returned DataFrame reads that copy.
+    computed before anything is written, stored once in the checkpoint folder
+    and appended from there; the returned DataFrame reads that copy.
     """
     spark = wh.spark
     check_lookup_keys(wh)
@@ -108,9 +108,6 @@ def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFrame:
     if last_batch is not None:
         staging = staging.where(F.col("batch_id") <= last_batch)
 
-    new_skus = checkpointed(spark, dimensions.new_sku_members(staging, wh.table("dim_sku")), "dim-sku")
-    new_stores = checkpointed(spark, dimensions.new_store_members(staging, wh.table("dim_store")), "dim-store")
-    new_dates = checkpointed(spark, dimensions.new_date_members(staging, wh.table("dim_date")), "dim-date")
     facts = checkpointed(
         spark,
         enrich.enrich_sales(
@@ -123,9 +120,11 @@ def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFrame:
         ),
         "new-facts",
     )
-    wh.append("dim_sku", new_skus)
-    wh.append("dim_store", new_stores)
-    wh.append("dim_date", new_dates)
+    # Each new-member query anti-joins the dimension it appends to, so a rerun
+    # after a failure adds no member twice.
+    wh.append("dim_sku", dimensions.new_sku_members(staging, wh.table("dim_sku")))
+    wh.append("dim_store", dimensions.new_store_members(staging, wh.table("dim_store")))
+    wh.append("dim_date", dimensions.new_date_members(staging, wh.table("dim_date")))
     wh.append("fact_sales", facts)
     if last_batch is not None:
         wh.purge_staging_day(run_date, last_batch)

@@ -176,6 +176,24 @@ class Warehouse:
 
     # -- setup ---------------------------------------------------------------
 
+    def create(self) -> "Warehouse":
+        """Create every table that does not exist yet, empty and typed; keep existing data."""
+        for name in WAREHOUSE_TABLES + (REJECTED,):
+            if self._exists(name):
+                continue
+            empty = self.spark.createDataFrame([], STORED_SCHEMAS[name])
+            self.append(name, empty)
+        return self
+
+    def _exists(self, name: str) -> bool:
+        try:
+            self.spark.read.schema(STORED_SCHEMAS[name]).parquet(self.path(name))
+            return True
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return False
+            raise
+
     def seed_from(self, source: TableSource, tables: tuple[str, ...] = WAREHOUSE_TABLES) -> "Warehouse":
         """Create the tables from exported Parquet files (one file per table).
 
