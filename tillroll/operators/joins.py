@@ -27,8 +27,18 @@ from pyspark.sql.types import (
 )
 
 # Broadcast budget in estimated bytes of the broadcast side. Executors hold the
-# whole table in memory, so this stays well below executor memory.
+# whole table in memory, so this stays well below executor memory. A session
+# can set its own budget with the BUDGET_SETTING key.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+BUDGET_SETTING = "tillroll.broadcast.maxBytes"
+
+
+def broadcast_budget(df: DataFrame, budget_bytes: int | None = None) -> int:
+    """The explicit budget, else the session's setting, else the default."""
+    if budget_bytes is not None:
+        return budget_bytes
+    value = df.sparkSession.conf.get(BUDGET_SETTING, None)
+    return int(value) if value else DEFAULT_BROADCAST_BYTES
 
 # Assumed width of a string column: ids and brands here are capped at 100 chars.
 _STRING_BYTES = 64
@@ -56,7 +66,7 @@ def estimated_row_bytes(df: DataFrame) -> int:
 def fits_broadcast(
     df: DataFrame,
     bound: DataFrame | None = None,
-    budget_bytes: int = DEFAULT_BROADCAST_BYTES,
+    budget_bytes: int | None = None,
 ) -> bool:
     """True when ``df`` is proven small enough to broadcast.
 
@@ -66,7 +76,7 @@ def fits_broadcast(
     the budget is exceeded.
     """
     row_bytes = estimated_row_bytes(df)
-    max_rows = max(budget_bytes // row_bytes, 1)
+    max_rows = max(broadcast_budget(df, budget_bytes) // row_bytes, 1)
     counted = (bound if bound is not None else df).limit(max_rows + 1).count()
     return counted <= max_rows
 
@@ -74,7 +84,7 @@ def fits_broadcast(
 def maybe_broadcast(
     df: DataFrame,
     bound: DataFrame | None = None,
-    budget_bytes: int = DEFAULT_BROADCAST_BYTES,
+    budget_bytes: int | None = None,
 ) -> DataFrame:
     """``broadcast(df)`` when it fits the budget, else ``df`` unchanged."""
     return F.broadcast(df) if fits_broadcast(df, bound, budget_bytes) else df
@@ -86,7 +96,7 @@ def lookup_join(
     on: list[str] | tuple[str, ...],
     how: str = "left",
     bound: DataFrame | None = None,
-    budget_bytes: int = DEFAULT_BROADCAST_BYTES,
+    budget_bytes: int | None = None,
 ) -> DataFrame:
     """Join a lookup table, broadcasting it only when its size is proven small."""
     return left.join(maybe_broadcast(right, bound, budget_bytes), list(on), how)
@@ -98,7 +108,7 @@ def match_history(
     key: list[str] | tuple[str, ...],
     how: str = "left_anti",
     candidate_keys: DataFrame | None = None,
-    budget_bytes: int = DEFAULT_BROADCAST_BYTES,
+    budget_bytes: int | None = None,
 ) -> DataFrame:
     """Semi or anti join of ``lines`` against the keys of a large history table.
 
@@ -124,7 +134,7 @@ def anti_join_history(
     history_keys: DataFrame,
     key: list[str] | tuple[str, ...],
     candidate_keys: DataFrame | None = None,
-    budget_bytes: int = DEFAULT_BROADCAST_BYTES,
+    budget_bytes: int | None = None,
 ) -> DataFrame:
     """Rows of ``lines`` whose key does not occur in the history (see match_history)."""
     return match_history(lines, history_keys, key, "left_anti", candidate_keys, budget_bytes)
