@@ -72,13 +72,11 @@ def fits_broadcast(
 
     ``bound`` is a DataFrame with at least as many rows as ``df`` that is
     cheaper to count, such as the Parquet table an aggregate is computed from
-    (a Parquet row count reads only file footers). The count stops early once
-    the budget is exceeded.
+    (a Parquet row count reads only file footers).
     """
     row_bytes = estimated_row_bytes(df)
     max_rows = max(broadcast_budget(df, budget_bytes) // row_bytes, 1)
-    counted = (bound if bound is not None else df).limit(max_rows + 1).count()
-    return counted <= max_rows
+    return (bound if bound is not None else df).count() <= max_rows
 
 
 def maybe_broadcast(
