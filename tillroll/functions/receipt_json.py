@@ -96,10 +96,10 @@ def items_array(v: Column) -> Column:
     return F.try_variant_get(v, "$.items", "array<variant>")
 
 
-def sale_time(text: Column, v: Column) -> Column:
+def sale_time(text: Column, text_is_string: Column) -> Column:
     """The sale time when the datetime is a JSON string of an accepted form naming a real time."""
     return F.when(
-        is_string(v) & text.rlike(SALE_TIME_PATTERN),
+        text_is_string & text.rlike(SALE_TIME_PATTERN),
         text.try_cast("timestamp_ntz"),
     )
 

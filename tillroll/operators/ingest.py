@@ -61,16 +61,24 @@ class IngestSettings:
             raise ValueError(f"on_bad_item must be 'reject_receipt' or 'drop_item', not {self.on_bad_item!r}")
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """The same rows and columns, evaluated at this point of the plan.
+# Message columns as read from the topic; fences pass them through untouched.
+MESSAGE_COLUMNS = ("ingest_seq", "source_partition", "msg_key", "broker_ts", "value")
+
+
+def fence(df: DataFrame, passthrough: tuple[str, ...] = MESSAGE_COLUMNS) -> DataFrame:
+    """The same rows and columns, with the derived ones evaluated at this point of the plan.
 
     The optimizer pushes a filter on a derived column down through the
     projection that derives it, copying the expression into the filter; for a
     verdict that means parsing every payload again inside one huge filter. A
     one-element ``inline`` is a generator, and filters on generator output
-    stay above it, so each column here is computed once per row.
+    stay above it, so each derived column is computed once per row. Columns in
+    ``passthrough`` (the raw payload among them) are carried beside the
+    generator without being copied into it.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    through = [c for c in df.columns if c in passthrough]
+    derived = [c for c in df.columns if c not in passthrough]
+    return df.select(*through, F.inline(F.array(F.struct(*[F.col(c) for c in derived]))))
 
 
 def spread_for_parsing(messages: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def spread_for_parsing(messages: DataFrame) -> DataFrame:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``_json`` (the parsed payload) and ``parsed``, plus the header fields.
+    """Add ``parsed``, the header fields as text, presence flags and the items array.
 
     parsed is true when the value is valid UTF-8 holding exactly one JSON
     object, with no NaN or Infinity literal and no key repeated in any object.
@@ -109,26 +117,29 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             "_receipt_id": rj.field(j, "receipt_id"),
             "_store_id": rj.field(j, "store_id"),
             "_datetime": rj.field(j, "datetime"),
-            "_items_field": rj.field(j, "items"),
         }
     ).withColumns(
         {
             "receipt_id": rj.as_text(F.col("_receipt_id")),
             "store_id": rj.as_text(F.col("_store_id")),
             "datetime_text": rj.as_text(F.col("_datetime")),
+            "_has_receipt_id": rj.present(F.col("_receipt_id")),
+            "_has_store_id": rj.present(F.col("_store_id")),
+            "_has_datetime": rj.present(F.col("_datetime")),
+            "_datetime_is_string": rj.is_string(F.col("_datetime")),
             "items": rj.items_array(j),
         }
     ).withColumn("n_items", F.when(F.col("items").isNotNull(), F.size("items").cast("int")))
-    return fence(out)
+    return fence(out.drop("_json", "_receipt_id", "_store_id", "_datetime"))
 
 
 def missing_fields(parsed: DataFrame) -> Column:
     """Required header fields that are absent or null (items also when not an array), in order."""
     checks = [
-        F.when(~rj.present(F.col("_receipt_id")), F.lit("receipt_id")),
-        F.when(~rj.present(F.col("_store_id")), F.lit("store_id")),
-        F.when(~rj.present(F.col("_datetime")), F.lit("datetime")),
-        F.when(F.col("items").isNull(), F.lit("items")),
+        F.when(~F.col("_has_receipt_id"), F.lit("receipt_id")),
+        F.when(~F.col("_has_store_id"), F.lit("store_id")),
+        F.when(~F.col("_has_datetime"), F.lit("datetime")),
+        F.when(F.col("n_items").isNull(), F.lit("items")),
     ]
     return F.filter(F.array(*checks), lambda c: c.isNotNull())
 
@@ -270,7 +281,7 @@ def checked_items(items: Column) -> Column:
 
 
 def with_sale_time(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("sale_time", rj.sale_time(F.col("datetime_text"), F.col("_datetime")))
+    return parsed.withColumn("sale_time", rj.sale_time(F.col("datetime_text"), F.col("_datetime_is_string")))
 
 
 def judge(messages: DataFrame, settings: IngestSettings = IngestSettings()) -> DataFrame:
@@ -281,7 +292,7 @@ def judge(messages: DataFrame, settings: IngestSettings = IngestSettings()) -> D
     original position.
     """
     parsed = with_sale_time(parse_messages(messages))
-    checked = fence(parsed.withColumn("_checked", checked_items(F.col("items"))))
+    checked = fence(parsed.withColumn("_checked", checked_items(F.col("items"))).drop("items"))
     as_of = F.lit(settings.as_of)
     oldest = F.lit(settings.as_of - dt.timedelta(days=settings.max_age_days))
     items = F.col("_checked")
@@ -299,7 +310,7 @@ def judge(messages: DataFrame, settings: IngestSettings = IngestSettings()) -> D
         .when(F.col("sale_time").isNull(), F.lit("bad_datetime"))
         .when(F.col("sale_time") > as_of, F.lit("future"))
         .when(F.col("sale_time") < oldest, F.lit("stale"))
-        .when(F.size("items") == 0, F.lit("empty_items"))
+        .when(F.col("n_items") == 0, F.lit("empty_items"))
     )
     verdict = F.coalesce(verdict, item_rule, F.lit("ok"))
     return fence(checked.withColumn("_kept", kept).withColumn("verdict", verdict).drop("_checked"))
