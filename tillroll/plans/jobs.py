@@ -105,13 +105,15 @@ def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFrame:
     check_lookup_keys(wh)
     last_batch = wh.stored("staging_receipts").agg(F.max("batch_id")).first()[0]
     staging = wh.table("staging_receipts")
+    day = wh.staging_for_day(run_date)
     if last_batch is not None:
         staging = staging.where(F.col("batch_id") <= last_batch)
+        day = day.where(F.col("batch_id") <= last_batch)
 
     facts = checkpointed(
         spark,
         enrich.enrich_sales(
-            staging,
+            day,
             wh.table("promotions"),
             wh.table("sku_costs"),
             wh.table("sku_compensations"),

@@ -105,6 +105,10 @@ class Warehouse:
             return self.stored(REJECTED).select(*REJECT_COLUMNS)
         return self.stored(name).select(*TABLES[name].fieldNames())
 
+    def staging_for_day(self, day: dt.date) -> DataFrame:
+        """The staged lines of one sale date, read from that date's folder only."""
+        return self.stored(STAGING).where(F.col("sale_date") == F.lit(day)).select(*STAGING_COLUMNS)
+
     def dashboard_version(self) -> int | None:
         """The newest dashboard version, or None before the first refresh."""
         return self.stored(DASHBOARD).agg(F.max("version")).first()[0]
