@@ -59,3 +59,37 @@ def test_top_k_limits_before_the_shuffle(spark, small_dir):
 def test_parse_happens_once(spark, small_dir):
     plan = _plan(feed.explode_items(spark, small_dir))
     assert plan.count("parseJson") == 1
+
+
+def test_load_reads_one_staging_folder(spark, small_dir):
+    import datetime as dt
+
+    from tillroll.operators import enrich
+    from tillroll.sources.warehouse import seeded_warehouse
+
+    wh = seeded_warehouse(spark, small_dir)
+    run = dt.date(2025, 7, 31)
+    facts = enrich.enrich_sales(
+        wh.staging_for_day(run),
+        wh.table("promotions"),
+        wh.table("sku_costs"),
+        wh.table("sku_compensations"),
+        wh.table("fact_sales"),
+        run,
+    )
+    scans = [line for line in _plan(facts).splitlines() if "FileScan" in line and "staging_receipts" in line]
+    assert scans
+    for line in scans:
+        assert "PartitionFilters: [isnotnull(sale_date" in line and "= 2025-07-31)" in line
+
+
+def test_dashboard_refresh_reads_one_fact_folder(spark, small_dir):
+    import datetime as dt
+
+    from tillroll.operators import dashboard
+    from tillroll.sources.warehouse import seeded_warehouse
+
+    wh = seeded_warehouse(spark, small_dir)
+    fresh = dashboard.fresh_dashboard_rows(wh.table("fact_sales"), dt.date(2025, 7, 31))
+    scans = [line for line in _plan(fresh).splitlines() if "FileScan" in line and "fact_sales" in line]
+    assert scans and all("PartitionFilters: [isnotnull(date_id" in line for line in scans)
