@@ -122,3 +122,31 @@ def test_upsert_replaces_matched_brands_only(spark, tables):
     )
     merged = {r.brand: r.total_sales for r in dashboard.upsert_dashboard(current, fresh).collect()}
     assert merged == {"Alpha": D("435.00"), "Beta": D("110.00"), "Gamma": D("0.00"), "Delta": D("9.00")}
+
+
+def test_brand_sales_add_up_to_fact_revenue(spark, small_dir):
+    from tillroll.plans import loading
+
+    dash = loading.brand_sales_today(spark, small_dir).agg({"total_sales": "sum"}).first()[0]
+    facts = loading.enrich_sales(spark, small_dir).agg({"revenue": "sum"}).first()[0]
+    assert dash == facts
+
+
+def test_new_sku_under_two_brands_takes_the_first_arrival(spark, tables):
+    from tillroll.operators import dimensions
+    from tillroll.schemas import DIM_SKU
+
+    lines, promos, costs, rates, facts = tables
+    extra = spark.createDataFrame(
+        [
+            ("rc8", "st1", ts("2025-07-31 10:00:00"), "N", "New Brand", D("9.00"), 1, None, None, 3, 20, 0, 0),
+            ("rc9", "st1", ts("2025-07-31 09:00:00"), "N", "new brand ", D("9.00"), 1, None, None, 4, 21, 0, 0),
+        ],
+        lines.schema,
+    )
+    staged = lines.unionByName(extra)
+    dim = spark.createDataFrame([("A", "Alpha"), ("B", "Beta")], DIM_SKU)
+    members = {r.sku_id: r.brand for r in dimensions.new_sku_members(staged, dim).collect()}
+    assert members == {"C": "Alpha", "D": "Gamma", "N": "New Brand"}
+    rows = enrich.enrich_sales(staged, promos, costs, rates, facts, RUN).where("sku_id = 'N'").collect()
+    assert sorted(r.brand for r in rows) == ["New Brand", "new brand "]

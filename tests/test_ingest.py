@@ -242,6 +242,7 @@ def test_check_items_rows(spark, small_dir):
             want[(m["ingest_seq"], pos)] = oracle.item_problem(item)
     got = {(r.ingest_seq, r.item_pos): r.problem for r in feed.check_items(spark, small_dir).collect()}
     assert got == want
+    assert set(got.values()) <= set(ingest.ITEM_PROBLEMS) | {None}
 
 
 def test_parse_receipts_fields(spark, small_dir):

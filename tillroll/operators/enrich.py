@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import margin, one_hundredth, zero_money
 from tillroll.operators.joins import anti_join_history, lookup_join, maybe_broadcast
-from tillroll.schemas import ARRIVAL_ORDER, FACT_COLUMNS, LINE_KEY, STAGING_COLUMNS
+from tillroll.schemas import ARRIVAL_ORDER, FACT_COLUMNS, LINE_KEY
 
 
 def as_date(run_date: dt.date | str) -> dt.date:
@@ -221,7 +221,3 @@ def enrich_sales(
     """The run date's new fact rows: new lines, priced, in fact-table columns."""
     lines = new_lines(staging, facts, run_date)
     return to_fact_rows(priced_lines(lines, promotions, costs, rates), run_date)
-
-
-def staging_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STAGING_COLUMNS)

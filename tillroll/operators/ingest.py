@@ -31,8 +31,6 @@ VERDICTS = (
     "ok",
 )
 
-REQUIRED_FIELDS = ("receipt_id", "store_id", "datetime", "items")
-
 # Item problems, in the order they are tested.
 ITEM_PROBLEMS = ("not_object", "bad_sku", "no_brand", "bad_price", "bad_quantity", "bad_discount")
 
