@@ -93,7 +93,7 @@ def check_lookup_keys(wh_or_tables) -> None:
         raise KeyViolationError(f"lookup keys violated: {shown}")
 
 
-def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFrame:
+def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE, check_keys: bool = True) -> DataFrame:
     """Daily load: new dimension members, the run date's new facts, then the purge.
 
     The load fixes the largest staged batch id first and reads only batches up
@@ -102,7 +102,8 @@ def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFrame:
     and appended from there; the returned DataFrame reads that copy.
     """
     spark = wh.spark
-    check_lookup_keys(wh)
+    if check_keys:
+        check_lookup_keys(wh)
     last_batch = wh.stored("staging_receipts").agg(F.max("batch_id")).first()[0]
     staging = wh.table("staging_receipts")
     day = wh.staging_for_day(run_date)
@@ -170,7 +171,10 @@ def backfill_staged_days(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFra
 
     The list of dates is one small aggregate (a few dozen values at most);
     each day is a full load and refresh reading what the previous day left.
+    The lookups do not change during a backfill, so their keys are checked
+    once, before the first day writes anything.
     """
+    check_lookup_keys(wh)
     days = [
         r.sale_date
         for r in wh.stored("staging_receipts")
@@ -181,7 +185,7 @@ def backfill_staged_days(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFra
         .collect()
     ]
     for day in days:
-        load_warehouse(wh, day)
+        load_warehouse(wh, day, check_keys=False)
         refresh_dashboard(wh, day)
     return wh.dashboard()
 
