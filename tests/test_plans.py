@@ -93,3 +93,8 @@ def test_dashboard_refresh_reads_one_fact_folder(spark, small_dir):
     fresh = dashboard.fresh_dashboard_rows(wh.table("fact_sales"), dt.date(2025, 7, 31))
     scans = [line for line in _plan(fresh).splitlines() if "FileScan" in line and "fact_sales" in line]
     assert scans and all("PartitionFilters: [isnotnull(date_id" in line for line in scans)
+
+
+def test_first_arrivals_limit_before_the_shuffle(spark, small_dir):
+    plan = _plan(loading.enrich_sales(spark, small_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan

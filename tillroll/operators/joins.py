@@ -114,15 +114,17 @@ def match_history(
     ``lines``; ``lines`` itself by default) fit the broadcast budget, the
     history is first semi-joined against them with a broadcast hash join. That
     scans only the key columns of the history and shuffles none of it; the
-    history keys that collide (at most one per candidate when the history key
-    is unique) are then broadcast into the final join. Otherwise both sides
+    distinct history keys that collide (at most one per candidate) are then
+    broadcast into the final join. Otherwise both sides
     are shuffled on the key, and adaptive execution splits skewed partitions.
     """
     key = list(key)
     history = history_keys.select(*key)
     candidates = (candidate_keys if candidate_keys is not None else lines).select(*key)
     if fits_broadcast(candidates, budget_bytes=budget_bytes):
-        hits = history.join(F.broadcast(candidates), key, "left_semi")
+        # Distinct, so the broadcast holds at most one row per candidate key
+        # even when the history repeats a key.
+        hits = history.join(F.broadcast(candidates), key, "left_semi").distinct()
         return lines.join(F.broadcast(hits), key, how)
     return lines.join(history, key, how)
 
