@@ -135,10 +135,13 @@ def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE, check_keys: bool
 
 
 def refresh_dashboard(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Recompute the run date's brand rows from the facts and upsert them as a new version."""
+    """Recompute the run date's brand rows from the facts and upsert them as a new version.
+
+    The current dashboard is read at a version fixed when the plan is built,
+    so writing the next version beside it cannot change what the merge reads.
+    """
     fresh = dashboard.fresh_dashboard_rows(wh.table("fact_sales"), run_date)
-    merged = checkpointed(wh.spark, dashboard.upsert_dashboard(wh.dashboard(), fresh), "dashboard")
-    wh.write_dashboard(merged)
+    wh.write_dashboard(dashboard.upsert_dashboard(wh.dashboard(), fresh))
     return wh.dashboard()
 
 
@@ -256,8 +259,7 @@ def upsert_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
         RUN_DATE,
     )
     fresh = dashboard.dashboard_from_facts(fresh_facts)
-    merged = checkpointed(spark, dashboard.upsert_dashboard(wh.dashboard(), fresh), "dashboard")
-    wh.write_dashboard(merged)
+    wh.write_dashboard(dashboard.upsert_dashboard(wh.dashboard(), fresh))
     return wh.dashboard()
 
 
