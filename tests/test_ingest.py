@@ -255,3 +255,11 @@ def test_parse_receipts_fields(spark, small_dir):
         assert r.datetime_text == oracle.text(obj.get("datetime", oracle.ABSENT))
         items = obj.get("items")
         assert r.n_items == (len(items) if isinstance(items, list) else None)
+
+
+def test_small_batches_are_spread_and_large_ones_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = _messages(spark, [_with("receipt_id", "rc1")] * 10).coalesce(1)
+    assert ingest.spread_for_parsing(one).rdd.getNumPartitions() == cores
+    many = _messages(spark, [_with("receipt_id", "rc1")] * 10).repartition(cores * 2)
+    assert ingest.spread_for_parsing(many).rdd.getNumPartitions() == cores * 2
