@@ -1,0 +1,195 @@
+"""Compiles several regular expressions into one deterministic automaton over bytes."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+DEAD = 0
+
+
+class Pattern:
+    """A regular expression over bytes as a graph of moves.
+
+    It knows literals, ``\\xHH``, other escaped characters, classes, groups,
+    ``|`` and the repeats ``?``, ``*``, ``+`` and ``{n}``. ``moves[state]``
+    lists pairs of the bytes that lead on (None: none needed) and the next state.
+    """
+
+    def __init__(self, text: str, any_case: bool = False, backwards: bool = False):
+        self.text, self.at, self.any_case, self.backwards = text, 0, any_case, backwards
+        self.moves: list[list[tuple[frozenset[int] | None, int]]] = []
+        self.start, self.end = self._build(self._choice())
+
+    def _choice(self) -> tuple:
+        options = [self._sequence()]
+        while self.text[self.at : self.at + 1] == "|":
+            self.at += 1
+            options.append(self._sequence())
+        return ("or", options)
+
+    def _sequence(self) -> tuple:
+        items = []
+        while self.at < len(self.text) and self.text[self.at] not in "|)":
+            item = self._item()
+            sign = self.text[self.at : self.at + 1]
+            if sign and sign in "?*+":
+                self.at += 1
+                item = (sign, item)
+            elif sign == "{":
+                end = self.text.index("}", self.at)
+                item = ("all", [item] * int(self.text[self.at + 1 : end]))
+                self.at = end + 1
+            items.append(item)
+        return ("all", items)
+
+    def _item(self) -> tuple:
+        sign = self.text[self.at]
+        if sign == "(":
+            self.at += 1
+            inner = self._choice()
+            self.at += 1
+            return inner
+        if sign != "[":
+            return ("one", self._cased({self._byte()}))
+        self.at += 1
+        members: set[int] = set()
+        while self.text[self.at] != "]":
+            low = high = self._byte()
+            if self.text[self.at] == "-" and self.text[self.at + 1] != "]":
+                self.at += 1
+                high = self._byte()
+            members |= set(range(low, high + 1))
+        self.at += 1
+        return ("one", self._cased(members))
+
+    def _byte(self) -> int:
+        sign, self.at = self.text[self.at], self.at + 1
+        if sign != "\\":
+            return ord(sign)
+        sign, self.at = self.text[self.at], self.at + 1
+        if sign != "x":
+            return ord(sign)
+        self.at += 2
+        return int(self.text[self.at - 2 : self.at], 16)
+
+    def _cased(self, members: set[int]) -> frozenset[int]:
+        if self.any_case:
+            members = members | {ord(chr(b).swapcase()) for b in members if chr(b).isascii()}
+        return frozenset(members)
+
+    def _state(self) -> int:
+        self.moves.append([])
+        return len(self.moves) - 1
+
+    def _build(self, node: tuple) -> tuple[int, int]:
+        kind, inner = node
+        start, end = self._state(), self._state()
+        if kind == "one":
+            self.moves[start].append((inner, end))
+        elif kind == "all":
+            at = start
+            for part in reversed(inner) if self.backwards else inner:
+                first, last = self._build(part)
+                self.moves[at].append((None, first))
+                at = last
+            self.moves[at].append((None, end))
+        else:
+            for part in inner if kind == "or" else [inner]:
+                first, last = self._build(part)
+                self.moves[start].append((None, first))
+                self.moves[last].append((None, end))
+                if kind in "*+":
+                    self.moves[last].append((None, first))
+            if kind in "?*":
+                self.moves[start].append((None, end))
+        return start, end
+
+
+@dataclass
+class Automaton:
+    """A transition array: row ``state``, column the class of the next byte.
+
+    ``moves`` is that array in one row with each state as the offset of its own
+    row; accepting states come last, from offset ``accepting`` on, and
+    ``rules`` says which patterns end in each of them. ``classes`` maps a byte
+    to its class.
+    """
+
+    classes: bytes
+    width: int
+    moves: list[int]
+    start: int
+    accepting: int
+    rules: dict[int, frozenset[int]]
+    dead: int
+
+
+def compile_patterns(patterns: list[Pattern], anywhere: bool) -> Automaton:
+    """Subset construction over all patterns, then minimisation.
+
+    With ``anywhere`` a match may begin at every byte, else only at the first.
+    """
+
+    def closed(states: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
+        found, waiting = set(states), list(states)
+        while waiting:
+            rule, state = waiting.pop()
+            for needed, after in patterns[rule].moves[state]:
+                if needed is None and (rule, after) not in found:
+                    found.add((rule, after))
+                    waiting.append((rule, after))
+        return frozenset(found)
+
+    begin = closed({(rule, p.start) for rule, p in enumerate(patterns)})
+    number = {frozenset(): DEAD, begin: 1}
+    table, waiting = {DEAD: np.full(256, number[begin] if anywhere else DEAD)}, [begin]
+    while waiting:
+        states = waiting.pop()
+        after: list[set[tuple[int, int]]] = [set() for _ in range(256)]
+        for rule, state in states:
+            for needed, to in patterns[rule].moves[state]:
+                for byte in needed or ():
+                    after[byte].add((rule, to))
+        row, cache = np.zeros(256, dtype=np.int64), {}
+        for byte, reached in enumerate(after):
+            key = frozenset(reached)
+            if key not in cache:
+                cache[key] = closed(reached) | begin if anywhere else closed(reached)
+                if cache[key] not in number:
+                    number[cache[key]] = len(number)
+                    waiting.append(cache[key])
+            row[byte] = number[cache[key]]
+        table[number[states]] = row
+    moves = np.array([table[i] for i in range(len(number))])
+    ends = {i: frozenset(r for r, s in states if s == patterns[r].end) for states, i in number.items()}
+    return _minimised(moves, ends)
+
+
+def _minimised(moves: np.ndarray, ends: dict[int, frozenset[int]]) -> Automaton:
+    """Merge states that accept alike and lead alike, and bytes that never differ."""
+    kinds = sorted(set(ends.values()), key=lambda e: (len(e) > 0, sorted(e)))
+    block = np.array([kinds.index(ends[i]) for i in range(len(moves))])
+    while True:
+        _, finer = np.unique(np.column_stack([block, block[moves]]), axis=0, return_inverse=True)
+        finer = finer.reshape(-1)
+        if finer.max() == block.max():
+            break
+        block = finer
+    first = np.unique(finer, return_index=True)[1]
+    order = sorted(range(len(first)), key=lambda b: len(ends[first[b]]) > 0)
+    place = np.argsort(order)
+    merged = place[finer[moves[first[order]]]]
+    columns, classes = np.unique(merged, axis=1, return_inverse=True)
+    width = columns.shape[1]
+    rules = {i * width: ends[first[b]] for i, b in enumerate(order) if ends[first[b]]}
+    return Automaton(
+        bytes(classes.reshape(-1).astype(np.uint8).tolist()),
+        width,
+        (columns * width).reshape(-1).tolist(),
+        int(place[finer[1]]) * width,
+        min(rules, default=len(order) * width),
+        rules,
+        int(place[finer[DEAD]]) * width,
+    )

@@ -1,0 +1,85 @@
+"""Connected components of links between ids, computed by Spark jobs only."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.llm.scratch import Scratch
+
+
+class Forest:
+    """Groups of the values that one task has linked so far.
+
+    ``join`` says whether a link was new to the groups, so a task emits at most
+    one link fewer than it has values, however many pairs are alike.
+    """
+
+    def __init__(self):
+        self.parent: dict[int, int] = {}
+
+    def root(self, x: int) -> int:
+        parent = self.parent
+        top = x
+        while (above := parent.get(top, top)) != top:
+            top = above
+        while x != top:
+            parent[x], x = top, parent.get(x, x)
+        return top
+
+    def join(self, a: int, b: int) -> bool:
+        a, b = self.root(a), self.root(b)
+        if a == b:
+            return False
+        self.parent[max(a, b)] = min(a, b)
+        return True
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest id reachable from each linked id: columns ``node`` and ``component``.
+
+    ``links`` has two columns of long ids, in either direction and with
+    repeats. Ids whose component is themselves may be absent. Links with a null
+    end and links from an id to itself say nothing and are passed over.
+
+    Each round hangs every id on the smallest id seen beside it, first among
+    its larger and then among its smaller neighbours, until the links no longer
+    change: every group is then a star around its smallest id. The number of
+    rounds follows the logarithm of the longest chain. Minima are aggregated
+    before the shuffle, and an id with very many links is split by the skew
+    handling of the joins, not gathered.
+    """
+    a, b = (F.col(c) for c in links.columns[:2])
+    scratch = Scratch(links.sparkSession, "components")
+    edges = scratch.keep(
+        links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"), a.alias("a"), b.alias("b"))
+        .where("a is not null and b is not null and high > low")
+        .select("high", "low")
+        .distinct()
+    )
+    seen = _signature(edges)
+    while seen[0]:
+        edges = scratch.keep(_round(edges))
+        now = _signature(edges)
+        scratch.drop_before_last()
+        if now == seen:
+            break
+        seen = now
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+def _signature(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")).first())
+
+
+def _round(edges: DataFrame) -> DataFrame:
+    both = edges.select("high", "low").union(edges.select(F.col("low"), F.col("high")).toDF("high", "low"))
+    lowest = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least")).toDF("low", "least")
+    hung = edges.join(lowest, "low").select("high", F.col("least").alias("low"))
+    lowest = hung.groupBy("high").agg(F.min("low").alias("least"))
+    return (
+        hung.join(lowest, "high")
+        .select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
+        .where("high > low")
+        .distinct()
+    )

@@ -1,0 +1,16 @@
+"""Helpers to write column expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)`` with ``value`` computed once per row, however often it is used.
+
+    Without this, a lambda inside ``result`` would compute it for each element.
+    """
+    return F.transform(F.array(value), result)[0]

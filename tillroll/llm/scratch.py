@@ -1,0 +1,36 @@
+"""Intermediate tables in the shared checkpoint folder, which survive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.session import scratch_folder
+
+
+class Scratch:
+    """Writes intermediate tables of one run below a new folder and reads them back.
+
+    Reading the written rows cuts the lineage: nothing behind them is computed
+    twice, and a lost executor costs only the tasks it was running.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = scratch_folder(spark, purpose)
+        self.written = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = self._path(self.written)
+        self.written += 1
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_before_last(self) -> None:
+        """Remove the table written before the newest one, once nothing reads it."""
+        if self.written < 2:
+            return
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._path(self.written - 2))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number}"

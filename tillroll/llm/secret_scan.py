@@ -1,0 +1,147 @@
+"""Finds secrets in documents: all rules in one pass of one automaton over the bytes."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from tillroll.llm.automaton import Pattern, compile_patterns
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A kind of secret. Its match ends with a run of characters, as long as possible.
+
+    ``least`` is the fewest bytes of the match, or with ``value_only`` of the
+    run at its end.
+    """
+
+    kind: str
+    pattern: str
+    least: int = 0
+    value_only: bool = False
+    any_case: bool = False
+
+
+#: The base kinds come first, in the order in which equal starts are listed.
+RULES = (
+    Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""", 12, True, True),
+    Rule("access", "AKIA[A-Z0-9]+", 18),
+    Rule("hex", "[0-9a-f]{16}[0-9a-f]*"),
+    Rule("github", "gh(p|o|u|s|r)_[A-Za-z0-9]+", 40),
+    Rule("private_key", "-----BEGIN ((RSA|EC|DSA|OPENSSH) )?PRIVATE KEY-----"),
+)
+BASE = ("assign", "access", "hex")
+
+
+class Scanner:
+    """Finds the leftmost longest matches of each rule that do not overlap, then drops short ones."""
+
+    def __init__(self, rules: tuple[Rule, ...] = RULES):
+        self.rules = rules
+        self.forwards = compile_patterns([Pattern(r.pattern, r.any_case) for r in rules], anywhere=True)
+        self.backwards = [compile_patterns([Pattern(r.pattern, r.any_case, backwards=True)], anywhere=False) for r in rules]
+
+    def spans(self, text: bytes | None) -> list[tuple[int, int, int]]:
+        """(start, rule, end) of each secret in bytes, in order."""
+        automaton = self.forwards
+        moves, accepting, rules = automaton.moves, automaton.accepting, automaton.rules
+        state, text = automaton.start, text or b""
+        found: list[tuple[int, int, int]] = []
+        last_end = [0] * len(self.rules)
+        steps = enumerate(text.translate(automaton.classes))
+        for at, byte in steps:
+            state = moves[state + byte]
+            if state < accepting:
+                continue
+            begun = {rule: at for rule in rules[state]}
+            for at, byte in steps:
+                state = moves[state + byte]
+                now = rules.get(state, ())
+                for rule in [r for r in begun if r not in now]:
+                    self._close(text, rule, begun.pop(rule), at, last_end, found)
+                for rule in now:
+                    begun.setdefault(rule, at)
+                if not begun:
+                    break
+            for rule, first in begun.items():
+                self._close(text, rule, first, len(text), last_end, found)
+        return sorted(found)
+
+    def _close(self, text: bytes, rule: int, first: int, end: int, last_end: list[int], found: list) -> None:
+        """A match of ``rule`` was complete at byte ``first`` and went on to ``end``: find its start."""
+        start = self._begin(text, rule, first, last_end[rule])
+        if start is None:
+            # It began inside the match before, which used those bytes up: another may follow after them.
+            forwards = self.forwards
+            state = forwards.start
+            for first in range(last_end[rule], end):
+                state = forwards.moves[state + forwards.classes[text[first]]]
+                if rule in forwards.rules.get(state, ()):
+                    start = self._begin(text, rule, first, last_end[rule])
+                    break
+            else:
+                return
+        last_end[rule] = end
+        if end - (first if self.rules[rule].value_only else start) >= self.rules[rule].least:
+            found.append((start, rule, end))
+
+    def _begin(self, text: bytes, rule: int, first: int, least: int) -> int | None:
+        """The leftmost start, from ``least`` on, of a match that is complete at byte ``first``."""
+        automaton, start = self.backwards[rule], None
+        state = automaton.start
+        for at in range(first, least - 1, -1):
+            state = automaton.moves[state + automaton.classes[text[at]]]
+            if state in automaton.rules:
+                start = at
+            elif state == automaton.dead:
+                break
+        return start
+
+
+def in_code_points(text: bytes, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The same spans with positions counted in code points."""
+    if text.isascii():
+        return spans
+    places, at, points = {}, 0, 0
+    for place in sorted({p for start, _, end in spans for p in (start, end)}):
+        points += len(text[at:place].decode("utf-8", "replace"))
+        places[place], at = points, place
+    return [(places[start], rule, places[end]) for start, rule, end in spans]
+
+
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """One row per document: ``doc_id`` and ``found``, an array of ``kind``, ``start`` and ``end``.
+
+    Positions are code points, the end exclusive. Spans are ordered by start
+    and rule. Null and empty texts have none; repeated rows are scanned each.
+    """
+    scanner = Scanner(rules)
+
+    @pandas_udf("array<struct<kind:string,start:int,end:int>>")
+    def scan(texts: pd.Series) -> pd.Series:
+        rows = []
+        for text in texts:
+            spans = scanner.spans(text)
+            named = in_code_points(text, spans) if spans else []
+            rows.append([{"kind": rules[rule].kind, "start": start, "end": end} for start, rule, end in named])
+        return pd.Series(rows)
+
+    return docs.select("doc_id", scan(F.col("text").cast("binary")).alias("found"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the base kinds, a digest of their spans, and all spans."""
+    found = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    of = lambda kind: lambda s: s.kind == kind
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("found", of(kind))).cast("long").alias(f"n_{kind}") for kind in BASE],
+        F.sha2(listed(F.filter("found", lambda s: s.kind.isin(*BASE))), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )

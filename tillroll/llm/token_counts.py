@@ -1,0 +1,95 @@
+"""Counts the tokens of documents by counting each distinct word once."""
+
+from __future__ import annotations
+
+import os
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from tokenizers import Tokenizer
+
+from tillroll.llm.scratch import Scratch
+
+LIMIT = 2048
+#: Documents sampled to find frequent words, and the most of these that every task holds.
+SAMPLE_DOCS = 10_000
+FREQUENT_WORDS = 300_000
+
+
+def count_pieces(words: DataFrame, tokenizer: str) -> DataFrame:
+    """Columns ``word`` and ``pieces``: the tokens of each word, which ``words`` has once, as binary."""
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        model = Tokenizer.from_str(tokenizer)
+        for batch in batches:
+            texts = [w.decode("utf-8", "replace") for w in batch["word"]]
+            yield batch.assign(pieces=[len(e.ids) for e in model.encode_batch(texts, add_special_tokens=False)])
+
+    return words.select("word").mapInPandas(count, "word binary, pieces int")
+
+
+def frequent_words(docs: DataFrame, tokenizer: str) -> dict[bytes, int]:
+    """The pieces of words that are frequent in a sample. It saves shuffling them and changes no count."""
+    total = docs.count()
+    some = docs.sample(min(1.0, SAMPLE_DOCS / total), 5) if total else docs
+    words = some.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
+    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS)
+    top = top.select(F.col("word").cast("binary")).repartition(_tasks(docs.sparkSession))
+    return {bytes(r.word): r.pieces for r in count_pieces(top, tokenizer).collect()}
+
+
+def _tasks(spark: SparkSession) -> int:
+    """Counting a word takes far longer than reading it, so small tables are spread too."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+
+
+def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit``.
+
+    For tokenizers whose tokens never span white space. Each task adds up the
+    frequent words of a text itself. The others are written as word
+    frequencies, each distinct one is counted once, and the counts are joined
+    back and summed, so no token ids are kept. Strings of special tokens count
+    as the tokenizer's default has it. Null and empty texts have no tokens;
+    repeated rows are counted each.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = file.read()
+    spark = docs.sparkSession
+    known = spark.sparkContext.broadcast(frequent_words(docs, tokenizer))
+
+    @pandas_udf("known long, words array<binary>, times array<int>")
+    def tally(texts: pd.Series) -> pd.DataFrame:
+        pieces, rows = known.value.get, []
+        for text in texts:
+            words = (text or b"").split()
+            counts = list(map(pieces, words))
+            other = Counter(w for w, c in zip(words, counts, strict=True) if c is None)
+            rows.append((sum(filter(None, counts)), list(other), list(other.values())))
+        return pd.DataFrame(rows, columns=["known", "words", "times"])
+
+    tallied = Scratch(spark, "tokens").keep(
+        docs.select(
+            "doc_id",
+            F.monotonically_increasing_id().alias("row"),
+            F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+            tally(F.col("text").cast("binary")).alias("t"),
+        ).select("doc_id", "row", "n_bytes", "t.*")
+    )
+    other = tallied.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), "w.times")
+    other = other.repartition(_tasks(spark), "word")
+    pieces = count_pieces(other.select("word").distinct(), tokenizer)
+    sums = other.join(pieces, "word").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("more"))
+    total = F.col("known") + F.coalesce("more", F.lit(0))
+    return tallied.join(sums, "row", "left").select("doc_id", "n_bytes", total.alias("n_tokens"), (total > limit).alias("over_limit"))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token counts of every document by the word-level BPE tokenizer in the folder ``TOKENIZER_DIR``."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts(spark.read.parquet(f"{sf_dir}/documents.parquet"), path)
