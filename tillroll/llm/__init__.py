@@ -1,11 +1 @@
-"""Operators that prepare text corpora, pages, vectors and conversations for training.
-
-Functions of this package travel to the executors inside their tasks, so the
-package needs no installation there.
-"""
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""Operators that prepare text, vectors, pages and chats as training data."""
