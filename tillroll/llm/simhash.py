@@ -1,203 +1,106 @@
-"""SimHash fingerprints of documents and their groups, found with BK-trees."""
+"""SimHash near-duplicates: documents whose 64-bit fingerprints differ in few bits.
+
+Fingerprints within ``radius`` bits agree on at least one of the
+``radius + 2`` choose 2 pairs of bit fields, so distinct fingerprints are
+dealt to buckets by such pairs. Each bucket holds a BK-tree shard: children are
+keyed by their Hamming distance to the parent, and a search follows only the
+edges within the radius. Shards travel by shuffle, since their size grows with
+the corpus and so could not be broadcast safely.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from tillroll.llm.components import Forest, connected_components
-from tillroll.llm.scratch import Scratch
+from tillroll.llm.common import components, join_salted, merge_links, read
 
-BITS = 64
-SHINGLE_WORDS = 3
-MAX_DISTANCE = 3
-SEED = 42
-#: Fingerprints that one tree holds, and the mean number of them under one routing key.
-TREE_SIZE = 4096
-KEY_SIZE = 64
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+HASH_SEED = 42
 
 
-def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
-    """The fingerprint of one UTF-8 text: each bit is the majority among its shingles' hashes."""
-    parts = (text or b"").lower().split()
-    if not parts:
+def fingerprint(text: str | None, shingle: int = 3) -> int:
+    """Signed 64-bit fingerprint; a text without words gives 0."""
+    words = (text or "").encode("utf-8", "replace").translate(LOWER).split()
+    if not words:
         return 0
-    if len(parts) < words:
-        parts = [b" ".join(parts)]
-        words = 1
-    count = len(parts) - words + 1
-    shingles = map(b" ".join, zip(*(parts[i:] for i in range(words)), strict=False))
-    hashes = np.fromiter((xxhash.xxh64_intdigest(s, SEED) for s in shingles), dtype="<u8", count=count)
-    ones = np.zeros(BITS, dtype=np.int64)
-    for start in range(0, count, 1 << 14):
-        part = hashes[start : start + (1 << 14)]
-        ones += np.unpackbits(part.view(np.uint8), bitorder="little").reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return int(np.packbits(ones * 2 > count, bitorder="little").view("<u8")[0])
-
-
-def fingerprint_column(text: str, words: int = SHINGLE_WORDS):
-    """The fingerprint of a text column as a signed long."""
-
-    @pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, words) for t in texts], dtype=np.uint64).view(np.int64))
-
-    return of(F.col(text).cast("binary"))
-
-
-class BKTree:
-    """A metric tree over fingerprints: each child hangs under its Hamming distance to the parent."""
-
-    def __init__(self):
-        self.values: list[int] = []
-        self.children: list[dict[int, int]] = []
-
-    def add(self, value: int) -> None:
-        new = len(self.values)
-        self.values.append(value)
-        self.children.append({})
-        at = 0
-        while at != new:
-            at = self.children[at].setdefault((self.values[at] ^ value).bit_count(), new)
-
-    def near(self, value: int, radius: int) -> list[int]:
-        """Every value within the radius; only edges that can lead to one are followed."""
-        found, open_nodes = [], [0] if self.values else []
-        while open_nodes:
-            at = open_nodes.pop()
-            distance = (self.values[at] ^ value).bit_count()
-            if distance <= radius:
-                found.append(self.values[at])
-            for edge, child in self.children[at].items():
-                if -radius <= edge - distance <= radius:
-                    open_nodes.append(child)
-        return found
-
-
-def routing_masks(count: int, radius: int) -> list[int]:
-    """Bit masks of which any two fingerprints within ``radius`` share one masked value.
-
-    The bits are cut into blocks. ``radius`` differing bits touch at most as
-    many blocks, so some choice of the other blocks is equal on both sides.
-    More blocks make longer keys; there are as many as keep the mean number of
-    fingerprints under a key small at this ``count``.
-    """
-    for blocks in range(radius + 1, BITS + 1):
-        edges = [BITS * i // blocks for i in range(blocks + 1)]
-        parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
-        masks = [sum(chosen) for chosen in combinations(parts, blocks - radius)]
-        if count <= KEY_SIZE << min(m.bit_count() for m in masks) or len(masks) > 1000:
-            break
-    return masks
-
-
-def near_fingerprints(fingerprints: DataFrame, radius: int = MAX_DISTANCE, tree_size: int = TREE_SIZE) -> DataFrame:
-    """Links that connect all fingerprints within ``radius`` bits: columns ``a`` and ``b``.
-
-    ``fingerprints`` has one column of distinct signed longs. Every one goes to
-    the shards whose key it shares, a shard builds one BK-tree and searches it
-    for each of its fingerprints. A key with more than ``tree_size``
-    fingerprints is dealt over several trees, and each of its fingerprints
-    visits them all, so a task holds one bounded tree. Links that add nothing
-    to a shard's groups are left out; the groups stay the same.
-    """
-    value = fingerprints.columns[0]
-    masks = routing_masks(fingerprints.count(), radius)
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    routed = fingerprints.select(
-        F.col(value).alias("value"),
-        F.posexplode(F.array(*[F.col(value).bitwiseAND(F.lit(m).cast("long")) for m in signed])).alias("mask", "key"),
-    )
-    crowded = routed.groupBy("mask", "key").count().where(F.col("count") > tree_size)
-    trees = F.coalesce(F.ceil(F.col("count") / tree_size), F.lit(1)).cast("int")
-    dealt = (
-        routed.join(crowded, ["mask", "key"], "left")
-        .withColumn("home", F.pmod(F.xxhash64("value"), trees).cast("int"))
-        .select("mask", "key", "value", "home", F.explode(F.sequence("home", trees - 1)).alias("tree"))
-        .select("mask", "key", "tree", (F.col("home") != F.col("tree")).alias("guest"), "value")
-    )
-    return (
-        dealt.repartition("mask", "key", "tree")
-        .sortWithinPartitions("mask", "key", "tree", "guest")
-        .mapInArrow(lambda batches: _search_shards(batches, radius), "a long, b long")
-        .distinct()
-    )
-
-
-def _search_shards(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    shard, tree, groups = None, BKTree(), Forest()
-    for batch in batches:
-        links = []
-        columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(5)]
-        columns[4] = columns[4].view(np.uint64)
-        for mask, key, number, guest, value in zip(*(c.tolist() for c in columns), strict=True):
-            if (mask, key, number) != shard:
-                shard, tree, groups = (mask, key, number), BKTree(), Forest()
-            links += [(value, other) for other in tree.near(value, radius) if groups.join(value, other)]
-            if not guest:
-                tree.add(value)
-        pairs = np.array(links, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-
-def group_fingerprints(fingerprinted: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
-    """The group of each distinct ``fingerprint``: columns ``fingerprint`` and ``group``."""
-    distinct = fingerprinted.select("fingerprint").distinct()
-    groups = connected_components(near_fingerprints(distinct, radius))
-    return distinct.join(groups, distinct.fingerprint == groups.node, "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("group")
-    )
+    n = max(len(words) - shingle + 1, 1)
+    votes = np.zeros(64, dtype=np.int64)
+    for start in range(0, n, 8192):
+        hashes = np.fromiter(
+            (xxhash.xxh64_intdigest(b" ".join(words[i : i + shingle]), HASH_SEED) for i in range(start, min(start + 8192, n))),
+            dtype=">u8",
+        )
+        votes += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    return int(np.packbits(votes * 2 > n).view(">i8")[0])
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` in hex and ``component_id``.
+def search_tree(prints: np.ndarray, radius: int) -> np.ndarray:
+    """Root index per fingerprint after linking all within ``radius`` bits, by one BK-tree.
 
-    Documents are linked when their fingerprints differ in at most ``radius``
-    bits; ``component_id`` is the smallest doc_id that links reach. Texts
-    without words (null, empty, only spaces) have fingerprint zero and are
-    linked like others. Repeated rows and repeated ids each keep their row. A
-    row without an id is grouped, but its id never names a group.
+    All searches descend together: at each node the fingerprints still under way
+    are compared with it at once and passed on only to child edges ``d`` with
+    ``|distance - d| <= radius``.
     """
-    prints = Scratch(docs.sparkSession, "simhash").keep(
-        docs.select("doc_id", fingerprint_column("text", words).alias("fingerprint"))
-    )
-    groups = group_fingerprints(prints, radius)
-    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    named = groups.join(smallest, "fingerprint")
-    names = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = groups.join(names, "group").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
-    """The documents without near copies: of each group the row with the smallest doc_id stays.
-
-    Of rows that repeat that id, one stays. All columns are returned as they
-    came. Rows without an id rank behind all others of their group.
+    parent, everyone = np.arange(len(prints)), np.arange(len(prints))
+    stack = [(everyone, everyone)] if len(prints) else []
+    while stack:
+        subtree, queries = stack.pop()
+        node, rest = subtree[0], subtree[1:]
+        distance = np.bitwise_count(prints[queries] ^ prints[node])
+        near = queries[distance <= radius]
+        parent = merge_links(parent, near, np.full(len(near), node))
+        edges = np.bitwise_count(prints[rest] ^ prints[node])
+        for edge in np.unique(edges):
+            follow = queries[np.abs(distance.astype(int) - int(edge)) <= radius]
+            if len(follow):
+                stack.append((rest[edges == edge], follow))
+    return parent
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every document.
+
+    NULL and empty texts have fingerprint zero and link like any other. The
+    component id is the smallest doc_id reachable over links. Equal
+    fingerprints are grouped before any comparison.
     """
-    rows = Scratch(docs.sparkSession, "simhash-rows").keep(
-        docs.select(
-            F.struct(*docs.columns).alias("row"),
-            F.monotonically_increasing_id().alias("number"),
-            fingerprint_column("text", words).alias("fingerprint"),
-        )
+
+    def hashed(batches):
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": [fingerprint(t, shingle) for t in batch["text"]]})
+
+    marked = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(hashed, "doc_id long, fp long").checkpoint()
+    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    fields = radius + 2
+    cuts = [64 * i // fields for i in range(fields + 1)]
+    masks = [((1 << (cuts[i + 1] - cuts[i])) - 1) << cuts[i] for i in range(fields)]
+    pairs = [masks[i] | masks[j] for i, j in combinations(range(fields), 2)]
+    signed = [m - (1 << 64) if m >> 63 else m for m in pairs]
+    keys = F.array(*[F.struct(F.lit(i).alias("part"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)])
+    dealt = prints.where("node is not null").select("fp", "node", F.explode(keys).alias("key")).select("fp", "node", "key.*")
+    crowded = dealt.groupBy("part", "bits").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+
+    def linked(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.sort_values("node")
+        root = search_tree(bucket["fp"].to_numpy().view(np.uint64), radius)
+        nodes = bucket["node"].to_numpy()
+        out = pd.DataFrame({"a": nodes, "b": nodes[root]})
+        return out[out["a"] != out["b"]]
+
+    links = dealt.join(crowded, ["part", "bits"]).groupBy("part", "bits").applyInPandas(linked, "a long, b long")
+    found = components(links)
+    classes = prints.join(found, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    return join_salted(marked, classes, "fp", "doc_id").select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
-    rank = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("number"))
-    first = rows.groupBy("fingerprint").agg(F.min(rank).alias("first"))
-    best = first.join(group_fingerprints(rows, radius), "fingerprint").groupBy("group").agg(F.min("first").alias("first"))
-    return rows.join(best.select(F.col("first.number").alias("number")), "number", "left_semi").select("row.*")
 
 
-def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Groups of documents whose SimHash fingerprints are within three bits."""
-    return near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return near_duplicates(read(spark, folder, "documents"))
