@@ -1,170 +1,157 @@
-"""Links embeddings that are nearly parallel, by comparing tiles along principal axes."""
+"""Embedding near-duplicates by a PCA-ordered, tiled comparison.
 
-from __future__ import annotations
+Vectors are turned onto their principal axes, so the leading coordinates carry
+most of each product. A tile multiplies those first and bounds what is left by
+the norms of the remaining coordinates; pairs that can't reach the threshold
+stop there, and the others are settled by the full cosine in double precision.
+"""
 
-from collections.abc import Callable, Iterable, Iterator
+from __future__ import annotations
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-from tillroll.llm.components import Forest, connected_components
-from tillroll.llm.scratch import Scratch
-
-THRESHOLD = 0.95
-#: Distinct vectors in a tile, and the most vectors that the axes are fitted to.
-TILE_ROWS = 4096
-SAMPLE_ROWS = 20_000
-#: Rows of a tile that are multiplied at once, and pairs that are finished at once.
-BLOCK, PAIRS = 1024, 65_536
-#: More than the rounding error of any partial product here.
-SLACK = 1e-9
 
+from tillroll.llm.common import components, join_salted, merge_links, read
 
-def unit_column(embedding: str, length: int):
-    """A vector as ``length`` doubles of norm one; null for vectors that cannot be compared."""
+TILE_ROWS = 8192
+STEP = 1024
+LEAD = 16
 
-    @pandas_udf("binary")
-    def unit(vectors: pd.Series) -> pd.Series:
-        def scaled(vector) -> bytes | None:
-            if vector is None or len(vector) == 0:
-                return None
-            own = np.zeros(length)
-            own[: len(vector)] = np.array(vector, dtype=np.float64)
-            top = np.abs(own).max()
-            if not np.isfinite(top) or top == 0:
-                return None
-            own /= top
-            return (own / np.sqrt(own @ own)).tobytes()
 
-        return vectors.map(scaled, na_action="ignore")
+def _unit(column: pd.Series) -> np.ndarray:
+    x = np.stack(column.to_numpy()).astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
-    return unit(F.col(embedding).cast("array<double>"))
 
+def principal_axes(vectors: DataFrame) -> np.ndarray:
+    """Axes by falling variance, from second moments summed over all vectors in Spark."""
 
-def principal_axes(sample: np.ndarray) -> np.ndarray:
-    """Orthogonal axes as columns, those with most of the vectors' length first."""
-    return np.linalg.eigh(sample.T @ sample)[1][:, ::-1]
+    def moments(batches):
+        total = None
+        for batch in batches:
+            if len(batch):
+                x = _unit(batch["embedding"])
+                total = x.T @ x if total is None else total + x.T @ x
+        if total is not None:
+            yield pd.DataFrame({"cell": np.arange(total.size), "value": total.ravel()})
+
+    cells = vectors.select("embedding").mapInPandas(moments, "cell int, value double").groupBy("cell").agg(F.sum("value")).collect()
+    size = int(len(cells) ** 0.5)
+    matrix = np.zeros(size * size)
+    for cell, value in cells:
+        matrix[cell] = value
+    return np.linalg.eigh(matrix.reshape(size, size))[1][:, ::-1] if size else np.zeros((0, 0))
+
+
+def compare(left: np.ndarray, right: np.ndarray, raw_left: np.ndarray, raw_right: np.ndarray, threshold: float):
+    """Index pairs with cosine >= threshold, stopping early on leading coordinates."""
+    rows, cols = np.arange(len(left)).repeat(0), np.arange(0)
+    done = 0
+    while done < left.shape[1]:
+        upto = min(left.shape[1], max(LEAD, 2 * done))
+        if done == 0:
+            part = left[:, :upto] @ right[:, :upto].T
+        else:
+            part = part + np.einsum("ij,ij->i", left[rows, done:upto], right[cols, done:upto])
+        rest_left = np.linalg.norm(left[:, upto:], axis=1)
+        rest_right = np.linalg.norm(right[:, upto:], axis=1)
+        if done == 0:
+            rows, cols = np.nonzero(part + np.outer(rest_left, rest_right) >= threshold - 1e-9)
+            part = part[rows, cols]
+        else:
+            open_ = part + rest_left[rows] * rest_right[cols] >= threshold - 1e-9
+            rows, cols, part = rows[open_], cols[open_], part[open_]
+        done = upto
+    exact = np.einsum("ij,ij->i", raw_left[rows], raw_right[cols]) >= threshold
+    return rows[exact], cols[exact]
+
+
+def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every vector.
+
+    Vectors that are NULL, zero or hold NULL or non-finite parts link with
+    nothing; neither do vectors of different lengths. Equal vectors are grouped
+    first and count as links of each other.
+    """
+    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    rows = vectors.select("vec_id", "embedding")
+    usable = F.coalesce(F.forall("embedding", number) & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    good = rows.where(usable)
+    classes = good.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).checkpoint()
+    sizes = [r[0] for r in classes.select(F.size("embedding")).distinct().collect()]
+    found = None
+    for size in sizes:
+        part = _tile_links(classes.where(F.size("embedding") == size), threshold)
+        found = part if found is None else found.union(part)
+    if found is None:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    found = found.checkpoint()
+    linked = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node")
+    groups = components(found.select("a", "b"))
+    classes = (
+        classes.join(linked, "node", "left").join(groups, "node", "left")
+        .where("copies > 1 or links is not null")
+        .select("embedding", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("component", "node").alias("component"))
+    )
+    out = join_salted(rows.withColumn("embedding", F.when(usable, F.col("embedding"))), classes, "embedding", "vec_id")
+    component = F.coalesce("component", "vec_id")
+    return out.select(
+        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
+    )
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows whose product reaches the threshold, in parts of bounded size.
+def _tile_links(classes: DataFrame, threshold: float) -> DataFrame:
+    axes = principal_axes(classes)
+    reach = float(np.sqrt(2 - 2 * threshold)) + 1e-6
 
-    The vectors are given along principal axes. The products of the leading
-    ones come first. What the others can add is at most the product of the two
-    suffix norms, so a pair is left as soon as that cannot reach the threshold.
-    """
-    dims = left.shape[1]
-    steps = sorted({min(dims, max(1, dims * share // 8)) for share in (2, 4, 8)})
-    rest = lambda x, k: np.sqrt((x[:, k:] ** 2).sum(axis=1))
-    lead = steps[0]
-    bounds = {k: (rest(left, k), rest(right, k)) for k in steps}
-    for i in range(0, len(left), BLOCK):
-        for j in range(0, len(right), BLOCK):
-            partial = left[i : i + BLOCK, :lead] @ right[j : j + BLOCK, :lead].T
-            reach = partial + np.outer(bounds[lead][0][i : i + BLOCK], bounds[lead][1][j : j + BLOCK])
-            rows, columns = np.nonzero(reach >= threshold - SLACK)
-            for start in range(0, len(rows), PAIRS):
-                a, b = rows[start : start + PAIRS], columns[start : start + PAIRS]
-                product, a, b = partial[a, b], a + i, b + j
-                for done, more in zip(steps, steps[1:], strict=False):
-                    product = product + np.einsum("ij,ij->i", left[a, done:more], right[b, done:more])
-                    open_pairs = product + bounds[more][0][a] * bounds[more][1][b] >= threshold - SLACK
-                    product, a, b = product[open_pairs], a[open_pairs], b[open_pairs]
-                exact = np.einsum("ij,ij->i", left[a], right[b]) >= threshold
-                yield a[exact], b[exact]
-
-
-def compare_tiles(axes: np.ndarray, threshold: float) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    """A function of one pair of tiles: how many vectors each one links with, and links that connect them."""
-
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        same_tile = key[0] == key[1]
-        sides = [rows[rows["tile"] == tile].sort_values("id") for tile in dict.fromkeys(key[:2])]
-        turned = [np.frombuffer(b"".join(s["unit"]), dtype=np.float64).reshape(len(s), -1) @ axes for s in sides]
-        if not all(len(s) for s in sides):
-            return pd.DataFrame({"id": [], "links": [], "other": []})
-        ids, copies = [s["id"].to_numpy() for s in sides], [s["copies"].to_numpy() for s in sides]
-        links, groups, joined = [np.zeros(len(s), dtype=np.int64) for s in sides], Forest(), []
-        for a, b in close_pairs(turned[0], turned[-1], threshold):
-            if same_tile:
-                a, b = a[a < b], b[a < b]
-            np.add.at(links[0], a, copies[-1][b])
-            np.add.at(links[-1], b, copies[0][a])
-            pairs = zip(ids[0][a].tolist(), ids[-1][b].tolist(), strict=True)
-            joined += [(x, y) for x, y in pairs if groups.join(x, y)]
-        counts = [(i, n, None) for own, of in zip(ids, links, strict=True) for i, n in zip(own.tolist(), of.tolist(), strict=True) if n]
-        return pd.DataFrame(counts + [(x, 0, y) for x, y in joined], columns=["id", "links", "other"]).astype({"other": "Int64"})
-
-    return compare
-
-
-def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
-
-    Vectors are linked when their cosine, in double precision, is at least
-    ``threshold``. ``n_links`` counts the other rows a vector is linked with,
-    ``component_id`` is the smallest vec_id that links reach, and ``kept`` says
-    whether that is the vector itself. Null, empty and zero vectors and those
-    with null or non-finite components are linked with nothing. A shorter
-    vector counts as if zeros followed. Each repeated row is a vector of its own.
-
-    Equal vectors are compared once for all. The others are sorted into tiles
-    along the first principal axis; tiles too far apart there to hold a pair
-    never meet. The number of tile pairs still grows with the square of the
-    number of distinct vectors. A pair of tiles is one task of bounded memory,
-    and passes on counts and connecting links only, not all pairs.
-    """
-    spark = vectors.sparkSession
-    scratch = Scratch(spark, "vectors")
-    length = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-    units = scratch.keep(vectors.select("vec_id", unit_column("embedding", max(length, 1)).alias("unit")))
-    distinct = scratch.keep(
-        units.where("unit is not null")
-        .groupBy("unit")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"))
-        .select("unit", "copies", "vec_id", F.monotonically_increasing_id().alias("id"))
-    )
-    total = distinct.count()
-    sample = distinct.select("unit").sample(min(1.0, SAMPLE_ROWS / max(total, 1)), 3).collect()
-    points = np.frombuffer(b"".join(bytes(r.unit) for r in sample), dtype=np.float64).reshape(-1, max(length, 1))
-    axes = principal_axes(points)
-    tiles = max(1, -(-total // tile_rows))
-    borders = np.quantile(points @ axes[:, 0], np.arange(1, tiles) / tiles) if len(points) else np.zeros(0)
-    reach = np.sqrt(max(0.0, 2 - 2 * threshold)) + SLACK
-    last = np.searchsorted(borders, np.append(borders, np.inf) + reach)
-
-    def place(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def turned(batches):
         for batch in batches:
-            first = np.frombuffer(b"".join(batch["unit"]), dtype=np.float64).reshape(len(batch), -1) @ axes[:, 0]
-            yield batch.assign(tile=np.searchsorted(borders, first))
-
-    placed = distinct.select("id", "unit", "copies").mapInPandas(place, "id long, unit binary, copies long, tile int")
-    meetings = [(t, a, b) for a in range(len(last)) for b in range(a, int(last[a]) + 1) for t in {a, b}]
-    meet = spark.createDataFrame(meetings, "tile int, low int, high int")
-    found = scratch.keep(
-        placed.join(meet, "tile")
-        .groupBy("low", "high")
-        .applyInPandas(compare_tiles(axes, threshold), "id long, links long, other long")
-    )
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.where("other is not null").select("id", "other")).withColumnRenamed("node", "id")
-    known = distinct.join(counts, "id", "left").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    names = known.groupBy("group").agg(F.min("vec_id").alias("component_id"))
-    known = known.join(names, "group").select(
-        "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
-    )
-    component = F.coalesce("component_id", "vec_id")
-    return units.join(known, "unit", "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"),
-        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"),
-    )
+            if len(batch):
+                batch["lead"] = _unit(batch["embedding"]) @ axes[:, 0]
+                yield batch
 
+    placed = classes.mapInPandas(turned, "embedding array<float>, node long, copies long, lead double")
+    n_tiles = -(-classes.count() // TILE_ROWS)
+    cuts = placed.approxQuantile("lead", [i / n_tiles for i in range(1, n_tiles)], 0.01 / n_tiles) if n_tiles > 1 else []
+    edges = [-np.inf, *cuts, np.inf]
 
-def near_parallel_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Groups of embeddings with a cosine of at least 0.95."""
-    return link_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    def dealt(batches):
+        for batch in batches:
+            tile = np.searchsorted(cuts, batch["lead"].to_numpy(), side="right")
+            for other in range(n_tiles):
+                gap = np.maximum(np.take(edges, other) - batch["lead"], batch["lead"] - np.take(edges, other + 1))
+                near = (gap <= reach).to_numpy()
+                if near.any():
+                    out = batch[near][["embedding", "node", "copies"]]
+                    yield out.assign(low=np.minimum(tile, other)[near], high=np.maximum(tile, other)[near], tile=tile[near])
+
+    def tiled(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("node", ignore_index=True)
+        raw = _unit(group["embedding"])
+        x, tile, copies = raw @ axes, group["tile"].to_numpy(), group["copies"].to_numpy()
+        same = group["low"].iat[0] == group["high"].iat[0]
+        left, right = (np.arange(len(x)),) * 2 if same else (np.flatnonzero(tile == tile.min()), np.flatnonzero(tile == tile.max()))
+        links, parent = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
+        if same or tile.min() != tile.max():
+            for i in range(0, len(left), STEP):
+                for j in range(i if same else 0, len(right), STEP):
+                    a, b = left[i : i + STEP], right[j : j + STEP]
+                    r, c = compare(x[a], x[b], raw[a], raw[b], threshold)
+                    r, c = a[r], b[c]
+                    if same:
+                        r, c = r[r < c], c[r < c]
+                    links += np.bincount(r, copies[c], len(x)).astype(np.int64) + np.bincount(c, copies[r], len(x)).astype(np.int64)
+                    parent = merge_links(parent, r, c)
+        node = group["node"].to_numpy()
+        return pd.DataFrame({"a": node, "b": node[parent], "links": links})[links > 0]
+
+    schema = "embedding array<float>, node long, copies long, low int, high int, tile int"
+    return placed.mapInPandas(dealt, schema).groupBy("low", "high").applyInPandas(tiled, "a long, b long, links long")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return near_duplicates(read(spark, folder, "embeddings"))
