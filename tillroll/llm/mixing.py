@@ -1,179 +1,115 @@
-"""Mixes documents of several sources to target weights, dealt over output shards."""
+"""Mixing sources to target weights with a multivariate-hypergeometric splitting tree.
 
-from __future__ import annotations
+Each source is cut into blocks of documents by a hash. The mix takes whole
+blocks until a source's target is met; the exact number of blocks per source is
+then split down a tree of output shards, each split a multivariate
+hypergeometric draw, so every shard is a random sample of the mix and no block
+is lost or drawn twice. Shards are shuffled on their own.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from tillroll.llm.scratch import Scratch
-
-WEIGHTS = (5, 2, 1)
-#: Words of the mix for each word of the corpus, and the most times that a source may be repeated.
-SHARE = 1.5
-MOST_REPEATS = 2
-SHARDS = 16
-#: Documents in a block of a small source, and the most blocks of a source.
-BLOCK_DOCS = 16
-MOST_BLOCKS = 4096
-
 
-@dataclass(frozen=True)
-class Source:
-    """What the plan knows of a source: its words, its share of the mix and its blocks."""
+from tillroll.llm.common import read
 
-    name: str | None
-    size: int
-    docs: int
-    target: float
+WORD = r"[^\x20\x09-\x0D]+"
+BLOCKS = 1024
 
-    @property
-    def blocks(self) -> int:
-        return min(MOST_BLOCKS, -(-self.docs // BLOCK_DOCS))
-
-
-def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
+def source_targets(sizes: dict, weights=(5, 2, 1), total_share: float = 1.5, most: float = 2.0) -> dict:
+    """Words to take per source: shares by weight, capped, with the excess reshared."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    left, targets, open_ = total_share * sum(sizes.values()), {}, set(order)
+    while open_:
+        scale = left / sum(weight[s] for s in open_)
+        full = [s for s in order if s in open_ and scale * weight[s] > most * sizes[s]]
+        for s in full or list(open_):
+            targets[s] = most * sizes[s] if full else scale * weight[s]
+            left -= targets[s]
+            open_.discard(s)
+    return targets
 
-def target_sizes(sizes: list[int], weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS) -> list[float]:
-    """Words to take of each source, by weights that repeat in order.
 
-    No source gives more than ``most`` times its size. What it cannot give is
-    shared again among the others by weight.
-    """
-    targets = [0.0] * len(sizes)
-    left, open_sources = share * sum(sizes), list(range(len(sizes)))
-    while open_sources:
-        total = sum(weights[i % len(weights)] for i in open_sources)
-        offer = {i: left * weights[i % len(weights)] / total for i in open_sources}
-        full = [i for i in open_sources if offer[i] > most * sizes[i]]
-        for i in full or open_sources:
-            targets[i] = float(most * sizes[i]) if full else offer[i]
-        if not full:
-            break
-        left -= sum(targets[i] for i in full)
-        open_sources = [i for i in open_sources if i not in full]
-    return targets
+def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """Deal block quotas per source to shards of equal size, halving the shards each time."""
+    if shards == 1:
+        return [quotas]
+    half = shards // 2
+    left = rng.multivariate_hypergeometric(quotas, int(quotas.sum()) * half // shards, method="marginals")
+    return split_quotas(left, half, rng) + split_quotas(quotas - left, shards - half, rng)
 
 
-def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
-    """Deal each source's quota of blocks out to the shards: an array of shards by sources.
+def draw_blocks(sizes: dict, targets: dict, shards: int, seed: int) -> list[tuple]:
+    """(source, block, shards that receive it) from words per (source, block).
 
-    The shards are halved again and again. One half's blocks are a draw without
-    replacement from all that are left (a multivariate hypergeometric one), so
-    quotas are met exactly and shards get nearly equal numbers of blocks.
+    A source's blocks come in permuted order: all of them once per whole pass,
+    then those that still fit under the rest of the target.
     """
-    if shards == 1:
-        return quotas[None, :]
-    low = shards // 2
-    total = int(quotas.sum())
-    share = total * low // shards
-    own = rng.multivariate_hypergeometric(quotas, share, method="marginals") if total else quotas
-    return np.concatenate([split_quotas(own, low, rng), split_quotas(quotas - own, shards - low, rng)])
-
-
-def mixing_plan(sized: DataFrame, shards: int = SHARDS, seed: int = 11) -> DataFrame:
-    """What the mix takes of each document.
-
-    ``sized`` has ``doc_id``, ``source`` and ``size``, the number of words; its
-    other columns are kept. Added are ``source_size``, ``target`` and
-    ``draws``: an array of the copies taken, each with its ``words`` and
-    ``shard``.
-
-    A source's documents are dealt into blocks by a hash, which permutes them.
-    The mix takes whole blocks in their order, again from the first one after
-    the last, until the target is reached; the last document is cut there, so
-    each source gives its target to the word. Only sums for each source and
-    block reach the driver, at most ``MOST_BLOCKS`` for a source. Documents
-    without words give nothing. A null source is a source of its own.
+    rng = np.random.default_rng(seed)
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    drawn = []
+    for name in names:
+        blocks = [b for b in sorted(sizes[name]) if sizes[name][b]]
+        whole = sum(sizes[name].values())
+        passes, room = divmod(targets[name], whole) if whole else (0, 0)
+        order = [blocks[i] for i in rng.permutation(len(blocks))]
+        extra = []
+        for block in order:
+            if sizes[name][block] <= room:
+                extra.append(block)
+                room -= sizes[name][block]
+        again = [blocks[i] for i in rng.permutation(len(blocks))]
+        drawn.append(again * int(passes) + extra)
+    quotas = split_quotas(np.array([len(d) for d in drawn], dtype=np.int64), shards, rng) if drawn else []
+    taken: dict = {}
+    at = [0] * len(names)
+    for shard, quota in enumerate(quotas):
+        for i, n in enumerate(quota):
+            for block in drawn[i][at[i] : at[i] + n]:
+                taken.setdefault((names[i], block), []).append(shard)
+            at[i] += n
+    return [(s, b, to) for (s, b), to in taken.items()]
+
+
+def plan_mix(docs: DataFrame, words_per_shard: int = 50_000_000, seed: int = 7) -> DataFrame:
+    """``docs`` with _size, _source_size, _target and _shards (one entry per copy taken).
+
+    The driver sees one word count per source and block (``BLOCKS`` a source),
+    never documents. NULL texts have size 0; a NULL source is a source of its
+    own. Reruns give the same mix.
     """
-    spark = sized.sparkSession
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
-    totals.sort(key=lambda r: (r.source is None, r.source))
-    targets = target_sizes([r["size"] for r in totals])
-    sources = [Source(r.source, r["size"], r.docs, t) for r, t in zip(totals, targets, strict=True)]
-    facts = spark.createDataFrame(
-        [(i, s.name, s.size, s.target, s.blocks) for i, s in enumerate(sources)],
-        "number int, of string, source_size long, target double, blocks int",
+    spark = docs.sparkSession
+    sized = docs.withColumn("_size", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")).withColumn(
+        "_block", F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int")
     )
-    key = F.xxhash64(F.lit(seed), "doc_id", "size")
-    placed = sized.join(F.broadcast(facts), sized.source.eqNullSafe(facts.of)).withColumns(
-        {"key": key, "block": F.pmod(key, "blocks").cast("int")}
-    )
-    sums = placed.groupBy("number", "block").agg(F.sum("size").alias("words")).collect()
-    table = spark.createDataFrame(*_deal_blocks(sources, sorted(sums), shards, np.random.default_rng(seed)))
-    joined = placed.join(F.broadcast(table), ["number", "block"])
-    inside = Window.partitionBy("number", "block").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    cut = joined.where("cut_words is not null").withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    rest = F.greatest(F.lit(0), F.least("size", F.col("cut_words") - F.col("before"))).cast("long")
-    last = F.struct(rest.alias("words"), F.col("cut_shard").alias("shard"))
-    columns = [*sized.columns, "source_size", "target"]
-    whole = F.transform("full", lambda s: F.struct(F.col("size").alias("words"), s.alias("shard")))
-    cut = cut.select(*columns, F.concat(whole, F.array(last)).alias("draws"))
-    plan = joined.where("cut_words is null").select(*columns, whole.alias("draws")).union(cut)
-    return plan.withColumn("draws", F.filter("draws", lambda d: d.words > 0))
-
-
-def _deal_blocks(sources: list[Source], sums: list, shards: int, rng: np.random.Generator) -> tuple[list[tuple], str]:
-    """For each block: the shards of its whole copies, and the words and shard of the copy that is cut."""
-    blocks: list[list] = [[] for _ in sources]
-    for number, block, words in sums:
-        blocks[number].append((block, words))
-    draws = []
-    for source, own in zip(sources, blocks, strict=True):
-        left, taken = round(source.target), []
-        while left > 0:
-            for block, words in own:
-                if left > 0 and words > 0:
-                    taken.append((block, min(words, left), words <= left))
-                    left -= min(words, left)
-        draws.append(taken)
-    quotas = split_quotas(np.array([len(d) for d in draws], dtype=np.int64), shards, rng) if sources else np.zeros((shards, 0))
-    rows = []
-    for number, (own, taken) in enumerate(zip(blocks, draws, strict=True)):
-        homes = np.repeat(np.arange(shards), quotas[:, number].astype(int)).tolist()
-        full, cut = {b: [] for b, _ in own}, {}
-        for (block, words, is_whole), home in zip(taken, homes, strict=True):
-            if is_whole:
-                full[block].append(home)
-            else:
-                cut[block] = (words, home)
-        rows += [(number, b, full[b], *cut.get(b, (None, None))) for b, _ in own]
-    return rows, "number int, block int, full array<int>, cut_words long, cut_shard int"
-
-
-def mix_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 11) -> DataFrame:
-    """The mix itself, a row for each copy: the documents' columns, ``mix_shard`` and ``mix_words``.
-
-    A copy that is cut keeps its first ``mix_words`` words, with one space
-    between them. The copies of a shard are shuffled inside its partition.
-    """
-    sized = docs.select(
-        F.struct(*docs.columns).alias("document"),
-        "doc_id",
-        F.col("source").cast("string").alias("source"),
-        word_count(F.col("text")).alias("size"),
-    )
-    drawn = mixing_plan(sized, shards, seed).select("document", "size", F.explode("draws").alias("draw"))
-    head = F.array_join(F.slice(F.split(F.ltrim("document.text", F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+"), 1, F.col("draw.words").cast("int")), " ")
-    text = F.when(F.col("draw.words") < F.col("size"), head).otherwise(F.col("document.text"))
-    columns = [text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]
-    return (
-        drawn.select(*columns, F.col("draw.shard").alias("mix_shard"), F.col("draw.words").alias("mix_words"))
-        .repartition(shards, "mix_shard")
-        .sortWithinPartitions("mix_shard", F.xxhash64(F.lit(seed + 1), "doc_id", "mix_words"))
-    )
-
-
-def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document a mix by source weights takes."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    sized = Scratch(spark, "mix").keep(
-        docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"))
+    sizes: dict = {}
+    for source, block, words in sized.groupBy("source", "_block").agg(F.sum("_size")).collect():
+        sizes.setdefault(source, {})[block] = words
+    totals = {s: sum(b.values()) for s, b in sizes.items()}
+    targets = source_targets(totals)
+    shards = max(1, round(sum(targets.values()) / words_per_shard))
+    taken = {(s, b): to for s, b, to in draw_blocks(sizes, targets, shards, seed)}
+    rows = [(s, b, totals[s], float(targets[s]), taken.get((s, b), [])) for s in sizes for b in sizes[s]]
+    plan = spark.createDataFrame(rows, "_from string, _part int, _source_size long, _target double, _shards array<int>")
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("_from")) & (F.col("_block") == F.col("_part")), "left").drop("_from", "_part", "_block")
+
+
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """The mixed documents: one row per copy taken, with its ``shard``, shuffled in each shard."""
+    planned = plan_mix(docs, **options)
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != "shard"]
+    copies = planned.select(*columns, F.posexplode("_shards").alias("_copy", "shard"))
+    return copies.repartition("shard", F.pmod(F.xxhash64("doc_id", "_copy"), F.lit(16))).sortWithinPartitions("shard", F.xxhash64("_copy", "doc_id")).drop("_copy")
+
+
+def words_taken(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix takes, with its source's target."""
+    planned = plan_mix(read(spark, folder, "documents").select("doc_id", "source", "text"))
+    return planned.select(
+        "doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
+        (F.col("_size") * F.size("_shards")).alias("taken"),
     )
-    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d.words)
-    return mixing_plan(sized).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
