@@ -1,129 +1,116 @@
-"""Writes web pages to WARC archives in which repeated payloads are revisit records, and reads them back."""
+"""WARC archives in which repeated payloads are stored once.
+
+Headers are grouped by payload digest; every later copy of a payload becomes a
+revisit record that names the first response. The archives are then written
+anew with fresh headers, and can be read back record by record.
+"""
 
 from __future__ import annotations
 
-import gzip
 import hashlib
-import io
-from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.common import join_salted, read
 from tillroll.session import scratch_folder
 
-#: Payloads below this many bytes are always written out.
-LEAST_REVISIT = 100
-#: Records in one archive file; a reader holds one compressed file in memory.
-FILE_RECORDS = 10_000
-END = "\r\n"
-HTTP = f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}{END}"
-PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, intact boolean"
+CRLF = "\r\n"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+RECORDS = "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
 
 
-def resolve_revisits(pages: DataFrame) -> DataFrame:
-    """The pages with ``payload``, its digest and length, and the page that a repeated payload refers to.
+def resolve_revisits(pages: DataFrame, smallest: int = 100) -> DataFrame:
+    """``page_id, url, payload`` with payload_bytes, payload_digest and refers_to.
 
-    Only digests and ids are grouped; of equal payloads the one with the
-    smallest page_id stands for all. ``refers_to`` and ``refers_url`` are null
-    for pages that are written in full.
+    ``refers_to`` is the smallest page_id with an equal payload of at least
+    ``smallest`` bytes, NULL on that page itself and on smaller payloads. A NULL
+    html is an empty payload.
     """
     payload = F.coalesce("html", F.lit(""))
-    full = pages.select(
-        "page_id",
-        F.regexp_replace("url", r"[\x00-\x20]+", "").alias("url"),
-        payload.alias("payload"),
-        F.octet_length(payload).cast("long").alias("payload_bytes"),
-        F.sha2(payload, 256).alias("payload_digest"),
-    )
-    first = (
-        full.where(F.col("payload_bytes") >= LEAST_REVISIT)
-        .groupBy("payload_digest")
-        .agg(F.min("page_id").alias("first"), F.min_by("url", "page_id").alias("first_url"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+    headed = pages.select(
+        F.col("page_id").cast("long"), "url", payload.alias("payload"),
+        F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload.cast("binary"), 256).alias("payload_digest"),
     )
-    repeats = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
-    return full.join(first, "payload_digest", "left").select(
-        *full.columns, F.when(repeats, F.col("first")).alias("refers_to"), F.when(repeats, F.col("first_url")).alias("refers_url")
+    groups = (
+        headed.where(F.col("payload_bytes") >= smallest).groupBy("payload_digest")
+        .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     )
+    refers = F.when(F.col("first") != F.col("page_id"), F.col("first"))
+    return join_salted(headed, groups, "payload_digest", "page_id").withColumn("refers_to", refers).drop("first")
 
 
-def warc_record(resolved: DataFrame) -> DataFrame:
-    """One column ``record``: each page as a WARC record without the line ends that close it."""
-    revisit = F.col("refers_to").isNotNull()
-    body = F.concat(F.lit(HTTP), F.when(revisit, "").otherwise(F.col("payload")))
-    urn = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
-    headers = {
-        "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
-        "WARC-Record-ID": urn(F.col("page_id")),
-        "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        "WARC-Target-URI": F.col("url"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.col("payload_digest")),
-        "Payload-Length": F.col("payload_bytes").cast("string"),
-        "WARC-Profile": F.when(revisit, PROFILE),
-        "WARC-Refers-To": urn(F.col("refers_to")),
-        "WARC-Refers-To-Target-URI": F.when(revisit, F.col("refers_url")),
-        "Content-Type": F.lit("application/http;msgtype=response"),
-        "Content-Length": F.octet_length(body).cast("string"),
-    }
-    lines = [F.concat(F.lit(f"{name}: "), value, F.lit(END)) for name, value in headers.items()]
-    return resolved.select(F.concat(F.lit(f"WARC/1.1{END}"), F.concat_ws("", *lines), F.lit(END), body).alias("record"))
-
-
-def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write compressed archives to a new folder, fresh headers and one record per page.
-
-    A null html has an empty payload. Headers whose value is null are left
-    out. Rows that repeat a page_id are written each.
+def write_archives(resolved: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z", records_per_file: int = 20_000) -> None:
+    """Write one record per row to ``folder``; control characters in a URL are escaped.
+
+    A record ends in two line breaks, which is the separator of Spark's text
+    writer, so tasks write archives directly and commit them like any table.
     """
-    (
-        warc_record(resolve_revisits(pages))
-        .write.option("lineSep", END * 2)
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", FILE_RECORDS)
-        .text(folder)
+    record_id = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    revisit = F.col("refers_to").isNotNull()
+    block = F.when(revisit, "").otherwise(F.col("payload"))
+    header = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(CRLF))
+    url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7f]", "%20")
+    record = F.concat(
+        F.lit(f"WARC/1.1{CRLF}"),
+        header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        header("WARC-Record-ID", record_id(F.coalesce("page_id", F.lit(-1)))),
+        header("WARC-Date", F.lit(date)),
+        header("WARC-Target-URI", url),
+        header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "payload_digest")),
+        F.when(revisit, F.concat(header("WARC-Refers-To", record_id(F.col("refers_to"))), header("WARC-Profile", F.lit(REVISIT_PROFILE)),
+                                 header("WARC-Original-Length", F.col("payload_bytes").cast("string")))).otherwise(""),
+        header("Content-Length", F.octet_length(block).cast("string")),
+        F.lit(CRLF), block,
     )
+    resolved.select(record.alias("value")).write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", records_per_file).text(folder)
 
 
-def parse_records(archive: io.BufferedIOBase) -> Iterator[tuple]:
-    """The records of one archive, read by their lengths, so a payload may hold anything."""
-    while version := archive.readline():
-        if not version.strip():
-            continue
-        headers = {}
-        while line := archive.readline().rstrip(b"\r\n"):
-            name, _, value = line.partition(b": ")
-            headers[name.decode()] = value.decode()
-        _, _, payload = archive.read(int(headers["Content-Length"])).partition(b"\r\n\r\n")
-        number = lambda name: int(v[len("<urn:page:") : -1]) if (v := headers.get(name)) else None
-        stated = headers["WARC-Payload-Digest"].removeprefix("sha256:")
-        kind, length = headers["WARC-Type"], int(headers["Payload-Length"])
-        if kind == "response":
-            intact = len(payload) == length and hashlib.sha256(payload).hexdigest() == stated
-        else:
-            intact = not payload
-        yield number("WARC-Record-ID"), headers.get("WARC-Target-URI"), kind, number("WARC-Refers-To"), length, stated, intact
+def parse_records(data: bytes):
+    """Yield (headers, payload) of each record; lengths, not separators, find the next one."""
+    at = 0
+    while at < len(data):
+        end = data.index(b"\r\n\r\n", at)
+        lines = data[at:end].decode("utf-8").split(CRLF)
+        headers = dict(line.split(": ", 1) for line in lines[1:])
+        start = end + 4
+        at = start + int(headers["Content-Length"])
+        yield headers, data[start:at]
+        at += 4
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all archives in a folder; ``intact`` says whether a payload has its stated digest."""
+    """One row per record of the archives in ``folder``; a response's digest is recomputed."""
+    number = lambda urn: int(urn[len("<urn:page:") : -1])
 
-    def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches):
         for batch in batches:
             for content in batch["content"]:
-                with gzip.open(io.BytesIO(content)) as archive:
-                    yield pd.DataFrame(parse_records(archive), columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
-
-    columns = [field.split()[0] for field in RECORD.split(", ")]
-    return spark.read.format("binaryFile").load(folder).select("content").mapInPandas(parse, RECORD)
-
-
-def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages, then report each record as the archives tell it."""
-    folder = scratch_folder(spark, "warc")
-    write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder)
-    records = read_archives(spark, folder)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+                part = []
+                for h, payload in parse_records(content):
+                    first = h["WARC-Type"] == "response"
+                    digest = hashlib.sha256(payload).hexdigest() if first else h["WARC-Payload-Digest"].removeprefix("sha256:")
+                    length = len(payload) if first else int(h["WARC-Original-Length"])
+                    refers = None if first else number(h["WARC-Refers-To"])
+                    part.append((number(h["WARC-Record-ID"]), h["WARC-Target-URI"], h["WARC-Type"], digest, length, refers, payload))
+                    if len(part) == 1000:
+                        yield _frame(part)
+                        part = []
+                if part:
+                    yield _frame(part)
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    return files.select("content").mapInPandas(rows, RECORDS)
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")])
+    return frame.astype({"refers_to": "Int64"})
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, read the archives back and list their records."""
+    target = scratch_folder(spark, "warc")
+    write_archives(resolve_revisits(read(spark, folder, "pages")), target)
+    return read_archives(spark, target).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
