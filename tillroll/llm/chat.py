@@ -1,127 +1,102 @@
-"""Formats conversations for training: turns in markers, with a flag for the text that counts in the loss."""
+"""Chat formatting: validated turns become text segments with loss flags.
+
+A template names the marks around a turn, the roles whose texts are trained on
+and the transitions of a finite-state machine over roles. Texts can't forge a
+mark: the characters that marks are made of are escaped, reversibly.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.expressions import let
-
+from tillroll.llm.common import read
 
-@dataclass(frozen=True)
-class ChatTemplate:
-    """Markers around a turn, roles whose text is learned, and the turns that may follow each other.
+#: Characters of the marks, and how they are written inside texts; the escape sign comes first.
+ESCAPES = [("\\", "\\s"), ("<", "\\l"), (">", "\\g")]
 
-    ``moves`` maps a state (the last role, or "start") to the roles that may
-    come next. A control string inside a text gets ``shield`` after its first
-    character, and one more than it has already, so it can be taken off again.
-    """
 
-    open_turn: str = "<turn "
-    end_header: str = ">\n"
-    close_turn: str = "</turn>\n"
-    control: str = r"/?turn"
-    shield: str = "\\"
-    learned: tuple[str, ...] = ("assistant",)
-    moves: dict[str, tuple[str, ...]] = field(
-        default_factory=lambda: {
-            "start": ("system", "user"),
-            "system": ("user",),
-            "user": ("assistant",),
-            "assistant": ("user",),
-        }
+@dataclass(frozen=True)
+class Template:
+    open: str = "<turn "
+    body: str = ">"
+    close: str = "</turn>"
+    trained: tuple[str, ...] = ("assistant",)
+    #: State (the last role, or start) to the roles that may follow.
+    order: dict[str, tuple[str, ...]] = field(
+        default_factory=lambda: {"start": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
     )
+    final: tuple[str, ...] = ("assistant",)
 
 
-TEMPLATE = ChatTemplate()
-
+def escape(text: Column) -> Column:
+    for plain, written in ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
 
-def escaped(text: Column, template: ChatTemplate = TEMPLATE) -> Column:
-    return F.regexp_replace(text, rf"<(\\*)({template.control})", r"<\\$1$2")
 
+def unescape(text: Column) -> Column:
+    for plain, written in reversed(ESCAPES):
+        text = F.replace(text, F.lit(written), F.lit(plain))
+    return text
 
-def unescaped(text: Column, template: ChatTemplate = TEMPLATE) -> Column:
-    return F.regexp_replace(text, rf"<\\(\\*)({template.control})", "<$1$2")
 
+def format_chats(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """(conv_id, valid, segments) per conversation; a segment is (text, loss).
 
-def turn_order(roles: Column, template: ChatTemplate = TEMPLATE) -> Column:
-    """The state after all turns of a conversation; "invalid" from the first turn that may not follow."""
-    moves = [(F.lit(state), role) for state, following in template.moves.items() for role in following]
-
-    def move(state: Column, role: Column) -> Column:
-        allowed = reduce(Column.__or__, [(state == before) & (role == after) for before, after in moves])
-        return F.when(allowed, role).otherwise("invalid")
+    Turns are ordered by ``turn``, then role and text. A NULL role or text is
+    empty. Conversations in an order that the template doesn't allow are kept
+    with ``valid`` false.
+    """
+    step = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(step)).alias("_turns"))
+    moves = F.array(*[F.lit(f"{state}>{role}") for state, roles in template.order.items() for role in roles])
+    end = F.aggregate(
+        "_turns", F.lit("start"), lambda state, t: F.when(F.array_contains(moves, F.concat(state, F.lit(">"), t.role)), t.role).otherwise("refused")
+    )
 
-    return F.aggregate(roles, F.lit("start"), move)
+    def segment(text: Column, loss: Column) -> Column:
+        return F.struct(text.alias("text"), loss.alias("loss"))
 
+    def written(t: Column) -> Column:
+        return F.array(
+            segment(F.concat(F.lit(template.open), escape(t.role), F.lit(template.body)), F.lit(False)),
+            segment(escape(t.text), t.role.isin(*template.trained)),
+            segment(F.lit(template.close), F.lit(False)),
+        )
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = TEMPLATE) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``segments``, ``formatted`` and ``end_state``.
+    return chats.select("conv_id", end.isin(*template.final).alias("valid"), F.flatten(F.transform("_turns", written)).alias("segments"))
 
-    ``segments`` are pieces of the output in order, each with ``text`` and
-    ``loss``; ``formatted`` is all of them joined. ``end_state`` is the role of
-    the last turn, or "invalid" when the roles break the template's order;
-    such conversations are formatted all the same. Turns are ordered by
-    number, then role and text, nulls first; repeated turns are kept. A null
-    role or text is written as an empty one. Turns without a conv_id make up
-    one conversation.
-    """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-
-    def segments(t: Column) -> Column:
-        learned = t.role.isin(*template.learned)
-        header = F.concat(F.lit(template.open_turn), F.url_encode(t.role), F.lit(template.end_header))
-        pieces = [(header, F.lit(False)), (escaped(t.text, template), learned), (F.lit(template.close_turn), F.lit(False))]
-        return F.array(*[F.struct(text.alias("text"), loss.alias("loss")) for text, loss in pieces])
-
-    return (
-        turns.groupBy("conv_id")
-        .agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-        .select(
-            "conv_id",
-            F.flatten(F.transform("turns", segments)).alias("segments"),
-            turn_order(F.transform("turns", lambda t: t.role), template).alias("end_state"),
-        )
-        .withColumn("formatted", F.array_join(F.transform("segments", lambda s: s.text), ""))
-    )
 
+def formatted(segments: Column) -> Column:
+    """The whole text of a formatted conversation."""
+    return F.array_join(F.transform(segments, lambda s: s.text), "")
 
-def read_turns(formatted: Column, template: ChatTemplate = TEMPLATE) -> Column:
-    """The turns of a formatted conversation: an array of ``role`` and ``text``."""
 
-    def turn(piece: Column) -> Column:
-        header = F.substring_index(piece, template.end_header, 1)
-        role = F.url_decode(F.substr(header, F.lit(len(template.open_turn) + 1)))
-        text = F.substr(piece, F.length(header) + len(template.end_header) + 1)
-        return F.struct(role.alias("role"), unescaped(text, template).alias("text"))
+def read_turns(text: Column, template: Template = Template()) -> Column:
+    """The (role, text) turns that a formatted text holds."""
+    parts = F.split(text, "\\Q" + template.close + "\\E")
+    turns = F.slice(parts, 1, F.size(parts) - 1)
 
-    pieces = F.split(formatted, template.close_turn)
-    return F.transform(let(pieces, lambda p: F.slice(p, 1, F.size(p) - 1)), turn)
+    def turn(part: Column) -> Column:
+        at = F.instr(part, template.body)
+        return F.struct(
+            unescape(F.substring(part, F.lit(len(template.open) + 1), at - len(template.open) - 1)).alias("role"),
+            unescape(F.substring(part, at + len(template.body), F.length(part))).alias("text"),
+        )
 
+    return F.transform(turns, turn)
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Digests of what a reader of the formatted conversations gets back.
 
-    Columns: ``conv_id``, ``n_turns``, ``turns_sha256`` (over role, line break,
-    text and line break of each turn), ``loss_chars`` and ``loss_sha256`` (of
-    all text under the loss flag, unescaped), ``formatted_chars`` and
-    ``end_state``.
-    """
-    told = lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))
-    lost = F.transform(F.filter("segments", lambda s: s.loss), lambda s: unescaped(s.text))
-    return (
-        format_conversations(turns)
-        .select("conv_id", read_turns(F.col("formatted")).alias("own"), F.array_join(lost, "").alias("loss"), "formatted", "end_state")
-        .select(
-            "conv_id",
-            F.size("own").cast("long").alias("n_turns"),
-            F.sha2(F.array_join(F.transform("own", told), ""), 256).alias("turns_sha256"),
-            F.length("loss").cast("long").alias("loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
-            F.length("formatted").cast("long").alias("formatted_chars"),
-            "end_state",
-        )
+def describe_chats(chats: DataFrame) -> DataFrame:
+    """Lengths and digests of each formatted conversation, read back from its output."""
+    text = chats.select("conv_id", "valid", "segments", formatted(F.col("segments")).alias("_text"))
+    said = F.array_join(F.transform(read_turns(F.col("_text")), lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    loss = F.array_join(F.transform(F.filter("segments", lambda s: s.loss), lambda s: unescape(s.text)), "")
+    return text.withColumn("_loss", loss).select(
+        "conv_id", F.size(read_turns(F.col("_text"))).cast("long").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+        F.length("_loss").cast("long").alias("loss_chars"), F.sha2(F.col("_loss").cast("binary"), 256).alias("loss_sha256"),
+        F.length("_text").cast("long").alias("formatted_chars"), "valid",
     )
