@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import checkpoint_dir
@@ -15,6 +17,11 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, also inside lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
 def join_salted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join of many ``rows`` to one row per group, splitting hot keys.
 

@@ -1,129 +1,96 @@
-"""Finds benchmark passages in documents, also those with other numbers, names or units."""
+"""Benchmark decontamination that also catches re-parameterised questions.
+
+Numbers, names and units become typed placeholders. Windows of the resulting
+template are hashed and joined to those of the benchmark; a match counts when
+its placeholders were filled consistently, one document value for each
+benchmark value.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.expressions import let
-from tillroll.llm.scratch import Scratch
+from tillroll.llm.common import bind, read
 
-#: Words under one window; of a document's windows, every STEP-th is looked up.
+UNITS = (
+    "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometers kilometres "
+    "mg g kg lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces ml l liter liters litre litres gallon gallons "
+    "second seconds minute minutes hour hours day days week weeks month months year years dollar dollars euro euros cent cents percent"
+).split()
 WINDOW = 8
-STEP = 4
-#: The fewest words of a window that are no placeholder.
-PLAIN_WORDS = 5
-
-#: What stands for a number, for a unit after a number and for a name inside a sentence.
-SLOTS = {"number": "", "unit": "", "name": ""}
-NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
-UNIT = (
-    r"(?<=[0-9] ?)(?:percent|km/h|mph|km|cm|mm|kg|mg|lb|oz|ml|kWh|kW|MHz|GHz|Hz|GB|MB|hours?|days?|weeks?|months?|years?"
-    r"|minutes?|seconds?|miles?|feet|inch(?:es)?|met(?:er|re)s?|grams?|lit(?:er|re)s?|dollars?|euros?|USD|EUR)(?![\p{L}\p{N}])"
-)
-NAME = r"\p{Lu}(?<=[\p{Ll}\p{N},] \p{Lu})\p{Ll}+"
-
-
-def raw_words(text: Column) -> Column:
-    return F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"^\s+", ""), r"\s+")
+BROADCAST_WINDOWS = 1_000_000
+NAME = r"(?<=[\p{Ll}\p{N},;]\x20)(?=\p{Lu})"
+TOKEN = r"@?[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)?"
 
 
-def template_words(text: Column) -> Column:
-    """The words of a text in lower case without punctuation, each slot as its placeholder.
+def words(text: Column) -> Column:
+    """Words and numbers of a text; a capitalised word inside a sentence starts with @."""
+    marked = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), "@", " "), NAME, "@")
+    return F.regexp_extract_all(marked, F.lit(TOKEN), F.lit(0))
 
-    The i-th one stands for the i-th of ``raw_words``. A null text is empty.
-    """
-    typed = F.regexp_replace(text, UNIT, SLOTS["unit"])
-    typed = F.regexp_replace(typed, NUMBER, SLOTS["number"])
-    typed = F.regexp_replace(typed, NAME, SLOTS["name"])
-    return raw_words(F.lower(F.regexp_replace(typed, r"[^\p{L}\p{N}\s\x{e000}-\x{e002}]+", "")))
 
+def template(tokens: Column) -> Column:
+    """Tokens with placeholders: #n for numbers, #name for names, #unit for a unit after a number."""
 
-def is_slot(word: Column) -> Column:
-    return word.isin(*SLOTS.values())
+    def placed(tokens: Column, token: Column, at: Column) -> Column:
+        first = F.substring(token, 1, 1)
+        unit = token.isin(*UNITS) & (at > 0) & F.get(tokens, at - 1).rlike(r"^\p{N}")
+        return F.when(first == "@", "#name").when(first.rlike(r"\p{N}"), "#n").when(unit, "#unit").otherwise(F.lower(token))
 
+    return bind(tokens, lambda all_: F.transform(all_, lambda token, at: placed(all_, token, at)))
 
-def windows(words: Column, step: int) -> Column:
-    """The start (from 1) and hash of every ``step``-th window of a column of words."""
 
-    def of(own: Column) -> Column:
-        starts = F.when(F.size(own) >= WINDOW, F.sequence(F.lit(1), F.size(own) - (WINDOW - 1), F.lit(step)))
-        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(own, i, WINDOW)).alias("hash")))
+def windows(tokens: Column, size: int) -> Column:
+    """Hash of each window of ``size`` tokens; shorter texts have none."""
 
-    return let(words, of)
+    def hashed(all_: Column) -> Column:
+        starts = F.when(F.size(all_) >= size, F.sequence(F.lit(1), F.size(all_) - size + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(all_, i, size)))
 
+    return bind(tokens, hashed)
 
-def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Every window of every item that holds enough plain words, with the item's words beside it."""
-    items = benchmark.where("text is not null").select("item_id", F.col("text").alias("item")).distinct()
-    worded = Scratch(benchmark.sparkSession, "benchmark").keep(
-        items.select("item_id", raw_words(F.col("item")).alias("item_raw"), template_words(F.col("item")).alias("item_words"))
-    )
-    plain = F.size(F.filter(F.slice("item_words", F.col("w.at"), WINDOW), lambda x: ~is_slot(x) & (x != "")))
-    return worded.withColumn("w", F.explode(windows(F.col("item_words"), 1))).where(plain >= PLAIN_WORDS)
 
+def _templates(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(F.col(key), words(F.col("text")).alias("tokens")).withColumn("form", template(F.col("tokens")))
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Passages of benchmark items in documents, one row per document and item.
 
-    Columns: ``doc_id``, ``text_hash``, ``item_id``, ``words`` (the length of
-    the longest matching stretch) and ``changed_slots`` (slots in it that hold
-    another value than the item's).
+def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
+    """(doc_id, item_id, n_windows, item_windows): benchmark items found in documents.
 
-    A shared passage of ``WINDOW + STEP - 1`` words or more is always found,
-    wherever it stands, whatever its numbers, units and names are. A match
-    counts only if its slots are consistent: one value of the item always
-    became the same value in the document. Shorter items, null texts and empty
-    texts match nothing. Repeated documents and items give one row.
+    ``n_windows`` counts an item's distinct windows that a document repeats.
+    Windows with fewer than half their words literal are not compared. Items
+    shorter than a window, NULL and empty texts match nothing.
     """
-    looked_for = benchmark_windows(benchmark)
-    spark = docs.sparkSession
-    own = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    found = (
-        own.select("doc_id", "text_hash", F.explode(windows(template_words(F.col("text")), STEP)).alias("d"))
-        .select("doc_id", "text_hash", F.col("d.at").alias("at"), F.col("d.hash").alias("hash"))
-        .join(looked_for.select("item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash")), "hash")
-        .groupBy("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.min("item_at").alias("first"), (F.max("item_at") + WINDOW - F.min("item_at")).alias("words"))
-    )
-    hits = Scratch(spark, "passages").keep(found)
-    keys = hits.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    same = own.doc_id.eqNullSafe(keys.id) & (own.text_hash == keys.hash)
-    texts = own.join(keys, same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    texts = texts.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), raw_words(F.col("text")).alias("raw"))
-    items = looked_for.select("item_id", "item_raw", "item_words").dropDuplicates(["item_id", "item_words"])
-    slot = F.filter(
-        F.transform(
-            F.sequence(F.col("first"), F.col("first") + F.col("words") - 1),
-            lambda i: F.struct(
-                F.element_at("item_words", i.cast("int")).alias("kind"),
-                F.element_at("item_raw", i.cast("int")).alias("item"),
-                F.element_at("raw", (i + F.col("shift")).cast("int")).alias("doc"),
-            ),
-        ),
-        lambda s: is_slot(s.kind),
-    )
-    return (
-        hits.join(texts, hits.doc_id.eqNullSafe(texts.id) & (hits.text_hash == texts.hash))
-        .join(items, "item_id")
-        .withColumn("slots", F.array_distinct(slot))
-        .where(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s.kind, s.item)))))
-        .withColumn("changed_slots", F.size(F.filter("slots", lambda s: s.item != s.doc)))
-        .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.max(F.struct("words", -F.col("changed_slots"))).alias("best"))
-        .select("doc_id", "text_hash", "item_id", "best.words", (-F.col("best.col2")).alias("changed_slots"))
+    items = _templates(benchmark, "item_id").select("item_id", "tokens", "form", F.posexplode(windows(F.col("form"), size)).alias("item_at", "hash"))
+    part = lambda name, at: F.slice(name, F.col(at) + 1, size)
+    items = items.select("item_id", "item_at", "hash", part("form", "item_at").alias("item_form"), part("tokens", "item_at").alias("item_tokens"))
+    items = items.where(F.size(F.filter("item_form", lambda w: ~w.startswith("#"))) * 2 >= size)
+    hashes = items.select("hash").distinct()
+    small = hashes.count() <= BROADCAST_WINDOWS
+    hashes = F.broadcast(hashes) if small else hashes
+    seen = docs.select("doc_id", F.posexplode(windows(template(words(F.col("text"))), size)).alias("at", "hash")).join(hashes, "hash", "left_semi")
+    hits = seen.groupBy("doc_id").agg(F.collect_set(F.struct("at", "hash")).alias("hits"))
+    found = docs.select("doc_id", "text").join(hits, "doc_id")
+    found = found.select("doc_id", "hits", words(F.col("text")).alias("tokens"))
+    found = found.withColumn("form", template(F.col("tokens"))).select("doc_id", "tokens", "form", F.inline("hits"))
+    found = found.select("doc_id", "hash", part("form", "at").alias("form"), part("tokens", "at").alias("tokens"))
+    slots = lambda name: F.transform(F.filter(F.arrays_zip("form", name), lambda z: z.form.startswith("#")), lambda z: F.lower(z[name]))
+    pairs = found.join(items, "hash").where("form = item_form").withColumn("ours", slots("tokens")).withColumn("theirs", slots("item_tokens"))
+    different = lambda values: F.size(F.array_distinct(values))
+    both = different(F.arrays_zip("ours", "theirs"))
+    pairs = pairs.where((both == different(F.col("ours"))) & (both == different(F.col("theirs"))))
+    lengths = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
+    return pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n_windows")).join(lengths, "item_id").select(
+        "doc_id", "item_id", "n_windows", "item_windows"
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without a benchmark passage, with their columns as they came."""
-    found = benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    same = docs.doc_id.eqNullSafe(found.id) & (F.xxhash64(docs.text) == found.hash)
-    return docs.join(found, same, "left_anti")
+def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no benchmark item."""
+    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
-def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents that hold a passage of a benchmark item, with the item and the passage's length."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return benchmark_passages(docs, benchmark).drop("text_hash").distinct()
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in the documents."""
+    return find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
