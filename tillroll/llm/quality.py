@@ -1,225 +1,125 @@
-"""A quality classifier for documents: a small convolutional network over their bytes."""
+"""Quality classifier: a small convolutional network over the bytes of whole texts.
+
+Learned filters slide over overlapping chunks that cover the document. Each
+filter is max-pooled per chunk; the chunks' mean and maximum enter one logistic
+output. Training and scoring are plain numpy.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import zlib
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-#: A text is read in chunks of this many bytes that begin this many bytes apart.
-CHUNK = 512
-STEP = 448
-#: Bytes under one filter, bytes between two of its places, numbers for a byte, filters.
-WIDTH, STRIDE, DEPTH, FILTERS = 8, 2, 4, 16
-#: The most labelled documents, and chunks of each, that training reads.
-TRAINING_DOCS = 3000
-TRAINING_CHUNKS = 6
-STEPS = 900
-BATCH = 32
-THRESHOLD = 0.3
-FOLDS = 5
-
-
-def chunks_of(text: bytes | None) -> np.ndarray:
-    """The text's bytes as overlapping rows of ``CHUNK`` that cover all of it, zero-padded."""
-    data = np.frombuffer(text or b"", dtype=np.uint8)
-    rows = 1 + max(0, -(-(len(data) - CHUNK) // STEP))
-    padded = np.zeros((rows - 1) * STEP + CHUNK, dtype=np.uint8)
+
+from tillroll.llm.common import read
+
+CHUNK, OVERLAP, WIDTH, FILTERS = 512, 64, 6, 24
+TRAIN_ROWS, TRAIN_CHUNKS = 4000, 6
+
+
+def chunks(text: str | None) -> np.ndarray:
+    """Overlapping chunks of a text's bytes, the last ones padded with zeros; at least one."""
+    data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
+    step = CHUNK - OVERLAP
+    n = max(1, -(-(len(data) - OVERLAP) // step))
+    padded = np.zeros(n * step + OVERLAP, dtype=np.uint8)
     padded[: len(data)] = data
-    return np.lib.stride_tricks.sliding_window_view(padded, CHUNK)[::STEP]
+    return np.lib.stride_tricks.sliding_window_view(padded, CHUNK)[::step]
 
 
-@dataclass
-class ByteNetwork:
-    """Filters slide over a chunk's bytes, each keeps its strongest response there.
+def pooled(tables: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Largest response of each filter in each chunk, and where it is."""
+    span = CHUNK - WIDTH + 1
+    total = tables[0][rows[:, :span]]
+    for k in range(1, WIDTH):
+        total += tables[k][rows[:, k : k + span]]
+    at = total.argmax(axis=1)
+    return np.maximum(np.take_along_axis(total, at[:, None], axis=1)[:, 0], 0), at
 
-    The means and maxima of these responses over a document's chunks are
-    weighed into one probability.
-    """
 
-    table: np.ndarray
-    filters: np.ndarray
-    offsets: np.ndarray
-    weights: np.ndarray
-    bias: np.ndarray
-
-    @classmethod
-    def random(cls, rng: np.random.Generator) -> ByteNetwork:
-        draw = lambda scale, *shape: (scale * rng.standard_normal(shape)).astype(np.float32)
-        return cls(
-            draw(0.5, 256, DEPTH),
-            draw(0.3, WIDTH * DEPTH, FILTERS),
-            np.zeros(FILTERS, np.float32),
-            draw(0.1, 2 * FILTERS),
-            np.zeros(1, np.float32),
-        )
-
-    def parameters(self) -> list[np.ndarray]:
-        return [self.table, self.filters, self.offsets, self.weights, self.bias]
-
-    def respond(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response in each chunk, and its place."""
-        coded = self.table[chunks].reshape(len(chunks), -1)
-        places = np.lib.stride_tricks.sliding_window_view(coded, WIDTH * DEPTH, axis=1)[:, :: STRIDE * DEPTH]
-        responses = (places.reshape(-1, WIDTH * DEPTH) @ self.filters).reshape(len(chunks), -1, FILTERS)
-        return np.maximum(responses.max(axis=1) + self.offsets, 0), responses
-
-    def weigh(self, responses: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probabilities and features of documents whose chunks begin at ``starts``."""
-        counts = np.diff(np.append(starts, len(responses)))[:, None]
-        features = np.hstack([np.add.reduceat(responses, starts) / counts, np.maximum.reduceat(responses, starts)])
-        return 1 / (1 + np.exp(-np.clip(features @ self.weights + self.bias, -30, 30))), features
-
-    def score(self, texts: Iterable[bytes | None]) -> np.ndarray:
-        """A probability for each whole text; memory is bounded by one text and 64 chunks."""
-        responses, starts, at = [], [], 0
-        for text in texts:
-            chunks = chunks_of(text)
-            starts.append(at)
-            at += len(chunks)
-            responses.append(chunks)
-        if not starts:
-            return np.zeros(0)
-        strongest = np.concatenate([self.respond(part)[0] for part in _parts(responses, 64)])
-        return self.weigh(strongest, np.array(starts))[0].astype(np.float64)
-
-    def gradients(self, chunks: np.ndarray, starts: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        strongest, responses = self.respond(chunks)
-        places = responses.argmax(axis=1)
-        probability, features = self.weigh(strongest, starts)
-        error = ((probability - labels) / len(labels)).astype(np.float32)
-        counts = np.diff(np.append(starts, len(chunks)))
-        owner = np.repeat(np.arange(len(starts)), counts)
-        back = error[:, None] * self.weights
-        to_mean = (back[:, :FILTERS] / counts[:, None])[owner]
-        is_top = strongest == features[:, FILTERS:][owner]
-        to_chunk = (to_mean + back[:, FILTERS:][owner] * is_top) * (strongest > 0)
-        under = chunks[np.arange(len(chunks))[:, None, None], places[:, :, None] * STRIDE + np.arange(WIDTH)]
-        inputs = self.table[under].reshape(len(chunks), FILTERS, -1)
-        to_table = np.zeros_like(self.table)
-        np.add.at(to_table, under, (to_chunk[:, :, None] * self.filters.T).reshape(*under.shape, DEPTH))
-        return [
-            to_table,
-            np.einsum("nf,nfk->kf", to_chunk, inputs),
-            to_chunk.sum(axis=0),
-            features.T.astype(np.float32) @ error,
-            error.sum(keepdims=True),
-        ]
-
-
-def _parts(chunks: list[np.ndarray], size: int) -> Iterable[np.ndarray]:
-    waiting, count = [], 0
-    for own in chunks:
-        for start in range(0, len(own), size):
-            part = own[start : start + size]
-            waiting.append(part)
-            count += len(part)
-            if count >= size:
-                yield np.concatenate(waiting)
-                waiting, count = [], 0
-    if waiting:
-        yield np.concatenate(waiting)
-
-
-def train(examples: list[tuple[list[bytes], int]], steps: int = STEPS, seed: int = 7) -> ByteNetwork:
-    """Fit the network to (chunks of a document, label) pairs by Adam on the log loss."""
-    rng = np.random.default_rng(seed)
-    network = ByteNetwork.random(rng)
-    mean = [np.zeros_like(p) for p in network.parameters()]
-    square = [np.zeros_like(p) for p in network.parameters()]
-    order = np.zeros(0, dtype=int)
-    for step in range(1, steps + 1):
-        if len(order) < BATCH:
-            order = np.append(order, rng.permutation(len(examples)))
-        batch, order = [examples[i] for i in order[:BATCH]], order[BATCH:]
-        data = np.frombuffer(b"".join(c for own, _ in batch for c in own), dtype=np.uint8).reshape(-1, CHUNK)
-        starts = np.cumsum([0, *(len(own) for own, _ in batch)])[:-1]
-        rate = 0.01 * (1 - step / (steps + 1))
-        grads = network.gradients(data, starts, np.array([label for _, label in batch]))
-        for p, g, m, s in zip(network.parameters(), grads, mean, square, strict=True):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-6)
-    return network
-
-
-def held_out(doc_id: str = "doc_id"):
-    """True for the fifth of all documents that training never sees."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0, F.lit(True))
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> ByteNetwork | None:
-    """Train on at most ``most`` labelled documents outside the held-out fifth.
-
-    They are chosen by the hash of their id. Of each, up to
-    ``TRAINING_CHUNKS`` chunks spread over the whole text reach the driver.
-    Returns None when there is nothing to learn from.
+def features(top: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Mean and maximum over each document's chunks; ``first`` is where each begins."""
+    counts = np.diff(np.append(first, len(top)))[:, None]
+    return np.hstack([np.add.reduceat(top, first) / counts, np.maximum.reduceat(top, first)])
+
+
+def train(texts: list[str], labels: np.ndarray, epochs: int = 12, seed: int = 3) -> tuple[np.ndarray, np.ndarray, float]:
+    """Filter tables (width, byte, filter), output weights and bias, by Adam.
+
+    Training sees up to ``TRAIN_CHUNKS`` random chunks of a text per epoch;
+    scoring always sees all of them.
     """
-    chosen = (
-        labels.where(~held_out() & F.col("quality").isin(0, 1))
-        .select("doc_id", F.col("quality").cast("int").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "quality")
-        .limit(most)
-    )
-
-    @pandas_udf("array<binary>")
-    def spread(texts: pd.Series) -> pd.Series:
-        def pick(text: bytes | None) -> list[bytes]:
-            own = chunks_of(text)
-            at = np.unique(np.linspace(0, len(own) - 1, TRAINING_CHUNKS).round().astype(int))
-            return [own[i].tobytes() for i in at]
-
-        return texts.map(pick)
-
-    rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", spread(F.col("text").cast("binary")).alias("chunks"))
-        .collect()
-    )
-    rows.sort(key=lambda r: (r.doc_id, r.quality, r.chunks))
-    return train([([bytes(c) for c in r.chunks], r.quality) for r in rows[: 2 * most]]) if rows else None
-
-
-def quality_column(network: ByteNetwork | None, text: str = "text"):
-    """The probability that a text is good; 1 when there were no labels to learn from."""
-    if network is None:
-        return F.lit(1.0)
-
-    @pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        values = texts.tolist()
-        return pd.Series(np.concatenate([network.score(values[i : i + 256]) for i in range(0, len(values), 256)] or [np.zeros(0)]))
-
-    return score(F.col(text).cast("binary"))
-
-
-def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per document: ``doc_id``, ``held_out``, ``score`` and ``predicted``.
-
-    A null text scores as an empty one. Repeated rows get equal scores. A
-    document without an id counts as held out. Only the text enters a score.
+    rng = np.random.default_rng(seed)
+    params = [rng.normal(0, 0.15, (WIDTH, 256, FILTERS)).astype(np.float32), rng.normal(0, 0.1, 2 * FILTERS).astype(np.float32), np.zeros(1, np.float32)]
+    moment = [[np.zeros_like(p), np.zeros_like(p)] for p in params]
+    parts, step = [chunks(t) for t in texts], 0
+    for epoch in range(epochs):
+        order = rng.permutation(len(texts))
+        for start in range(0, len(order), 32):
+            batch = order[start : start + 32]
+            picked = [parts[i][rng.permutation(len(parts[i]))[:TRAIN_CHUNKS]] for i in batch]
+            sizes = np.array([len(p) for p in picked])
+            first, rows = np.append(0, np.cumsum(sizes)[:-1]), np.concatenate(picked)
+            top, at = pooled(params[0], rows)
+            x = features(top, first)
+            error = (1 / (1 + np.exp(-(x @ params[1] + params[2]))) - labels[batch]) / len(batch)
+            owner = np.repeat(np.arange(len(batch)), sizes)
+            largest = top == x[owner, FILTERS:]
+            back = error[owner, None] * (params[1][:FILTERS] / sizes[owner, None] + params[1][FILTERS:] * largest) * (top > 0)
+            tables = np.zeros_like(params[0])
+            filters = np.broadcast_to(np.arange(FILTERS), at.shape)
+            for k in range(WIDTH):
+                np.add.at(tables[k], (np.take_along_axis(rows, at + k, axis=1), filters), back)
+            step += 1
+            rate = 0.01 * (1 - epoch / epochs)
+            for p, (m, v), g in zip(params, moment, [tables, x.T @ error, error.sum(keepdims=True)]):
+                m += 0.1 * (g - m)
+                v += 0.001 * (g * g - v)
+                p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+    return params[0], params[1], float(params[2][0])
+
+
+def score(model: tuple, text: str | None) -> float:
+    """Probability that a whole text is good; long texts go through in blocks of chunks."""
+    tables, weights, bias = model
+    rows = chunks(text)
+    top = np.concatenate([pooled(tables, rows[i : i + 64])[0] for i in range(0, len(rows), 64)])
+    return float(1 / (1 + np.exp(-(features(top, np.array([0]))[0] @ weights + bias))))
+
+
+def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> tuple:
+    """Train on at most ``rows`` labelled documents, taken in hash order.
+
+    Documents whose crc32(doc_id) is divisible by 5 are held out. Without any
+    labelled row every text scores 0.5.
     """
-    network = fit_quality(docs, labels)
-    return docs.select("doc_id", held_out().alias("held_out"), quality_column(network).alias("score")).withColumn(
-        "predicted", (F.col("score") >= threshold).cast("int")
-    )
+    learn = labels.where("quality is not null and crc32(cast(doc_id as string)) % 5 <> 0")
+    learn = learn.groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    found = docs.select("doc_id", "text").join(F.broadcast(learn), "doc_id").select("doc_id", "quality", F.substring("text", 1, 1 << 20).alias("text"))
+    sample = sorted(found.collect(), key=lambda r: (r.doc_id, r.text or ""))
+    if not sample:
+        return np.zeros((WIDTH, 256, FILTERS), np.float32), np.zeros(2 * FILTERS, np.float32), 0.0
+    return train([r.text for r in sample], np.array([r.quality for r in sample], dtype=np.float32))
+
+
+def classify(docs: DataFrame, model: tuple, threshold: float = 0.3) -> DataFrame:
+    """``docs`` with score (0 to 1) and predicted (1 from ``threshold`` on); NULL texts count as empty."""
 
+    def scored(batches):
+        for batch in batches:
+            yield batch.assign(score=[score(model, t) for t in batch["text"]])
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score at least ``threshold``, with their columns as they came."""
-    network = fit_quality(docs, labels)
-    scored = docs.select(F.struct(*docs.columns).alias("row"), quality_column(network).alias("score"))
-    return scored.where(F.col("score") >= threshold).select("row.*")
+    fields = docs.select("doc_id", "text")
+    out = fields.mapInPandas(scored, "doc_id long, text string, score double")
+    return out.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score every document's text for quality, as the labels mark it."""
-    return quality_scores(
-        spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet")
-    )
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = classify(docs, fit(docs, read(spark, folder, "labels")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
