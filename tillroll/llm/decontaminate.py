@@ -20,47 +20,48 @@ UNITS = (
 ).split()
 WINDOW = 8
 BROADCAST_WINDOWS = 1_000_000
-NAME = r"(?<=[\p{Ll}\p{N},;]\x20)(?=\p{Lu})"
-TOKEN = r"@?[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)?"
+NAME = r"(?<=[\p{Ll}\p{N},;]\x20)\p{Lu}[\p{L}\p{M}]*+"
+NUMBER = r"\p{N}++(?:[.,]\p{N}++)?"
+UNIT = r"(?<=#n\x20{2,3})(?:" + "|".join(UNITS) + r")(?![\p{L}\p{M}])"
 
 
-def words(text: Column) -> Column:
-    """Words and numbers of a text; a capitalised word inside a sentence starts with @."""
-    marked = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), "@", " "), NAME, "@")
-    return F.regexp_extract_all(marked, F.lit(TOKEN), F.lit(0))
+def _plain(text: Column) -> Column:
+    return F.translate(F.coalesce(text, F.lit("")), "#", " ")
 
 
-def template(tokens: Column) -> Column:
-    """Tokens with placeholders: #n for numbers, #name for names, #unit for a unit after a number."""
+def words(text: Column) -> Column:
+    """Words and numbers of a text, one for each token of its template."""
+    return F.regexp_extract_all(_plain(text), F.lit(rf"[\p{{L}}\p{{M}}]++|{NUMBER}"), F.lit(0))
 
-    def placed(tokens: Column, token: Column, at: Column) -> Column:
-        first = F.substring(token, 1, 1)
-        unit = token.isin(*UNITS) & (at > 0) & F.get(tokens, at - 1).rlike(r"^\p{N}")
-        return F.when(first == "@", "#name").when(first.rlike(r"\p{N}"), "#n").when(unit, "#unit").otherwise(F.lower(token))
 
-    return bind(tokens, lambda all_: F.transform(all_, lambda token, at: placed(all_, token, at)))
+def template(text: Column) -> Column:
+    """Lower-case words, with #name for a capitalised word inside a sentence, #n for a number and #unit for a unit after one."""
+    named = F.lower(F.regexp_replace(_plain(text), NAME, "#name"))
+    numbered = F.regexp_replace(named, NUMBER, " #n ")
+    return F.array_remove(F.split(F.regexp_replace(numbered, UNIT, "#unit"), r"[^#\p{L}\p{M}]++"), "")
 
 
 def windows(tokens: Column, size: int) -> Column:
-    """Hash of each window of ``size`` tokens; shorter texts have none."""
+    """Hash of each window of ``size`` tokens; a shorter text is one window."""
 
     def hashed(all_: Column) -> Column:
-        starts = F.when(F.size(all_) >= size, F.sequence(F.lit(1), F.size(all_) - size + 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(all_, i, size)))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(all_) - size, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(all_, i + k) for k in range(size)]))
 
-    return bind(tokens, hashed)
+    return bind(F.transform(tokens, lambda t: F.xxhash64(t)), hashed)
 
 
 def _templates(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(F.col(key), words(F.col("text")).alias("tokens")).withColumn("form", template(F.col("tokens")))
+    return rows.select(key, "text", words(F.col("text")).alias("tokens")).withColumn("form", template(F.col("text")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """(doc_id, item_id, n_windows, item_windows): benchmark items found in documents.
 
     ``n_windows`` counts an item's distinct windows that a document repeats.
-    Windows with fewer than half their words literal are not compared. Items
-    shorter than a window, NULL and empty texts match nothing.
+    Windows with fewer than half their words literal are not compared. An
+    item shorter than a window matches only a text equal to it; NULL and empty
+    texts match nothing.
     """
     items = _templates(benchmark, "item_id").select("item_id", "tokens", "form", F.posexplode(windows(F.col("form"), size)).alias("item_at", "hash"))
     part = lambda name, at: F.slice(name, F.col(at) + 1, size)
@@ -69,11 +70,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     hashes = items.select("hash").distinct()
     small = hashes.count() <= BROADCAST_WINDOWS
     hashes = F.broadcast(hashes) if small else hashes
-    seen = docs.select("doc_id", F.posexplode(windows(template(words(F.col("text"))), size)).alias("at", "hash")).join(hashes, "hash", "left_semi")
+    seen = docs.select("doc_id", F.posexplode(windows(template(F.col("text")), size)).alias("at", "hash")).join(hashes, "hash", "left_semi")
     hits = seen.groupBy("doc_id").agg(F.collect_set(F.struct("at", "hash")).alias("hits"))
     found = docs.select("doc_id", "text").join(hits, "doc_id")
-    found = found.select("doc_id", "hits", words(F.col("text")).alias("tokens"))
-    found = found.withColumn("form", template(F.col("tokens"))).select("doc_id", "tokens", "form", F.inline("hits"))
+    found = found.select("doc_id", "hits", "text", words(F.col("text")).alias("tokens"))
+    found = found.withColumn("form", template(F.col("text"))).select("doc_id", "tokens", "form", F.inline("hits"))
     found = found.select("doc_id", "hash", part("form", "at").alias("form"), part("tokens", "at").alias("tokens"))
     slots = lambda name: F.transform(F.filter(F.arrays_zip("form", name), lambda z: z.form.startswith("#")), lambda z: F.lower(z[name]))
     pairs = found.join(items, "hash").where("form = item_form").withColumn("ours", slots("tokens")).withColumn("theirs", slots("item_tokens"))

@@ -1,249 +1,225 @@
-"""Finds and redacts personal data: candidates from patterns, chosen by boosted trees."""
+"""Personal data: exact base patterns, plus number-like candidates chosen by boosted trees.
+
+Emails, IP addresses, payment cards and international phone numbers are found
+by their format and checks. A high-recall generator also proposes every longer
+run of digits and separators. Boosted trees see a candidate's format and the
+text before it, learn from candidates that the checks confirm or refuse, and
+keep those above a calibrated threshold. All texts are processed by Spark
+expressions alone.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
-from functools import reduce
+import math
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.expressions import let
-
-#: What each kind of candidate looks like, in the order in which equal starts are listed. A run of
-#: characters is entered at its start only, or where the last match ended, so that time stays linear.
-PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
-    "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "number": r"(?<![A-Za-z0-9+.,/-])\(?[0-9][0-9]*+(?:[ ().-]{1,2}[0-9]++)++",
-    "address": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?[(\[.](?:dot[)\]])? ?[A-Za-z0-9-]++)++",
-}
-BASE = ("email", "ip", "card", "phone")
-KINDS = list(PATTERNS)
-IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
-SPAN = "array<struct<kind:int,start:int,end:int,text:string,before:string,after:string>>"
-#: Characters before a candidate that count as its context.
-CONTEXT = 24
-
-CONTACT_WORDS = r"(?i)(?:phone|tel|call|mobile|cell|fax|contact|reach|text|whatsapp|handy|m[oó]vil|ssn|social)[^0-9]*$"
-OTHER_WORDS = r"(?i)(?:order|invoice|isbn|issn|version|ref|total|price|page|item|serial|model|build|score|year|between|no\.?|#|\$|€)[^0-9]*$"
-
-
-def candidates(text: Column, kind: str) -> Column:
-    """All leftmost, non-overlapping matches of a kind, with positions in code points."""
-    pattern = F.lit(PATTERNS[kind])
-
-    def positioned(found: Column, gaps: Column) -> Column:
-        def add(done: Column, i: Column) -> Column:
-            start = done.at + F.length(gaps[i])
-            end = start + F.length(found[i])
-            span = F.struct(
-                F.lit(KINDS.index(kind)).alias("kind"),
-                start.alias("start"),
-                end.alias("end"),
-                found[i].alias("text"),
-                F.right(gaps[i], F.lit(CONTEXT)).alias("before"),
-                F.left(gaps[i + 1], F.lit(1)).alias("after"),
-            )
-            return F.struct(end.alias("at"), F.concat(done.spans, F.array(span)).alias("spans"))
-
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), begin, add, lambda done: done.spans)
-
-    return let(
-        F.regexp_extract_all(text, pattern, F.lit(0)),
-        lambda found: F.when(F.size(found) > 0, let(F.split(text, pattern, -1), lambda gaps: positioned(found, gaps))),
-    )
+from tillroll.llm.common import bind, read
 
+LOCAL = "A-Za-z0-9._%+-"
+#: Kind, pattern and a cheap test that every text with a match passes. \G lets a match begin right after the last one.
+KINDS = [
+    ("email", rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
+    ("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"),
+    ("card", r"[0-9][0-9\x20-]{10,}(?<=[0-9])", r"[0-9][0-9\x20-]{10}"),
+    ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
+]
+CANDIDATE = ("number", r"[0-9][0-9\x20().-]{5,}[0-9]", r"[0-9][0-9\x20().-]{5}")
+BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+CONTEXT = r"(?i)(?:phone|call|tel|mobile|fax|card|visa|contact|ssn|account)[^\n]{0,8}$"
+SPANS = "array<struct<start:int,end:int,kind:int,text:string,before:string>>"
+FEATURES = ("digits", "marks", "dots", "plus", "context", "glued")
+SAMPLE_DOCS = 20_000
 
-def digits(text: Column) -> Column:
-    return F.regexp_replace(text, "[^0-9]+", "")
 
+def matches(text: Column, kind: int, pattern: str, test: str) -> Column:
+    """Leftmost, non-overlapping matches with code point offsets and up to 24 characters before them."""
 
-def passes_luhn(number: Column) -> Column:
-    """Whether the last of up to 19 digits is right for the others."""
+    def placed(parts: Column) -> Column:
+        def step(done: Column, part: Column) -> Column:
+            start = done.at + F.length(part.gap)
+            end = start + F.length(part.hit)
+            span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part.hit.alias("text"), F.right(part.gap, F.lit(24)).alias("before"))
+            return F.struct(end.alias("at"), F.concat(done.out, F.array(span)).alias("out"))
 
-    def add(total: Column, i: Column) -> Column:
-        digit = F.ascii(F.substr(number, F.length(number) - i, F.lit(1))) - F.ascii(F.lit("0"))
-        double = digit * 2
-        return total + F.when(i % 2 == 0, digit).when(double > 9, double - 9).otherwise(double)
+        first = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"))
+        return F.aggregate(parts, first, step, lambda done: done.out)
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(number) - 1), F.lit(0), add) % 10 == 0
+    hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern)
+    parts = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+    parts = F.filter(parts, lambda p: p.hit.isNotNull())
+    return F.when(text.rlike(test), placed(parts)).otherwise(F.array().cast(SPANS))
 
 
-def valid(kind: str) -> Callable[[Column], Column]:
-    """The check that a match of a base kind has to pass."""
-    number = lambda span: digits(span.text)
-    return {
-        "email": lambda span: F.lit(True),
-        "ip": lambda span: F.regexp_like(span.text, F.lit(rf"^{IP_PART}(?:\.{IP_PART}){{3}}$")),
-        "card": lambda span: let(number(span), lambda d: F.when(F.length(d).between(12, 19), passes_luhn(d)).otherwise(False)),
-        "phone": lambda span: F.length(number(span)).between(9, 15),
-    }[kind]
+def digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
 
 
-def of_kind(kind: int) -> Callable[[Column], Column]:
-    return lambda span: span.kind == kind
+def confirmed(span: Column) -> Column:
+    """Whether a base match passes the checks of its kind."""
+    count = F.length(digits(span.text))
+    return (
+        F.when(span.kind == 0, True)
+        .when(span.kind == 1, span.text.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"))
+        .when(span.kind == 2, F.when(count.between(12, 19), F.call_function("luhn_check", digits(span.text))).otherwise(False))
+        .otherwise(count.between(9, 15))
+    )
 
 
-def features(text: Column, before: Column, after: Column) -> list[Column]:
-    """Format and context of a candidate as numbers."""
-    number = digits(text)
-    flags = [
-        F.regexp_like(text, F.lit(r"^[(0]")),
-        F.regexp_like(text, F.lit(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$")),
-        F.regexp_like(text, F.lit(r"^\(?[0-9]{3,5}\)?[ .-]{1,2}[0-9]{3,4}[ .-][0-9]{3,5}$")),
-        F.regexp_like(text, F.lit(r"\bat\b")),
-        F.regexp_like(before, F.lit(CONTACT_WORDS)),
-        F.regexp_like(before, F.lit(OTHER_WORDS)),
-        F.regexp_like(after, F.lit(r"[A-Za-z0-9%/+]")),
-    ]
-    counts = [F.length(number), F.length(text), F.size(F.split(text, "[0-9]+")), F.length(F.regexp_extract(text, "[0-9]+", 0))]
-    return [F.coalesce(c.cast("double"), F.lit(0.0)) for c in [*counts, *flags]]
+def base_spans(text: Column) -> Column:
+    # A second separator in a row ends a card number; as '_' it keeps its length.
+    single = F.regexp_replace(text, r"(?<=[\x20-])[\x20-]", "_")
+    found = [matches(single if name == "card" else text, i, pattern, test) for i, (name, pattern, test) in enumerate(KINDS)]
+    return F.filter(F.concat(*found), confirmed)
 
 
-#: Examples to learn from, made up here: text before, format (9 stands for any digit) and whether it is personal.
-EXAMPLES = [
-    *[(word, form, 1) for word in ("phone: ", "call me at ", "tel. ", "mobile ", "fax: ", "reach us on ")
-      for form in ("099 9999999", "(999) 999-9999", "999-999-9999", "0999 99 99 99", "999 999 9999", "099-9999-9999")],
-    *[(word, form, 1) for word in ("my number, ", "", "ssn ") for form in ("(999) 999-9999", "999-99-9999")],
-    *[(word, form, 1) for word in ("write to ", "", "contact ") for form in ("joe99 (at) mail (dot) com", "ann [at] site.org")],
-    *[(word, form, 0) for word in ("order ", "invoice no. ", "ref ", "isbn ", "version ", "total $", "page ", "between ", "", "in ")
-      for form in ("999 999", "9999-99-99", "99.99", "9.9.9", "999-9-99-999999-9", "9999 9999", "99-99", "1999-2999", "9 9 9 9", "99 999 999")],
-]
+def features(span: Column) -> Column:
+    count = lambda pattern: F.regexp_count(span.text, F.lit(pattern))
+    return F.struct(
+        count("[0-9]").alias("digits"), count(r"[\x20()-]").alias("marks"), count(r"\.").alias("dots"),
+        span.before.endswith("+").cast("int").alias("plus"), span.before.rlike(CONTEXT).cast("int").alias("context"),
+        span.before.rlike(r"[\p{L}\p{N}_]$").cast("int").alias("glued"),
+    )
 
 
-def learn_choice(spark: SparkSession, copies: int = 12, precision: float = 0.99) -> tuple[Column, float]:
-    """Train boosted trees on made-up examples; returns their source text and the chosen threshold.
+def overlaps(span: Column, others: Column) -> Column:
+    return F.exists(others, lambda o: (o.start < span.end) & (span.start < o.end))
 
-    A fourth of the examples is held back to calibrate: the threshold is the
-    smallest score above which the wanted share of them is personal, at least a half.
-    """
-    rows = [(b, f, y, i) for b, f, y in EXAMPLES for i in range(copies)]
-    made = spark.createDataFrame(rows, "before string, form string, label int, copy int").coalesce(1)
-    digit = lambda x, i: F.when(x == "9", F.pmod(F.xxhash64("before", "form", "copy", i), F.lit(10)).cast("string")).otherwise(x)
-    made = made.withColumn("text", F.array_join(F.transform(F.split("form", ""), digit), ""))
-    own = features(F.col("text"), F.col("before"), F.lit(" "))
-    names = [f"f{i}" for i in range(len(own))]
-    table = made.select("label", "copy", *[c.alias(n) for c, n in zip(own, names, strict=True)])
-    table = VectorAssembler(inputCols=names, outputCol="features").transform(table)
-    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=7).fit(table.where("copy % 4 != 0"))
-    held = model.transform(table.where("copy % 4 = 0")).select(vector_to_array("probability")[1].alias("p"), "label").collect()
-    held = sorted(((r.p, r.label) for r in held), reverse=True)
-    right, threshold = 0, 1.0
-    for i, (p, label) in enumerate(held, 1):
-        right += label
-        if right >= precision * i and (i == len(held) or held[i][0] < p):
-            threshold = p
-    return model.toDebugString, max(threshold, 0.5)
-
-
-def tree_score(source: str, values: Column) -> Column:
-    """The probability that boosted trees, given as their printed text, assign to an array of features."""
-    lines = [x.strip() for x in source.splitlines()]
-
-    def node() -> Column:
-        line = lines.pop(0)
-        if line.startswith("Predict"):
-            return F.lit(float(line.split()[-1]))
-        feature, bound = re.search(r"feature (\d+) <= ([^)]+)", line).groups()
-        low = node()
-        lines.pop(0)
-        return F.when(values[int(feature)] <= float(bound), low).otherwise(node())
-
-    trees = []
-    while lines:
-        if found := re.search(r"Tree \d+ \(weight ([^)]+)\)", lines.pop(0)):
-            trees.append(node() * float(found[1]))
-    return 1 / (1 + F.exp(-2 * reduce(Column.__add__, trees)))
-
-
-def personal_spans(text: Column, choice: tuple[str, float]) -> Column:
-    """All personal data of a text as spans ordered by start and kind.
-
-    Matches of the base kinds that pass their checks always count. Looser
-    candidates count if the trees are sure enough and no base match overlaps
-    them. A null or empty text has none.
-    """
-    source, threshold = choice
-    none = F.array().cast(SPAN)
-    has_digit = F.regexp_like(text, F.lit("[0-9]"))
-    needs = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+")), "address": F.regexp_like(text, F.lit(r"[(\[]at[)\]]"))}
-    found = {
-        k: F.coalesce(F.when(needs.get(k, has_digit), candidates(text, k)), none) for k in KINDS
-    }
-    base = F.concat(*[F.filter(found[k], valid(k)) for k in BASE])
 
-    def chosen(known: Column) -> Column:
-        def accepted(s: Column) -> Column:
-            free = ~F.exists(known, lambda b: (b.start < s.end) & (s.start < b.end))
-            sure = let(F.array(*features(s.text, s.before, s.after)), lambda v: tree_score(source, v) >= threshold)
-            return F.when(free & F.length(s.text).between(7, 60), sure).otherwise(False)
+@dataclass(frozen=True)
+class Model:
+    """Boosted trees: each is a leaf value or (feature, bound, tree up to it, tree above it)."""
+
+    trees: tuple = ()
+    threshold: float = math.inf
 
-        loose = F.filter(F.concat(*[found[k] for k in KINDS if k not in BASE]), accepted)
-        ordered = F.transform(F.concat(known, loose), lambda s: F.struct(s.start, s.kind, s.end))
-        return F.array_sort(ordered)
+    def score(self, row: dict) -> float:
+        def value(tree):
+            return value(tree[2] if row[tree[0]] <= tree[1] else tree[3]) if isinstance(tree, tuple) else tree
 
-    return let(base, chosen)
+        return sum(value(t) for t in self.trees)
 
+    def column(self, f: Column) -> Column:
+        def value(tree):
+            return F.when(f[tree[0]] <= tree[1], value(tree[2])).otherwise(value(tree[3])) if isinstance(tree, tuple) else F.lit(float(tree))
 
-def span_list(spans: Column) -> Column:
-    """Spans as text: kind:start:end, joined by commas."""
-    names = F.array(*map(F.lit, KINDS))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s.kind], s.start, s.end)), ",")
+        total = F.lit(0.0)
+        for tree in self.trees:
+            total = total + value(tree)
+        return total
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """One row per document with the counts of each base kind and all spans.
+def _grow(rows: list[tuple[dict, float, float]], depth: int):
+    """Regression tree on (features, gradient, weight) by least squares."""
+    total, weight = sum(g for _, g, _ in rows), sum(w for _, _, w in rows)
+    leaf, best = total / (weight + 1.0), None
+    for name in FEATURES if depth else ():
+        left_g = left_w = 0.0
+        sums: dict[int, list[float]] = {}
+        for row, g, w in rows:
+            pair = sums.setdefault(row[name], [0.0, 0.0])
+            pair[0] += g
+            pair[1] += w
+        for bound in sorted(sums)[:-1]:
+            left_g, left_w = left_g + sums[bound][0], left_w + sums[bound][1]
+            gain = left_g**2 / (left_w + 1) + (total - left_g) ** 2 / (weight - left_w + 1)
+            if best is None or gain > best[0]:
+                best = (gain, name, bound)
+    if best is None or best[0] <= total**2 / (weight + 1) + 1e-9:
+        return leaf
+    _, name, bound = best
+    return (name, bound, _grow([r for r in rows if r[0][name] <= bound], depth - 1), _grow([r for r in rows if r[0][name] > bound], depth - 1))
 
-    Columns: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``,
-    ``base_sha256`` (digest of the base spans' list) and ``spans``. Null and
-    empty texts have no spans; repeated rows give equal rows.
+
+def boost(counts: list[tuple[dict, int, int]], rounds: int = 12, depth: int = 3, precision: float = 0.95) -> Model:
+    """Fit trees to (features, confirmed, refused) counts and calibrate the threshold.
+
+    The threshold is the lowest score from which on at least ``precision`` of
+    the candidates are confirmed; if there is none, nothing is selected.
+    """
+    trees: tuple = ()
+    for _ in range(rounds):
+        rows = []
+        for f, yes, no in counts:
+            p = 1 / (1 + math.exp(-Model(trees).score(f)))
+            rows.append((f, yes - (yes + no) * p, (yes + no) * max(p * (1 - p), 1e-6)))
+        if rows:
+            trees += (_grow(rows, depth),)
+    threshold, good, seen = math.inf, 0, 0
+    by_score: dict[float, list[int]] = {}
+    for f, yes, no in counts:
+        pair = by_score.setdefault(round(Model(trees).score(f), 9), [0, 0])
+        pair[0] += yes
+        pair[1] += yes + no
+    for score in sorted(by_score, reverse=True):
+        good, seen = good + by_score[score][0], seen + by_score[score][1]
+        if good < precision * seen:
+            break
+        threshold = score - 1e-6
+    return Model(trees, threshold)
+
+
+def fit(docs: DataFrame, most: int = SAMPLE_DOCS) -> Model:
+    """Train on candidates of about ``most`` documents at most, chosen by hash.
+
+    A candidate counts as confirmed when it covers a span that passes the base
+    checks. Only counts per distinct feature set reach the driver.
     """
-    choice = learn_choice(docs.sparkSession)
+    parts = max(1, -(-docs.count() // most))
+    text = F.coalesce("text", F.lit(""))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0).where(text.rlike(CANDIDATE[2])).select(text.alias("text"))
+    spans = sample.select(base_spans(F.col("text")).alias("base"), F.explode(matches(F.col("text"), len(KINDS), *CANDIDATE[1:])).alias("span"))
+    rows = spans.select(features(F.col("span")).alias("f"), overlaps(F.col("span"), F.col("base")).cast("int").alias("yes"))
+    rows = rows.withColumn("f", F.struct(*[F.least(F.col(f"f.{n}"), F.lit(32)).alias(n) for n in FEATURES]))
+    counts = rows.groupBy("f").agg(F.sum("yes"), F.sum(1 - F.col("yes"))).collect()
+    return boost(sorted(((f.asDict(), yes, no) for f, yes, no in counts), key=lambda c: tuple(c[0].values())))
 
-    def summary(spans: Column) -> Column:
-        counts = [F.size(F.filter(spans, of_kind(i))).cast("long").alias(f"n_{k}") for i, k in enumerate(BASE)]
-        base = span_list(F.filter(spans, lambda s: s.kind < len(BASE)))
-        return F.struct(*counts, F.sha2(base, 256).alias("base_sha256"), span_list(spans).alias("spans"))
 
-    return docs.select("doc_id", let(personal_spans(F.col("text"), choice), summary).alias("found")).select("doc_id", "found.*")
+def with_spans(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with _spans: all personal data by start, then kind. A NULL or empty text has none."""
 
+    def chosen(text: Column) -> Column:
+        extra = matches(text, len(KINDS), *CANDIDATE[1:])
+        extra = F.filter(extra, lambda s: bind(features(s), model.column) >= model.threshold)
+        return bind(base_spans(text), lambda base: F.array_sort(F.concat(base, F.filter(extra, lambda s: ~overlaps(s, base)))))
 
-def redact_personal_data(docs: DataFrame) -> DataFrame:
-    """The documents with each piece of personal data replaced by its kind in brackets.
+    text = F.coalesce("text", F.lit(""))
+    return docs.withColumn("_spans", F.when(text.rlike("[0-9@]"), chosen(text)).otherwise(F.array().cast(SPANS)))
 
-    Where spans overlap, the first one names the replacement and all are
-    removed. All other columns, and texts without personal data, stay as they
-    are; a column ``n_chars``, if there is one, counts the new text.
-    """
-    choice = learn_choice(docs.sparkSession)
-    names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
+
+def _named(spans: Column) -> Column:
+    names = F.array(*[F.lit(k[0]) for k in [*KINDS, CANDIDATE]])
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s.kind], s.start.cast("string"), s.end.cast("string"))), ",")
+
+
+def redact(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with every span in ``text`` replaced by its kind, as in [EMAIL]; overlapping spans become one."""
+    names = F.array(*[F.lit(f"[{k[0].upper()}]") for k in [*KINDS, CANDIDATE]])
     text = F.col("text")
 
-    def replaced(spans: Column) -> Column:
-        def add(done: Column, s: Column) -> Column:
-            gap = F.substr(text, done.at + 1, F.greatest(s.start - done.at, F.lit(0)))
-            piece = F.when(s.start >= done.at, F.concat(gap, names[s.kind])).otherwise("")
-            return F.struct(F.greatest(done.at, s.end).alias("at"), F.concat(done.pieces, F.array(piece)).alias("pieces"))
+    def step(done: Column, s: Column) -> Column:
+        fresh = F.array(F.substring(text, done.at + 1, s.start - done.at), names[s.kind])
+        return F.struct(F.greatest(done.at, s.end).alias("at"), F.when(s.start >= done.at, F.concat(done.out, fresh)).otherwise(done.out).alias("out"))
 
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-        rest = lambda done: F.concat(F.array_join(done.pieces, ""), F.substr(text, done.at + 1))
-        return F.when(F.size(spans) > 0, F.aggregate(spans, begin, add, rest)).otherwise(text)
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    whole = F.aggregate("_spans", first, step, lambda d: F.concat(F.array_join(d.out, ""), F.substring(text, d.at + 1, F.length(text))))
+    clean = F.when(F.size("_spans") > 0, whole).otherwise(text)
+    return with_spans(docs, model).withColumn("text", clean).select(*docs.columns)
 
-    cleaned = docs.withColumn("text", let(personal_spans(text, choice), replaced))
-    if "n_chars" not in docs.columns:
-        return cleaned
-    kind = docs.schema["n_chars"].dataType
-    return cleaned.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast(kind)))
+
+def describe(docs: DataFrame, model: Model) -> DataFrame:
+    """Counts and offsets of the personal data in each document."""
+    marked = with_spans(docs.select("doc_id", "text"), model).select("doc_id", "_spans")
+    count = lambda kind: F.size(F.filter("_spans", lambda s: s.kind == kind)).cast("long")
+    base = _named(F.filter("_spans", lambda s: s.kind < len(KINDS)))
+    return marked.select(
+        "doc_id", *[count(i).alias(f"n_{k[0]}") for i, k in enumerate(KINDS)], F.sha2(base.cast("binary"), 256).alias("base_sha256"), _named(F.col("_spans")).alias("spans")
+    )
 
 
-def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Personal data in every document's text."""
-    return find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+def document_pii(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = read(spark, folder, "documents")
+    return describe(docs, fit(docs))

@@ -108,18 +108,22 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> tuple:
 def classify(docs: DataFrame, model: tuple, threshold: float = 0.3) -> DataFrame:
     """``docs`` with score (0 to 1) and predicted (1 from ``threshold`` on); NULL texts count as empty."""
 
-    def scored(batches):
-        for batch in batches:
-            yield batch.assign(score=[score(model, t) for t in batch["text"]])
+    def scored(texts: pd.Series) -> pd.Series:
+        return pd.Series([score(model, t) for t in texts], dtype="float64")
 
-    fields = docs.select("doc_id", "text")
-    out = fields.mapInPandas(scored, "doc_id long, text string, score double")
+    out = docs.withColumn("score", F.pandas_udf(scored, "double")("text"))
     return out.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def keep_predicted(docs: DataFrame, model: tuple, threshold: float = 0.3) -> DataFrame:
+    """The documents that the classifier accepts, with their own columns."""
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own")
+    return classify(docs.select("text", own), model, threshold).where("predicted = 1").select("own.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones."""
     docs = read(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    scored = classify(docs, fit(docs, read(spark, folder, "labels")))
+    scored = classify(docs.select("doc_id", "text"), fit(docs, read(spark, folder, "labels")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

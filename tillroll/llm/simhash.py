@@ -101,6 +101,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     )
 
 
+def drop_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """One document of each near-duplicate group: that with the smallest doc_id."""
+    dropped = near_duplicates(docs, shingle, radius).where("component_id <> doc_id").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read(spark, folder, "documents"))
