@@ -75,13 +75,13 @@ def test_chats_round_trip_control_strings(spark):
 
 
 def test_leaks_include_changed_numbers_and_names(spark):
-    item = "a train leaves with 12 red apples and 30 green apples, then Anna eats 12 of them at noon today"
+    item = "a train leaves with 12 red and 12 green apples, then Anna eats 30 of them at noon today"
     changed = item.replace("12", "77").replace("30", "41").replace("Anna", "Boris")
     mixed = item.replace("12 red", "77 red")
     found = decontaminate.find_leaks(docs(spark, ["so " + item, changed, prose(4, 80), None, ""]), spark.createDataFrame([(9, item), (8, None), (7, "")], "item_id long, text string"))
     assert {r.doc_id for r in found.collect()} == {0, 1} and {r.item_id for r in found.collect()} == {9}
     one = decontaminate.find_leaks(docs(spark, [mixed]), spark.createDataFrame([(9, item)], "item_id long, text string")).first()
-    assert one is None or one.n_windows < one.item_windows
+    assert 0 < one.n_windows < one.item_windows
 
 
 def test_personal_data_is_found_and_redacted(spark):

@@ -20,9 +20,9 @@ UNITS = (
 ).split()
 WINDOW = 8
 BROADCAST_WINDOWS = 1_000_000
-NAME = r"(?<=[\p{Ll}\p{N},;]\x20)\p{Lu}[\p{L}\p{M}]*+"
+NAME = r"\p{Lu}(?<=[\p{Ll}\p{N},;]\x20\p{Lu})[\p{L}\p{M}]*+"
 NUMBER = r"\p{N}++(?:[.,]\p{N}++)?"
-UNIT = r"(?<=#n\x20{2,3})(?:" + "|".join(UNITS) + r")(?![\p{L}\p{M}])"
+UNIT = r"(#n\x20{2,3})(?:" + "|".join(UNITS) + r")(?![\p{L}\p{M}])"
 
 
 def _plain(text: Column) -> Column:
@@ -38,7 +38,7 @@ def template(text: Column) -> Column:
     """Lower-case words, with #name for a capitalised word inside a sentence, #n for a number and #unit for a unit after one."""
     named = F.lower(F.regexp_replace(_plain(text), NAME, "#name"))
     numbered = F.regexp_replace(named, NUMBER, " #n ")
-    return F.array_remove(F.split(F.regexp_replace(numbered, UNIT, "#unit"), r"[^#\p{L}\p{M}]++"), "")
+    return F.array_remove(F.split(F.regexp_replace(numbered, UNIT, "$1#unit"), r"[^#\p{L}\p{M}]++"), "")
 
 
 def windows(tokens: Column, size: int) -> Column:
