@@ -42,7 +42,7 @@ def totals_by(facts: DataFrame, *keys: str) -> DataFrame:
 def with_margin(totals: DataFrame) -> DataFrame:
     """Summed profit over summed sales, 0 when sales are 0, from the exact ratio."""
     return totals.withColumn(
-        "profit_margin", margin(F.col("total_profit"), F.col("total_sales")).cast("decimal(5,2)")
+        "profit_margin", margin(F.col("total_profit"), F.col("total_sales")).try_cast("decimal(5,2)")
     )
 
 

@@ -165,7 +165,7 @@ def measure_columns(
         "cost": cost.cast("decimal(10,2)"),
         "compensation": compensation.cast("decimal(10,2)"),
         "profit": profit.cast("decimal(10,2)"),
-        "profit_margin": margin(profit, revenue).cast("decimal(5,2)"),
+        "profit_margin": margin(profit, revenue).try_cast("decimal(5,2)"),
     }
 
 
