@@ -2,14 +2,15 @@
 
 Jobs read and write a ``Warehouse``. Each is safe to rerun: a batch is staged
 once, facts and dimension members are anti-joined against what is stored,
-and a purge keeps lines that arrived after the load began. The query
-functions at the end run a job on a fresh warehouse filled from exported
-tables and return what the job produced.
+and a purge takes out only what the load has read. The query functions at the
+end run a job on a fresh warehouse over exported tables and return what the
+job produced.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tillroll.plans.reporting import BRAND_MARGIN_SQL, BRAND_TOTALS_SQL
 from tillroll.schemas import FACT_COLUMNS, STAGING_COLUMNS
 from tillroll.session import scratch_folder
 from tillroll.sources.tables import TableSource
-from tillroll.sources.warehouse import Warehouse, seeded_warehouse
+from tillroll.sources.warehouse import Warehouse, overlaid_warehouse
 
 RUN_DATE = dt.date(2025, 7, 31)
 
@@ -41,17 +42,30 @@ def checkpointed(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def offsets_name(messages: DataFrame) -> str:
+    """A name for a batch that depends on its (partition, offset) pairs alone."""
+    marks = messages.agg(
+        F.count(F.lit(1)),
+        F.min("ingest_seq"),
+        F.max("ingest_seq"),
+        F.expr("bit_xor(xxhash64(source_partition, ingest_seq))"),
+    ).first()
+    return "batch-" + hashlib.sha256(repr(tuple(marks)).encode()).hexdigest()[:32]
+
+
 def ingest_batch(
     wh: Warehouse,
     messages: DataFrame,
     settings: IngestSettings = IngestSettings(),
     batch_id: int | None = None,
+    write: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Judge messages, stage the lines of ok ones and quarantine the rest.
 
-    ``batch_id`` defaults to the batch's largest offset, so rerunning the same
-    messages reuses the same id and stages nothing twice, and a later batch
-    always sorts after the staged ones. Returns (staged lines, rejects).
+    ``write`` names the batch, by default after its offsets, and a name is
+    staged once: rerunning the same messages adds nothing. ``batch_id`` is its
+    place in the order of arrival, by default its largest offset. Returns
+    (staged lines, rejects).
     """
     spark = wh.spark
     judged = ingest.judge(messages, settings)
@@ -75,8 +89,9 @@ def ingest_batch(
     lines = ingest.staged_lines(judged, settings)
     rejected = ingest.rejects(judged)
     if batch_id is not None:
-        wh.append_staging(lines, batch_id)
-        wh.append_rejects(rejected, batch_id)
+        write = write or offsets_name(judged)
+        wh.append_staging(lines, write, batch_id)
+        wh.append_rejects(rejected, write, batch_id)
     return (
         lines.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
         rejected,
@@ -96,20 +111,18 @@ def check_lookup_keys(wh_or_tables) -> None:
 def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE, check_keys: bool = True) -> DataFrame:
     """Daily load: new dimension members, the run date's new facts, then the purge.
 
-    The load fixes the largest staged batch id first and reads only batches up
-    to it, so lines staged while it runs neither load nor purge. New facts are
+    The load lists the staged folders first, reads those and purges those, so
+    lines staged while it runs neither load nor purge. New facts are
     computed before anything is written, stored once in the checkpoint folder
     and appended from there; the returned DataFrame reads that copy.
     """
     spark = wh.spark
     if check_keys:
         check_lookup_keys(wh)
-    last_batch = wh.stored("staging_receipts").agg(F.max("batch_id")).first()[0]
-    staging = wh.table("staging_receipts")
-    day = wh.staging_for_day(run_date)
-    if last_batch is not None:
-        staging = staging.where(F.col("batch_id") <= last_batch)
-        day = day.where(F.col("batch_id") <= last_batch)
+    folders = wh.staged_folders()
+    of_day = [f for f in folders if f.sale_date == run_date.isoformat()]
+    staging = wh.read_staged(folders).select(*STAGING_COLUMNS)
+    day = wh.read_staged(of_day).select(*STAGING_COLUMNS)
 
     facts = checkpointed(
         spark,
@@ -129,8 +142,7 @@ def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE, check_keys: bool
     wh.append("dim_store", dimensions.new_store_members(staging, wh.table("dim_store")))
     wh.append("dim_date", dimensions.new_date_members(staging, wh.table("dim_date")))
     wh.append("fact_sales", facts)
-    if last_batch is not None:
-        wh.purge_staging_day(run_date, last_batch)
+    wh.purge_staged(of_day)
     return facts.select(*FACT_COLUMNS)
 
 
@@ -230,26 +242,26 @@ def rejected_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_warehouse_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the daily load for 2025-07-31 on a copy of the tables; returns the appended facts."""
-    return load_warehouse(seeded_warehouse(spark, source_dir), RUN_DATE)
+    return load_warehouse(overlaid_warehouse(spark, source_dir), RUN_DATE)
 
 
 def purge_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purge 2025-07-31 from a copy of staging; returns staging as it stands after."""
-    wh = seeded_warehouse(spark, source_dir)
-    last_batch = wh.stored("staging_receipts").agg(F.max("batch_id")).first()[0]
-    wh.purge_staging_day(RUN_DATE, last_batch)
+    wh = overlaid_warehouse(spark, source_dir)
+    wh.purge_staged(wh.staged_folders(RUN_DATE))
     return wh.table("staging_receipts").select(*STAGING_COLUMNS)
 
 
 def refresh_dashboard_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh a copy of the dashboard from the stored facts of 2025-07-31."""
-    return refresh_dashboard(seeded_warehouse(spark, source_dir), RUN_DATE)
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse"), TableSource(spark, source_dir))
+    return refresh_dashboard(wh, RUN_DATE)
 
 
 def upsert_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge today's brand rows computed from staging into a copy of the dashboard."""
-    wh = seeded_warehouse(spark, source_dir)
     t = TableSource(spark, source_dir)
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse"), t)
     fresh_facts = enrich.enrich_sales(
         t.table("staging_receipts"),
         t.table("promotions"),
@@ -272,13 +284,13 @@ def dashboard_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_close_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Close 2025-07-31 on a copy of the warehouse; returns the new dashboard."""
-    wh = seeded_warehouse(spark, source_dir)
+    wh = overlaid_warehouse(spark, source_dir)
     return daily_close(wh, _messages(spark, source_dir), RUN_DATE)
 
 
 def backfill_staged_days_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill every staged day up to 2025-07-31 on a copy; returns the final dashboard."""
-    return backfill_staged_days(seeded_warehouse(spark, source_dir), RUN_DATE)
+    return backfill_staged_days(overlaid_warehouse(spark, source_dir), RUN_DATE)
 
 
 # -- reference SQL of the job results -----------------------------------------

@@ -2,31 +2,35 @@
 
 Layout under ``root``:
 
-- ``staging_receipts/sale_date=YYYY-MM-DD/``: staged lines, partitioned by
-  sale date so a load reads and a purge rewrites one folder. ``batch_id``
-  stays a column: a streaming ingest makes thousands of small batches, and a
-  folder per batch would flood the table with tiny files.
+- ``staging_receipts/write=NAME/attempt=ID/sale_date=YYYY-MM-DD/``: staged
+  lines. Every write has a name of its own (a stream and its epoch, or the
+  offsets of a batch) and a folder that nothing else writes to.
+- ``rejected_receipts/write=NAME/attempt=ID/``: quarantined messages.
+- ``purged_staging/``: the staged folders whose lines a load has taken over.
 - ``fact_sales/date_id=YYYY-MM-DD/``: append-only facts, pruned by date.
 - ``dim_sku``, ``dim_store``, ``dim_date``: append-only dimensions.
 - ``sku_costs``, ``sku_compensations``, ``promotions``: lookups.
 - ``sales_dashboard_today/version=N/``: each refresh writes a new version;
   readers take the highest one. Nothing is updated in place.
-- ``rejected_receipts/``: quarantined messages with the batch that judged them.
 
-Writes are made repeatable: a batch is appended to staging and rejects only
-if no row of that batch is there yet, facts and dimension members are
-anti-joined against what is stored, and a purge rewrites one sale-date
-folder with the lines that arrived after the load began.
+A named write counts once Spark has marked its attempt as complete. Repeating
+it then adds nothing; an attempt that broke off is never read, and the repeat
+writes a new one. A purge names exactly the folders that a load has read, so
+lines staged meanwhile stay, whatever their batch id. Purged folders are no
+longer read, but their files stay until the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from tillroll.schemas import (
     DASHBOARD_COLUMNS,
@@ -41,6 +45,7 @@ STAGING = "staging_receipts"
 FACTS = "fact_sales"
 DASHBOARD = "sales_dashboard_today"
 REJECTED = "rejected_receipts"
+PURGED = "purged_staging"
 
 REJECT_COLUMNS = REJECTS.fieldNames()
 
@@ -53,6 +58,9 @@ STORED_SCHEMAS: dict[str, StructType] = dict(TABLES)
 STORED_SCHEMAS[STAGING] = _with_field(TABLES[STAGING], "sale_date", DateType())
 STORED_SCHEMAS[DASHBOARD] = _with_field(TABLES[DASHBOARD], "version", IntegerType())
 STORED_SCHEMAS[REJECTED] = _with_field(REJECTS, "batch_id", TABLES[STAGING]["batch_id"].dataType)
+STORED_SCHEMAS[PURGED] = StructType(
+    [StructField("write", StringType(), True), StructField("sale_date", DateType(), True)]
+)
 
 PARTITIONS: dict[str, tuple[str, ...]] = {
     STAGING: ("sale_date",),
@@ -73,12 +81,25 @@ WAREHOUSE_TABLES = (
 )
 
 
+class StagedFolder(NamedTuple):
+    """The lines of one sale date that one named write has staged."""
+
+    write: str
+    sale_date: str
+    path: str
+
+
 class Warehouse:
-    """Reads and writes the warehouse tables under ``root`` (any Hadoop path)."""
+    """Reads and writes the warehouse tables under ``root`` (any Hadoop path).
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``exports``, its tables other than staging are read in place, before
+    the rows that the warehouse itself has added to them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, exports: TableSource | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.exports = exports
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -87,14 +108,63 @@ class Warehouse:
 
     def stored(self, name: str) -> DataFrame:
         """The table as stored, partition columns included. Empty if never written."""
+        if name == STAGING:
+            return self.read_staged(self.staged_folders())
+        if name == REJECTED:
+            return self._read(name, list(self._complete(name).values()))
+        own = self._read(name, [self.path(name)])
+        if self.exports is None or name not in TABLES:
+            return own
+        return self._exported(name).select(*own.columns).union(own)
+
+    def _exported(self, name: str) -> DataFrame:
+        rows = self.exports.table(name)
+        return rows.withColumn("version", F.lit(-1)) if name == DASHBOARD else rows
+
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
         schema = STORED_SCHEMAS[name]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def _glob(self, pattern: str) -> list[str]:
+        """Paths under the root that match, from the file system that holds it."""
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
+        system = found.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [status.getPath().toString() for status in system.globStatus(found) or []]
+
+    def _complete(self, name: str, write: str = "*") -> dict[str, str]:
+        """The folder of each named write: its first complete attempt by attempt id."""
+        attempts: dict[str, str] = {}
+        for marker in sorted(self._glob(f"{name}/write={write}/attempt=*/_SUCCESS")):
+            folder = marker.rsplit("/", 1)[0]
+            attempts.setdefault(re.search("/write=([^/]+)/attempt=[^/]+$", folder)[1], folder)
+        return attempts
+
+    def staged_folders(self, day: dt.date | None = None) -> list[StagedFolder]:
+        """Folders of staged lines that no load has taken over yet, of ``day`` or of all days."""
+        purged = self._read(PURGED, [self.path(PURGED)])
+        if day is not None:
+            purged = purged.where(F.col("sale_date") == F.lit(day))
+        gone = {(r.write, str(r.sale_date)) for r in purged.distinct().collect()}
+        complete = self._complete(STAGING)
+        folders = []
+        for path in self._glob(f"{STAGING}/write=*/attempt=*/sale_date={day or '*'}"):
+            attempt, date = path.rsplit("/sale_date=", 1)
+            write = re.search("/write=([^/]+)/", path)[1]
+            if complete.get(write) == attempt and (write, date) not in gone:
+                folders.append(StagedFolder(write, date, path))
+        return folders
+
+    def read_staged(self, folders: list[StagedFolder]) -> DataFrame:
+        """The lines in exactly these folders, with their sale_date."""
+        return self._read(STAGING, [f.path for f in folders])
+
     def table(self, name: str) -> DataFrame:
         """The table in its logical columns."""
         if name == STAGING:
@@ -106,8 +176,8 @@ class Warehouse:
         return self.stored(name).select(*TABLES[name].fieldNames())
 
     def staging_for_day(self, day: dt.date) -> DataFrame:
-        """The staged lines of one sale date, read from that date's folder only."""
-        return self.stored(STAGING).where(F.col("sale_date") == F.lit(day)).select(*STAGING_COLUMNS)
+        """The staged lines of one sale date, read from that date's folders only."""
+        return self.read_staged(self.staged_folders(day)).select(*STAGING_COLUMNS)
 
     def dashboard_version(self) -> int | None:
         """The newest dashboard version, or None before the first refresh."""
@@ -131,28 +201,29 @@ class Warehouse:
             writer = writer.partitionBy(*PARTITIONS[name])
         writer.parquet(self.path(name))
 
-    def has_batch(self, name: str, batch_id: int) -> bool:
-        """True when some row of ``batch_id`` is already stored (the filter reaches the scan)."""
-        return self.stored(name).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def append_staging(self, lines: DataFrame, batch_id: int) -> bool:
-        """Stage one batch's lines, once. Returns False when the batch was already staged."""
-        if self.has_batch(STAGING, batch_id):
+    def _write_once(self, name: str, rows: DataFrame, write: str) -> bool:
+        """Store ``rows`` as the write of that name, unless it is complete already."""
+        if self._complete(name, write):
             return False
-        self.append(
-            STAGING,
-            lines.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-                "sale_date", F.to_date("datetime")
-            ),
-        )
+        writer = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_SCHEMAS[name].fields]).write
+        if name in PARTITIONS:
+            writer = writer.partitionBy(*PARTITIONS[name])
+        writer.parquet(f"{self.path(name)}/write={write}/attempt={uuid.uuid4().hex}")
         return True
 
-    def append_rejects(self, rejected: DataFrame, batch_id: int) -> bool:
-        """Quarantine one batch's rejected messages, once."""
-        if self.has_batch(REJECTED, batch_id):
-            return False
-        self.append(REJECTED, rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        return True
+    def append_staging(self, lines: DataFrame, write: str, batch_id: int | None = None) -> bool:
+        """Stage the lines of one named write, once. Returns False when they were staged already.
+
+        ``batch_id`` gives the lines their place in the order of arrival; without
+        it they keep their own. ``write`` may hold letters, digits and hyphens.
+        """
+        if batch_id is not None:
+            lines = lines.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        return self._write_once(STAGING, lines.withColumn("sale_date", F.to_date("datetime")), write)
+
+    def append_rejects(self, rejected: DataFrame, write: str, batch_id: int) -> bool:
+        """Quarantine the rejected messages of one named write, once."""
+        return self._write_once(REJECTED, rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint")), write)
 
     def write_dashboard(self, rows: DataFrame) -> int:
         """Write ``rows`` as a new dashboard version and return its number."""
@@ -161,29 +232,22 @@ class Warehouse:
         self.append(DASHBOARD, rows.withColumn("version", F.lit(version)))
         return version
 
-    def purge_staging_day(self, run_date: dt.date, through_batch: int | None) -> None:
-        """Remove the sale date's staged lines of batches up to ``through_batch``.
-
-        Lines of later batches (staged while a load ran) survive: they are
-        copied to a scratch folder, and the date's folder is overwritten with
-        them. ``through_batch`` None removes the whole day.
-        """
-        day = self.stored(STAGING).where(F.col("sale_date") == F.lit(run_date))
-        if through_batch is None:
-            keep = day.where(F.lit(False))
-        else:
-            keep = day.where(F.col("batch_id") > through_batch)
-        scratch = scratch_folder(self.spark, "staging-survivors")
-        keep.select(*STAGING_COLUMNS).write.mode("overwrite").parquet(scratch)
-        survivors = self.spark.read.schema(TABLES[STAGING]).parquet(scratch)
-        survivors.write.mode("overwrite").parquet(f"{self.path(STAGING)}/sale_date={run_date.isoformat()}")
+    def purge_staged(self, folders: list[StagedFolder]) -> None:
+        """Take the lines of these folders out of staging, in one commit."""
+        if folders:
+            rows = [(f.write, f.sale_date) for f in folders]
+            gone = self.spark.createDataFrame(rows, "write string, sale_date string")
+            self.append(PURGED, gone.coalesce(1))
 
     # -- setup ---------------------------------------------------------------
 
     def create(self) -> "Warehouse":
-        """Create every table that does not exist yet, empty and typed; keep existing data."""
-        for name in WAREHOUSE_TABLES + (REJECTED,):
-            if self._exists(name):
+        """Create every table that does not exist yet, empty and typed; keep existing data.
+
+        Staging and quarantine need no creation: their folders come with the writes.
+        """
+        for name in WAREHOUSE_TABLES:
+            if name == STAGING or self._exists(name):
                 continue
             empty = self.spark.createDataFrame([], STORED_SCHEMAS[name])
             self.append(name, empty)
@@ -201,14 +265,14 @@ class Warehouse:
     def seed_from(self, source: TableSource, tables: tuple[str, ...] = WAREHOUSE_TABLES) -> "Warehouse":
         """Create the tables from exported Parquet files (one file per table).
 
-        Staging is partitioned by sale date on the way in; the current
-        dashboard becomes version 0.
+        Staged lines come in as one write; the current dashboard becomes version 0.
         """
         for name in tables:
             df = source.table(name)
             if name == STAGING:
-                df = df.withColumn("sale_date", F.to_date("datetime"))
-            elif name == DASHBOARD:
+                self.append_staging(df, "exported")
+                continue
+            if name == DASHBOARD:
                 df = df.withColumn("version", F.lit(0))
             self.append(name, df)
         return self
@@ -217,3 +281,9 @@ class Warehouse:
 def seeded_warehouse(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> Warehouse:
     """A new warehouse in a fresh scratch folder, filled from the exported tables."""
     return Warehouse(spark, scratch_folder(spark, purpose)).seed_from(TableSource(spark, source_dir))
+
+
+def overlaid_warehouse(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> Warehouse:
+    """A new warehouse over the exported tables: staging is copied, the others are read in place."""
+    source = TableSource(spark, source_dir)
+    return Warehouse(spark, scratch_folder(spark, purpose), source).seed_from(source, (STAGING,))
