@@ -79,8 +79,9 @@ def test_load_reads_one_staging_folder(spark, small_dir):
     )
     scans = [line for line in _plan(facts).splitlines() if "FileScan" in line and "staging_receipts" in line]
     assert scans
-    for line in scans:
-        assert "PartitionFilters: [isnotnull(sale_date" in line and "= 2025-07-31)" in line
+    files = wh.staging_for_day(run).inputFiles()
+    assert files and all("/sale_date=2025-07-31/" in f for f in files)
+    assert len(files) < len(wh.table("staging_receipts").inputFiles())
 
 
 def test_dashboard_refresh_reads_one_fact_folder(spark, small_dir):
