@@ -84,6 +84,17 @@ def test_leaks_include_changed_numbers_and_names(spark):
     assert 0 < one.n_windows < one.item_windows
 
 
+def benchmark(spark, *texts):
+    return spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+
+
+def test_leaks_include_copies_in_other_letter_case(spark):
+    item = "der Zug nach Ulm hat 12 rote Wagen, und die Straße am Bahnhof ist heute den ganzen Tag gesperrt"
+    texts = [item.upper(), item.lower(), item.title(), prose(4, 80)]
+    found = decontaminate.find_leaks(docs(spark, texts), benchmark(spark, item)).collect()
+    assert {r.doc_id for r in found} == {0, 1, 2} and all(r.n_windows == r.item_windows for r in found)
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made-up addresses and numbers; the card number is a public test number.
     texts = ["mail a.b@c.de now", "ip 10.0.0.1 or 999.1.1.1", "card 4111 1111 1111 1111", "card 4111 1111 1111 1112", "+49 30 1234567", None, "", "é x@y.z"]

@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders. Windows of the resulting
 template are hashed and joined to those of the benchmark; a match counts when
 its placeholders were filled consistently, one document value for each
-benchmark value.
+benchmark value. Windows of the plain words are compared too, so that a copy
+in other letter case, which has other placeholders for names, is found as well.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ def _plain(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Words and numbers of a text, one for each token of its template."""
-    return F.regexp_extract_all(_plain(text), F.lit(rf"[\p{{L}}\p{{M}}]++|{NUMBER}"), F.lit(0))
+    """Words and numbers of a text without letter case, one for each token of its template."""
+    small = F.replace(F.lower(_plain(text)), F.lit("ß"), F.lit("ss"))  # its capital form is SS
+    return F.regexp_extract_all(small, F.lit(rf"[\p{{L}}\p{{M}}]++|{NUMBER}"), F.lit(0))
 
 
 def template(text: Column) -> Column:
@@ -63,24 +65,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     item shorter than a window matches only a text equal to it; NULL and empty
     texts match nothing.
     """
-    items = _templates(benchmark, "item_id").select("item_id", "tokens", "form", F.posexplode(windows(F.col("form"), size)).alias("item_at", "hash"))
     part = lambda name, at: F.slice(name, F.col(at) + 1, size)
-    items = items.select("item_id", "item_at", "hash", part("form", "item_at").alias("item_form"), part("tokens", "item_at").alias("item_tokens"))
+    items = _templates(benchmark, "item_id").withColumn("by_form", windows(F.col("form"), size)).withColumn("by_words", windows(F.col("tokens"), size))
+    items = items.select("item_id", "tokens", "form", F.posexplode(F.arrays_zip("by_form", "by_words")).alias("item_at", "by"))
+    items = items.select("item_id", "item_at", "by", part("form", "item_at").alias("item_form"), part("tokens", "item_at").alias("item_tokens"))
     items = items.where(F.size(F.filter("item_form", lambda w: ~w.startswith("#"))) * 2 >= size)
+    items = items.withColumn("hash", F.explode(F.array_distinct(F.array("by.by_form", "by.by_words")))).drop("by")
     hashes = items.select("hash").distinct()
     small = hashes.count() <= BROADCAST_WINDOWS
     hashes = F.broadcast(hashes) if small else hashes
-    seen = docs.select("doc_id", F.posexplode(windows(template(F.col("text")), size)).alias("at", "hash")).join(hashes, "hash", "left_semi")
+    both = F.array(windows(template(F.col("text")), size), windows(words(F.col("text")), size))
+    seen = docs.select("doc_id", F.explode(both).alias("hashes")).select("doc_id", F.posexplode("hashes").alias("at", "hash"))
+    seen = seen.join(hashes, "hash", "left_semi")
     hits = seen.groupBy("doc_id").agg(F.collect_set(F.struct("at", "hash")).alias("hits"))
     found = docs.select("doc_id", "text").join(hits, "doc_id")
     found = found.select("doc_id", "hits", "text", words(F.col("text")).alias("tokens"))
     found = found.withColumn("form", template(F.col("text"))).select("doc_id", "tokens", "form", F.inline("hits"))
     found = found.select("doc_id", "hash", part("form", "at").alias("form"), part("tokens", "at").alias("tokens"))
-    slots = lambda name: F.transform(F.filter(F.arrays_zip("form", name), lambda z: z.form.startswith("#")), lambda z: F.lower(z[name]))
-    pairs = found.join(items, "hash").where("form = item_form").withColumn("ours", slots("tokens")).withColumn("theirs", slots("item_tokens"))
+    slots = lambda name: F.transform(F.filter(F.arrays_zip("form", name), lambda z: z.form.startswith("#")), lambda z: z[name])
+    pairs = found.join(items, "hash").withColumn("ours", slots("tokens")).withColumn("theirs", slots("item_tokens"))
     different = lambda values: F.size(F.array_distinct(values))
-    both = different(F.arrays_zip("ours", "theirs"))
-    pairs = pairs.where((both == different(F.col("ours"))) & (both == different(F.col("theirs"))))
+    filled = different(F.arrays_zip("ours", "theirs"))
+    changed = (F.col("form") == F.col("item_form")) & (filled == different(F.col("ours"))) & (filled == different(F.col("theirs")))
+    pairs = pairs.where((F.col("tokens") == F.col("item_tokens")) | changed)
     lengths = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
     return pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n_windows")).join(lengths, "item_id").select(
         "doc_id", "item_id", "n_windows", "item_windows"
