@@ -95,6 +95,13 @@ def test_leaks_include_copies_in_other_letter_case(spark):
     assert {r.doc_id for r in found} == {0, 1, 2} and all(r.n_windows == r.item_windows for r in found)
 
 
+def test_leaks_include_equal_texts_with_few_plain_words(spark):
+    sums = "12 + 13 = 25, 14 + 15 = 29, 16 + 17 = 33, 18 + 19 = 37"
+    texts = ["so " + sums + " then", sums.replace("1", "4"), "Name two primes", "name two primes", None, ""]
+    found = decontaminate.find_leaks(docs(spark, texts), benchmark(spark, sums, "Name two primes", None, "")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 1), (3, 1)} and all(r.n_windows == r.item_windows for r in found)
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made-up addresses and numbers; the card number is a public test number.
     texts = ["mail a.b@c.de now", "ip 10.0.0.1 or 999.1.1.1", "card 4111 1111 1111 1111", "card 4111 1111 1111 1112", "+49 30 1234567", None, "", "é x@y.z"]

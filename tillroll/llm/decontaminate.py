@@ -61,7 +61,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     """(doc_id, item_id, n_windows, item_windows): benchmark items found in documents.
 
     ``n_windows`` counts an item's distinct windows that a document repeats.
-    Windows with fewer than half their words literal are not compared. An
+    Windows with fewer than half their words literal must have equal words. An
     item shorter than a window matches only a text equal to it; NULL and empty
     texts match nothing.
     """
@@ -69,8 +69,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     items = _templates(benchmark, "item_id").withColumn("by_form", windows(F.col("form"), size)).withColumn("by_words", windows(F.col("tokens"), size))
     items = items.select("item_id", "tokens", "form", F.posexplode(F.arrays_zip("by_form", "by_words")).alias("item_at", "by"))
     items = items.select("item_id", "item_at", "by", part("form", "item_at").alias("item_form"), part("tokens", "item_at").alias("item_tokens"))
-    items = items.where(F.size(F.filter("item_form", lambda w: ~w.startswith("#"))) * 2 >= size)
-    items = items.withColumn("hash", F.explode(F.array_distinct(F.array("by.by_form", "by.by_words")))).drop("by")
+    items = items.where(F.size("item_tokens") > 0)
+    items = items.withColumn("literal", F.size(F.filter("item_form", lambda w: ~w.startswith("#"))) * 2 >= size)
+    keys = F.when(F.col("literal"), F.array_distinct(F.array("by.by_form", "by.by_words"))).otherwise(F.array("by.by_words"))
+    items = items.withColumn("hash", F.explode(keys)).drop("by")
     hashes = items.select("hash").distinct()
     small = hashes.count() <= BROADCAST_WINDOWS
     hashes = F.broadcast(hashes) if small else hashes
@@ -86,7 +88,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     pairs = found.join(items, "hash").withColumn("ours", slots("tokens")).withColumn("theirs", slots("item_tokens"))
     different = lambda values: F.size(F.array_distinct(values))
     filled = different(F.arrays_zip("ours", "theirs"))
-    changed = (F.col("form") == F.col("item_form")) & (filled == different(F.col("ours"))) & (filled == different(F.col("theirs")))
+    changed = F.col("literal") & (F.col("form") == F.col("item_form")) & (filled == different(F.col("ours"))) & (filled == different(F.col("theirs")))
     pairs = pairs.where((F.col("tokens") == F.col("item_tokens")) | changed)
     lengths = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
     return pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n_windows")).join(lengths, "item_id").select(
