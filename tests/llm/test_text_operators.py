@@ -102,6 +102,12 @@ def test_leaks_include_equal_texts_with_few_plain_words(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 1), (3, 1)} and all(r.n_windows == r.item_windows for r in found)
 
 
+def test_leaks_include_short_items_inside_longer_texts(spark):
+    texts = ["He asked: who wrote the Odyssey? Nobody in the whole room knew.", "They asked who wrote the letter to the whole room.", "Is 7 a prime"]
+    found = decontaminate.find_leaks(docs(spark, texts), benchmark(spark, "Who wrote the Odyssey?", "Is 7 a prime number?", "a prime")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 2)}
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made-up addresses and numbers; the card number is a public test number.
     texts = ["mail a.b@c.de now", "ip 10.0.0.1 or 999.1.1.1", "card 4111 1111 1111 1111", "card 4111 1111 1111 1112", "+49 30 1234567", None, "", "é x@y.z"]

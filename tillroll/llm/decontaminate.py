@@ -61,9 +61,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     """(doc_id, item_id, n_windows, item_windows): benchmark items found in documents.
 
     ``n_windows`` counts an item's distinct windows that a document repeats.
-    Windows with fewer than half their words literal must have equal words. An
-    item shorter than a window matches only a text equal to it; NULL and empty
-    texts match nothing.
+    Windows with fewer than half their words literal must have equal words, and
+    so must an item shorter than a window if the text goes on around it. NULL
+    and empty texts match nothing.
     """
     part = lambda name, at: F.slice(name, F.col(at) + 1, size)
     items = _templates(benchmark, "item_id").withColumn("by_form", windows(F.col("form"), size)).withColumn("by_words", windows(F.col("tokens"), size))
@@ -76,8 +76,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     hashes = items.select("hash").distinct()
     small = hashes.count() <= BROADCAST_WINDOWS
     hashes = F.broadcast(hashes) if small else hashes
-    both = F.array(windows(template(F.col("text")), size), windows(words(F.col("text")), size))
-    seen = docs.select("doc_id", F.explode(both).alias("hashes")).select("doc_id", F.posexplode("hashes").alias("at", "hash"))
+    short = [r.n for r in items.select(F.size("item_tokens").alias("n")).where(F.col("n") < size).distinct().collect()]
+    every = F.array(windows(template(F.col("text")), size), *[windows(words(F.col("text")), n) for n in [size, *sorted(short)]])
+    seen = docs.select("doc_id", F.explode(every).alias("hashes")).select("doc_id", F.posexplode("hashes").alias("at", "hash"))
     seen = seen.join(hashes, "hash", "left_semi")
     hits = seen.groupBy("doc_id").agg(F.collect_set(F.struct("at", "hash")).alias("hits"))
     found = docs.select("doc_id", "text").join(hits, "doc_id")
@@ -89,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     different = lambda values: F.size(F.array_distinct(values))
     filled = different(F.arrays_zip("ours", "theirs"))
     changed = F.col("literal") & (F.col("form") == F.col("item_form")) & (filled == different(F.col("ours"))) & (filled == different(F.col("theirs")))
-    pairs = pairs.where((F.col("tokens") == F.col("item_tokens")) | changed)
+    pairs = pairs.where((F.slice("tokens", 1, F.size("item_tokens")) == F.col("item_tokens")) | changed)
     lengths = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
     return pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n_windows")).join(lengths, "item_id").select(
         "doc_id", "item_id", "n_windows", "item_windows"
