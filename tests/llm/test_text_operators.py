@@ -108,6 +108,16 @@ def test_leaks_include_short_items_inside_longer_texts(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 2)}
 
 
+def test_only_documents_with_most_of_an_item_are_removed(spark):
+    phrase = "at the end of the day it is"
+    item = f"A farmer sells 40 eggs each morning and {phrase} known that 15 were broken, so how many did she sell whole"
+    changed = item.replace("40", "62").replace("15", "31")
+    texts = [f"We think that {phrase} what counts for us", "Quiz: " + item, changed, item.upper(), "so who wrote Emma then", prose(4, 80)]
+    items = benchmark(spark, item, "Who wrote Emma?")
+    assert {r.doc_id for r in decontaminate.find_leaks(docs(spark, texts), items).collect()} == {0, 1, 2, 3, 4}
+    assert {r.doc_id for r in decontaminate.remove_leaks(docs(spark, texts), items).collect()} == {0, 5}
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made-up addresses and numbers; the card number is a public test number.
     texts = ["mail a.b@c.de now", "ip 10.0.0.1 or 999.1.1.1", "card 4111 1111 1111 1111", "card 4111 1111 1111 1112", "+49 30 1234567", None, "", "é x@y.z"]

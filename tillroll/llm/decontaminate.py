@@ -21,6 +21,7 @@ UNITS = (
 ).split()
 WINDOW = 8
 BROADCAST_WINDOWS = 1_000_000
+LEAK_SHARE, LEAK_WINDOWS = 0.5, 4
 NAME = r"\p{Lu}(?<=[\p{Ll}\p{N},;]\x20\p{Lu})[\p{L}\p{M}]*+"
 NUMBER = r"\p{N}++(?:[.,]\p{N}++)?"
 UNIT = r"(#n\x20{2,3})(?:" + "|".join(UNITS) + r")(?![\p{L}\p{M}])"
@@ -57,14 +58,8 @@ def _templates(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, "text", words(F.col("text")).alias("tokens")).withColumn("form", template(F.col("text")))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
-    """(doc_id, item_id, n_windows, item_windows): benchmark items found in documents.
-
-    ``n_windows`` counts an item's distinct windows that a document repeats.
-    Windows with fewer than half their words literal must have equal words, and
-    so must an item shorter than a window if the text goes on around it. NULL
-    and empty texts match nothing.
-    """
+def _matches(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
+    """The rows of ``find_leaks`` with n_literal and item_literal, the same counts for windows that can match with changed values."""
     part = lambda name, at: F.slice(name, F.col(at) + 1, size)
     items = _templates(benchmark, "item_id").withColumn("by_form", windows(F.col("form"), size)).withColumn("by_words", windows(F.col("tokens"), size))
     items = items.select("item_id", "tokens", "form", F.posexplode(F.arrays_zip("by_form", "by_words")).alias("item_at", "by"))
@@ -91,15 +86,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
     filled = different(F.arrays_zip("ours", "theirs"))
     changed = F.col("literal") & (F.col("form") == F.col("item_form")) & (filled == different(F.col("ours"))) & (filled == different(F.col("theirs")))
     pairs = pairs.where((F.slice("tokens", 1, F.size("item_tokens")) == F.col("item_tokens")) | changed)
-    lengths = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
-    return pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n_windows")).join(lengths, "item_id").select(
-        "doc_id", "item_id", "n_windows", "item_windows"
-    )
+    counted = lambda rows, *keys: rows.select(*keys, "item_at", "literal").distinct().groupBy(*keys)
+    lengths = counted(items, "item_id").agg(F.count("*").alias("item_windows"), F.count_if("literal").alias("item_literal"))
+    return counted(pairs, "doc_id", "item_id").agg(F.count("*").alias("n_windows"), F.count_if("literal").alias("n_literal")).join(lengths, "item_id")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
+    """(doc_id, item_id, n_windows, item_windows): benchmark items found in documents.
+
+    ``n_windows`` counts an item's distinct windows that a document repeats.
+    Windows with fewer than half their words literal must have equal words, and
+    so must an item shorter than a window if the text goes on around it. NULL
+    and empty texts match nothing.
+    """
+    return _matches(docs, benchmark, size).select("doc_id", "item_id", "n_windows", "item_windows")
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item.
+
+    A document holds an item when it repeats ``LEAK_SHARE`` of its windows and
+    at least ``LEAK_WINDOWS``, or all windows of an item with no more than that;
+    one phrase in common with a longer item is no leak. Copies with changed
+    values are measured by the windows that can match them.
+    """
+
+    def enough(found: str, of: str) -> Column:
+        most = F.greatest(F.col(of) * LEAK_SHARE, F.lit(LEAK_WINDOWS))
+        return (F.col(found) > 0) & (F.col(found) >= F.when(F.col("item_windows") <= LEAK_WINDOWS, F.col(of)).otherwise(most))
+
+    leaks = _matches(docs, benchmark, WINDOW).where(enough("n_windows", "item_windows") | enough("n_literal", "item_literal"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
