@@ -127,6 +127,16 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean[0] == "mail [EMAIL] now" and clean[3] == texts[3] and clean[5] is None and clean[7] == "é [EMAIL]"
 
 
+def test_personal_data_beyond_the_base_patterns_is_learned(spark):
+    # Made-up numbers and addresses.
+    personal = ["Tel. 030 12345{:02}", "id 123-45-67{:02} on file", "reach ann{} (at) example (dot) org", "from 2001:db8::{} today", "phone 55512{:02}"]
+    other = ["order 12345678{:02}", "on 2024-01-{:02} at noon", "call 2024-01-{:02}", "card 4111 1111 1111 1112 {:02}", "at 10:20:{:02}", "part 999.1.1.{}", "see x@{:02}"]
+    corpus = docs(spark, [t.format(i) for i in range(10, 30) for t in personal + other])
+    clean = [r.text for r in pii.redact(corpus, pii.fit(corpus)).orderBy("doc_id").limit(12).collect()]
+    assert clean[:5] == ["Tel. [NUMBER]", "id [NUMBER] on file", "reach [ADDRESS]", "from [HOST] today", "phone [NUMBER]"]
+    assert clean[5:] == [t.format(10) for t in other]
+
+
 def test_boosted_trees_learn_the_confirmed_candidates():
     row = lambda digits, plus: dict.fromkeys(pii.FEATURES, 0) | {"digits": digits, "plus": plus}
     model = pii.boost([(row(11, 1), 100, 1), (row(11, 0), 2, 90), (row(7, 1), 1, 80)])

@@ -1,11 +1,12 @@
-"""Personal data: exact base patterns, plus number-like candidates chosen by boosted trees.
+"""Personal data: exact base patterns, plus further candidates chosen by boosted trees.
 
 Emails, IP addresses, payment cards and international phone numbers are found
-by their format and checks. A high-recall generator also proposes every longer
-run of digits and separators. Boosted trees see a candidate's format and the
-text before it, learn from candidates that the checks confirm or refuse, and
-keep those above a calibrated threshold. All texts are processed by Spark
-expressions alone.
+by their format and checks. High-recall generators also propose every longer
+run of digits and separators, disguised or dotless mail addresses and runs of
+hexadecimal groups. Boosted trees learn which of those that the base patterns
+miss are personal, from national formats, checksums and the words before them,
+and keep candidates above a calibrated threshold. All texts are processed by
+Spark expressions alone.
 """
 
 from __future__ import annotations
@@ -26,11 +27,25 @@ KINDS = [
     ("card", r"[0-9][0-9\x20-]{10,}(?<=[0-9])", r"[0-9][0-9\x20-]{10}"),
     ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 ]
-CANDIDATE = ("number", r"[0-9][0-9\x20().-]{5,}[0-9]", r"[0-9][0-9\x20().-]{5}")
+AT = r"(?:@|[(\[](?i:at)[)\]])"
+DOT = r"(?:\.|\x20?[(\[](?i:dot)[)\]]\x20?)"
+CANDIDATES = [
+    ("number", r"[0-9][0-9\x20().-]{5,}[0-9]", r"[0-9][0-9\x20().-]{5}"),
+    ("address", rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++\x20?{AT}\x20?[A-Za-z0-9-]++(?:{DOT}[A-Za-z0-9-]++)*+", AT),
+    ("host", r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![0-9A-Za-z:])", r":[0-9A-Fa-f]{0,4}:"),
+]
+NUMBER, ADDRESS, HOST = range(len(KINDS), len(KINDS) + len(CANDIDATES))
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-CONTEXT = r"(?i)(?:phone|call|tel|mobile|fax|card|visa|contact|ssn|account)[^\n]{0,8}$"
+#: Words shortly before a candidate; their place in this list, from 1, is the feature.
+CONTEXTS = [rf"(?i)(?<!\p{{L}})(?:{w})[^\n\p{{N}}]{{0,8}}$" for w in ("tele?(?:fon|phone)?|phone|call|mobile|fax|contact", "ssn|account|passport", "card|visa", "e?-?mail|write to")]
+#: National phone numbers and social security numbers.
+NATIONAL = r"^(?:0[1-9][0-9]{1,3}\)?[\x20-][0-9]{5,8}|[2-9][0-9]{2}(?:-|\)\x20?)[2-9][0-9]{2}-[0-9]{4}|(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})$"
+CARD = r"^[3-6][0-9]{3}([.\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}$"
+DISGUISED = rf"[(\[](?i:at)[)\]].*{DOT}[A-Za-z]{{2,}}$"
+IPV6 = r"^(?=.*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?!.*::.*::)[0-9A-Fa-f]{3,4}:.*:.*)$"
+DATE = r"^(?:(?:19|20)[0-9]{2}[.\x20-]?[01][0-9][.\x20-]?[0-3][0-9]|[0-3]?[0-9][.-][0-3]?[0-9][.-](?:19|20)[0-9]{2})(?![0-9])"
 SPANS = "array<struct<start:int,end:int,kind:int,text:string,before:string>>"
-FEATURES = ("digits", "marks", "dots", "plus", "context", "glued")
+FEATURES = ("kind", "format", "date", "digits", "marks", "dots", "plus", "context", "glued")
 SAMPLE_DOCS = 20_000
 
 
@@ -77,13 +92,30 @@ def base_spans(text: Column) -> Column:
 
 def features(span: Column) -> Column:
     count = lambda pattern: F.regexp_count(span.text, F.lit(pattern))
+    context = F.coalesce(*[F.when(span.before.rlike(words), i) for i, words in enumerate(CONTEXTS, 1)], F.lit(0))
+    card = F.when(span.text.rlike(CARD), F.call_function("luhn_check", digits(span.text))).otherwise(False)
+    known = F.when(span.kind == NUMBER, span.text.rlike(NATIONAL) | card).when(span.kind == ADDRESS, span.text.rlike(DISGUISED))
     return F.struct(
-        count("[0-9]").alias("digits"), count(r"[\x20()-]").alias("marks"), count(r"\.").alias("dots"),
-        span.before.endswith("+").cast("int").alias("plus"), span.before.rlike(CONTEXT).cast("int").alias("context"),
+        span.kind.alias("kind"), known.otherwise(span.text.rlike(IPV6) & span.text.contains(":")).cast("int").alias("format"),
+        span.text.rlike(DATE).cast("int").alias("date"), count("[0-9]").alias("digits"), count(r"[\x20()-]").alias("marks"),
+        count(r"\.").alias("dots"), span.before.endswith("+").cast("int").alias("plus"), context.alias("context"),
         span.before.rlike(r"[\p{L}\p{N}_]$").cast("int").alias("glued"),
     )
 
 
+def personal(f: Column) -> Column:
+    """Whether a candidate's own format, or a word before it that suits its kind and length, speaks for personal data."""
+    number = ((f.context == 1) & f.digits.between(7, 15)) | ((f.context == 2) & f.digits.between(6, 18))
+    named = F.when(f.kind == NUMBER, number & (f.date == 0) & (f.dots < 3)).otherwise((f.kind == ADDRESS) & (f.context == 4))
+    return (f.glued == 0) & ((f.format == 1) | named)
+
+
+def proposed(text: Column) -> Column:
+    """Candidates of all generators that no base span overlaps."""
+    found = F.concat(*[matches(text, i, *c[1:]) for i, c in enumerate(CANDIDATES, len(KINDS))])
+    return bind(base_spans(text), lambda base: F.struct(base.alias("base"), F.filter(found, lambda s: ~overlaps(s, base)).alias("more")))
+
+
 def overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o.start < span.end) & (span.start < o.end))
 
@@ -134,10 +166,10 @@ def _grow(rows: list[tuple[dict, float, float]], depth: int):
 
 
 def boost(counts: list[tuple[dict, int, int]], rounds: int = 12, depth: int = 3, precision: float = 0.95) -> Model:
-    """Fit trees to (features, confirmed, refused) counts and calibrate the threshold.
+    """Fit trees to (features, personal, other) counts and calibrate the threshold.
 
     The threshold is the lowest score from which on at least ``precision`` of
-    the candidates are confirmed; if there is none, nothing is selected.
+    the candidates are personal; if there is none, nothing is selected.
     """
     trees: tuple = ()
     for _ in range(rounds):
@@ -164,15 +196,15 @@ def boost(counts: list[tuple[dict, int, int]], rounds: int = 12, depth: int = 3,
 def fit(docs: DataFrame, most: int = SAMPLE_DOCS) -> Model:
     """Train on candidates of about ``most`` documents at most, chosen by hash.
 
-    A candidate counts as confirmed when it covers a span that passes the base
-    checks. Only counts per distinct feature set reach the driver.
+    Only candidates that the base patterns miss are learned from, and only
+    counts per distinct feature set reach the driver.
     """
     parts = max(1, -(-docs.count() // most))
     text = F.coalesce("text", F.lit(""))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0).where(text.rlike(CANDIDATE[2])).select(text.alias("text"))
-    spans = sample.select(base_spans(F.col("text")).alias("base"), F.explode(matches(F.col("text"), len(KINDS), *CANDIDATE[1:])).alias("span"))
-    rows = spans.select(features(F.col("span")).alias("f"), overlaps(F.col("span"), F.col("base")).cast("int").alias("yes"))
-    rows = rows.withColumn("f", F.struct(*[F.least(F.col(f"f.{n}"), F.lit(32)).alias(n) for n in FEATURES]))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0).where(text.rlike("|".join(c[2] for c in CANDIDATES))).select(text.alias("text"))
+    spans = sample.select(proposed(F.col("text")).alias("found")).select(F.explode("found.more").alias("span"))
+    rows = spans.select(features(F.col("span")).alias("f"))
+    rows = rows.select(F.struct(*[F.least(F.col(f"f.{n}"), F.lit(32)).alias(n) for n in FEATURES]).alias("f"), personal(F.col("f")).cast("int").alias("yes"))
     counts = rows.groupBy("f").agg(F.sum("yes"), F.sum(1 - F.col("yes"))).collect()
     return boost(sorted(((f.asDict(), yes, no) for f, yes, no in counts), key=lambda c: tuple(c[0].values())))
 
@@ -181,22 +213,21 @@ def with_spans(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with _spans: all personal data by start, then kind. A NULL or empty text has none."""
 
     def chosen(text: Column) -> Column:
-        extra = matches(text, len(KINDS), *CANDIDATE[1:])
-        extra = F.filter(extra, lambda s: bind(features(s), model.column) >= model.threshold)
-        return bind(base_spans(text), lambda base: F.array_sort(F.concat(base, F.filter(extra, lambda s: ~overlaps(s, base)))))
+        kept = lambda s: bind(features(s), model.column) >= model.threshold
+        return bind(proposed(text), lambda found: F.array_sort(F.concat(found.base, F.filter(found.more, kept))))
 
     text = F.coalesce("text", F.lit(""))
-    return docs.withColumn("_spans", F.when(text.rlike("[0-9@]"), chosen(text)).otherwise(F.array().cast(SPANS)))
+    return docs.withColumn("_spans", F.when(text.rlike(rf"[0-9]|{AT}"), chosen(text)).otherwise(F.array().cast(SPANS)))
 
 
 def _named(spans: Column) -> Column:
-    names = F.array(*[F.lit(k[0]) for k in [*KINDS, CANDIDATE]])
+    names = F.array(*[F.lit(k[0]) for k in [*KINDS, *CANDIDATES]])
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s.kind], s.start.cast("string"), s.end.cast("string"))), ",")
 
 
 def redact(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind, as in [EMAIL]; overlapping spans become one."""
-    names = F.array(*[F.lit(f"[{k[0].upper()}]") for k in [*KINDS, CANDIDATE]])
+    names = F.array(*[F.lit(f"[{k[0].upper()}]") for k in [*KINDS, *CANDIDATES]])
     text = F.col("text")
 
     def step(done: Column, s: Column) -> Column:
