@@ -53,6 +53,12 @@ def test_simhash_links_equal_brute_force(spark):
     assert simhash.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_repeated_rows_leave_one_document(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (3, prose(2, 50)), (3, prose(2, 50)), (None, "b"), (None, "b"), (None, "c")]
+    kept = simhash.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "b"), (0, "c"), (1, "a"), (3, prose(2, 50))]
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é\r\n\r\nWARC/1.1\r\n" + "x" * 100
     rows = [(3, "http://a b", page), (1, "u", page), (2, None, None), (4, "v", "short"), (5, "v", "short"), (6, "w", page)]

@@ -102,9 +102,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 
 
 def drop_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest doc_id."""
+    """One document of each near-duplicate group: that with the smallest doc_id.
+
+    Of rows with the same doc_id the one with the smallest values stays. Rows
+    without a doc_id belong to no group; of those with equal texts one stays.
+    """
     dropped = near_duplicates(docs, shingle, radius).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text")).alias("_unnamed")
+    return kept.groupBy("doc_id", unnamed).agg(F.min(F.struct(*docs.columns)).alias("own")).select("own.*")
 
 
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
