@@ -167,3 +167,11 @@ def test_quality_separates_held_out_texts():
     model = quality.train(good[:80] + bad[:80], np.repeat([1.0, 0.0], 80).astype(np.float32))
     assert min(quality.score(model, t) for t in good[80:]) > max(quality.score(model, t) for t in bad[80:])
     assert 0 <= quality.score(model, None) <= 1 and quality.score(model, "x" * 500_000) <= 1
+
+
+def test_quality_training_sees_the_end_of_long_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "train_chunks", lambda parts, labels: seen.extend(parts))
+    corpus = docs(spark, ["a" * (1 << 20) + "b" * (1 << 20)] * 5)
+    quality.fit(corpus, corpus.selectExpr("doc_id", "1 as quality"))
+    assert seen and all(len(p) == quality.DRAWN_CHUNKS and (p == ord("b")).any() for p in seen)

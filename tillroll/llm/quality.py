@@ -18,6 +18,7 @@ from tillroll.llm.common import read
 
 CHUNK, OVERLAP, WIDTH, FILTERS = 512, 64, 6, 24
 TRAIN_ROWS, TRAIN_CHUNKS = 4000, 6
+DRAWN_CHUNKS = (1 << 20) // (CHUNK - OVERLAP)
 
 
 def chunks(text: str | None) -> np.ndarray:
@@ -30,6 +31,12 @@ def chunks(text: str | None) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, CHUNK)[::step]
 
 
+def drawn(text: str | None, most: int = DRAWN_CHUNKS) -> np.ndarray:
+    """All chunks of a text, or ``most`` random ones from the whole of a longer text."""
+    rows = chunks(text)
+    return rows if len(rows) <= most else rows[np.sort(np.random.default_rng(len(rows)).choice(len(rows), most, replace=False))]
+
+
 def pooled(tables: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Largest response of each filter in each chunk, and where it is."""
     span = CHUNK - WIDTH + 1
@@ -46,7 +53,12 @@ def features(top: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.hstack([np.add.reduceat(top, first) / counts, np.maximum.reduceat(top, first)])
 
 
-def train(texts: list[str], labels: np.ndarray, epochs: int = 12, seed: int = 3) -> tuple[np.ndarray, np.ndarray, float]:
+def train(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Model of whole texts; see ``train_chunks``."""
+    return train_chunks([chunks(t) for t in texts], labels)
+
+
+def train_chunks(parts: list[np.ndarray], labels: np.ndarray, epochs: int = 12, seed: int = 3) -> tuple[np.ndarray, np.ndarray, float]:
     """Filter tables (width, byte, filter), output weights and bias, by Adam.
 
     Training sees up to ``TRAIN_CHUNKS`` random chunks of a text per epoch;
@@ -55,9 +67,9 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, seed: int = 3)
     rng = np.random.default_rng(seed)
     params = [rng.normal(0, 0.15, (WIDTH, 256, FILTERS)).astype(np.float32), rng.normal(0, 0.1, 2 * FILTERS).astype(np.float32), np.zeros(1, np.float32)]
     moment = [[np.zeros_like(p), np.zeros_like(p)] for p in params]
-    parts, step = [chunks(t) for t in texts], 0
+    step = 0
     for epoch in range(epochs):
-        order = rng.permutation(len(texts))
+        order = rng.permutation(len(parts))
         for start in range(0, len(order), 32):
             batch = order[start : start + 32]
             picked = [parts[i][rng.permutation(len(parts[i]))[:TRAIN_CHUNKS]] for i in batch]
@@ -94,15 +106,21 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> tuple:
     """Train on at most ``rows`` labelled documents, taken in hash order.
 
     Documents whose crc32(doc_id) is divisible by 5 are held out. Without any
-    labelled row every text scores 0.5.
+    labelled row every text scores 0.5. The driver gets at most
+    ``DRAWN_CHUNKS`` chunks of a text, drawn from all of it.
     """
+
+    def cut(batches):
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "chunks": [drawn(t).tobytes() for t in batch["text"]]})
+
     learn = labels.where("quality is not null and crc32(cast(doc_id as string)) % 5 <> 0")
     learn = learn.groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = docs.select("doc_id", "text").join(F.broadcast(learn), "doc_id").select("doc_id", "quality", F.substring("text", 1, 1 << 20).alias("text"))
-    sample = sorted(found.collect(), key=lambda r: (r.doc_id, r.text or ""))
+    found = docs.select("doc_id", "text").join(F.broadcast(learn), "doc_id").select(F.col("doc_id").cast("long"), F.col("quality").cast("double"), "text")
+    sample = sorted(found.mapInPandas(cut, "doc_id long, quality double, chunks binary").collect(), key=lambda r: (r.doc_id, r.chunks))
     if not sample:
         return np.zeros((WIDTH, 256, FILTERS), np.float32), np.zeros(2 * FILTERS, np.float32), 0.0
-    return train([r.text for r in sample], np.array([r.quality for r in sample], dtype=np.float32))
+    return train_chunks([np.frombuffer(r.chunks, dtype=np.uint8).reshape(-1, CHUNK) for r in sample], np.array([r.quality for r in sample], dtype=np.float32))
 
 
 def classify(docs: DataFrame, model: tuple, threshold: float = 0.3) -> DataFrame:
