@@ -1,15 +1,14 @@
 """Token counts from distinct pre-tokens, without token ids of whole texts.
 
-A text's tokens are those of its whitespace-delimited pre-tokens when the
-tokenizer drops white space. Each task therefore keeps the number of pieces of
-the pre-tokens it has met, asks the tokenizer only for new ones, and joins them
-to each document's pre-token frequencies. Nothing is shuffled.
+Each document is reduced to the frequencies of its pre-tokens. The pieces of
+every distinct pre-token are counted once and joined to those frequencies. Hot
+pre-tokens, which make up most of any text, are joined by a small broadcast
+table and summed on the spot; only the rare ones cross a shuffle.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 
 import pandas as pd
@@ -17,40 +16,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import read
+from tillroll.llm.pretokens import cut_at, load, special_strings, splitter
+from tillroll.session import checkpoint_dir
 
-SPACE = re.compile(r"[ \t\r\n]+")
-KNOWN_PIECES = 500_000
+HOT_DOCS = 2_000
+HOT_WORDS = 100_000
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
-    """(doc_id, n_bytes, n_tokens, over_limit) for every document; a NULL text is empty.
-
-    ``tokenizer_file`` is a tokenizers .json that drops white space; special
-    strings inside a text count as the library treats them by default. At most
-    ``KNOWN_PIECES`` pre-tokens are remembered per task; then the memory starts afresh.
-    """
+def count_pieces(words: DataFrame, tokenizer_file: str) -> DataFrame:
+    """(word, pieces): the number of tokens of each pre-token in the column ``word``."""
 
     def counted(batches):
-        from tokenizers import Tokenizer
+        tokenizer = load(tokenizer_file)
+        for batch in batches:
+            encoded = tokenizer.encode_batch_fast(batch["word"].tolist(), add_special_tokens=False)
+            yield pd.DataFrame({"word": batch["word"], "pieces": [len(e) for e in encoded]})
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        pieces: dict[str, int] = {}
+    return words.select("word").mapInPandas(counted, "word string, pieces long")
+
+
+def word_frequencies(docs: DataFrame, tokenizer_file: str, known: dict[str, int]) -> DataFrame:
+    """Each document's tokens in special strings and ``known`` pre-tokens, and the frequencies of its others."""
+
+    def split(batches):
+        special = special_strings(load(tokenizer_file))
+        cut, words_of = cut_at(special), splitter(tokenizer_file)
         for batch in batches:
-            totals = []
+            rows = []
             for text in batch["text"]:
-                words = Counter(SPACE.split(text or ""))
-                new = [w for w in words if w not in pieces]
-                if len(pieces) + len(new) > KNOWN_PIECES:
-                    pieces, new = {}, list(words)
-                pieces.update(zip(new, (len(e) for e in tokenizer.encode_batch(new, add_special_tokens=False))))
-                totals.append(sum(n * pieces[w] for w, n in words.items()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": totals})
-
-    sized = docs.select("doc_id", "text", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"))
-    counts = sized.mapInPandas(counted, "doc_id long, n_bytes long, n_tokens long")
-    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+                pieces = cut(text)
+                words = Counter(word for piece in pieces[::2] for word in words_of(piece))
+                rest = {word: n for word, n in words.items() if word not in known}
+                tokens = len(pieces) // 2 + sum(n * known[word] for word, n in words.items() if word in known)
+                rows.append((tokens, list(rest), list(rest.values())))
+            out = pd.DataFrame(rows, columns=["known_tokens", "words", "counts"])
+            yield pd.concat([batch[["row", "doc_id", "n_bytes"]], out], axis=1)
+
+    text = F.coalesce("text", F.lit(""))
+    sized = docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text")
+    )
+    schema = "row long, doc_id long, n_bytes long, known_tokens long, words array<string>, counts array<long>"
+    return sized.mapInPandas(split, schema)
+
+
+def hot_words(docs: DataFrame, tokenizer_file: str) -> dict[str, int]:
+    """Pieces of the most frequent pre-tokens of about ``HOT_DOCS`` documents, ``HOT_WORDS`` at most.
+
+    Which pre-tokens these are decides how their counts are joined, not what comes out.
+    """
+    some = docs.sample(min(1.0, HOT_DOCS / max(docs.count(), 1)), seed=1)
+    words = word_frequencies(some, tokenizer_file, {}).select(F.explode(F.arrays_zip("words", "counts")).alias("w"))
+    common = words.groupBy("w.words").agg(F.sum("w.counts").alias("n")).orderBy(F.desc("n"), "words").limit(HOT_WORDS)
+    return dict(map(tuple, count_pieces(common.withColumnRenamed("words", "word"), tokenizer_file).collect()))
+
+
+def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
+    """(doc_id, n_bytes, n_tokens, over_limit) for every document; a NULL text is empty.
+
+    ``tokenizer_file`` is a tokenizers .json; the counts are those of the library
+    without begin and end tokens. Special strings inside a text count as one token
+    each. Rows that share a doc_id are counted one by one.
+    """
+    checkpoint_dir(docs.sparkSession)
+    split = word_frequencies(docs, tokenizer_file, hot_words(docs, tokenizer_file)).checkpoint()
+    rare = split.select("row", F.explode(F.arrays_zip("words", "counts")).alias("w")).select(
+        "row", F.col("w.words").alias("word"), F.col("w.counts").alias("n")
+    )
+    pieces = count_pieces(rare.select("word").distinct(), tokenizer_file)
+    tokens = rare.join(pieces, "word").groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("tokens"))
+    n_tokens = F.col("known_tokens") + F.coalesce("tokens", F.lit(0))
+    return split.join(tokens, "row", "left").select(
+        "doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit")
+    )
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
