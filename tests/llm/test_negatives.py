@@ -33,7 +33,11 @@ def test_equals_brute_force(spark, monkeypatch, small):
     rows = [(i, v, int(pick.integers(0, 4))) for i, v in enumerate(x.astype(np.float32).tolist())]
     odd = [(1000, None, 1), (1010, [1.0] * 8, None), (1020, [float("nan")] * 8, 1), (1030, [None] * 8, 1), (None, [1.0] * 8, 1), (0, rows[0][1], rows[0][2])]
     table = spark.createDataFrame([(*r, 7) for r in rows + odd], "vec_id long, embedding array<float>, label int, cell int")
-    got = negatives.hard_negatives(table, F.col("vec_id") % 10 == 0).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # cells lie in several partitions
+    try:
+        got = negatives.hard_negatives(table, F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(map(tuple, got)) == brute_force(rows, lambda i: i % 10 == 0) != []
 
 

@@ -194,10 +194,10 @@ def _nearest(placed: DataFrame, cells: tuple[np.ndarray, np.ndarray], top: Top,
             numbers[cell] = -(-n // size)
     n_shards, n_blocks = F.get(F.lit(shards), "cell"), F.get(F.lit(blocks), "cell")
     key = ["cell", "shard", "block"]
-    asked = routed.withColumn("block", F.pmod(F.xxhash64("anchor_id", "positive_id"), n_blocks)).withColumn(
+    asked = routed.withColumn("block", F.pmod(F.xxhash64("anchor_id", "positive_id"), n_blocks).cast("int")).withColumn(
         "shard", F.explode(F.sequence(F.lit(0), n_shards - 1))
     )
-    rows = placed.where(n_blocks > 0).withColumn("shard", F.pmod(F.xxhash64("vec_id"), n_shards)).withColumn(
+    rows = placed.where(n_blocks > 0).withColumn("shard", F.pmod(F.xxhash64("vec_id"), n_shards).cast("int")).withColumn(
         "block", F.explode(F.sequence(F.lit(0), n_blocks - 1))
     )
     schema = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
