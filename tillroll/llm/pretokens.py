@@ -8,9 +8,11 @@ kept their classes since Unicode 3.2; the library splits all others.
 from __future__ import annotations
 
 import json
+import os
 import re
 import unicodedata
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import groupby
 
 import regex
@@ -30,14 +32,20 @@ def _unsettled() -> re.Pattern[str]:
 UNSETTLED = _unsettled()
 
 
+@lru_cache(maxsize=4)
 def load(tokenizer_file: str) -> Tokenizer:
-    """The tokenizer of a file, without its truncation and padding."""
+    """The tokenizer of a file, without its truncation and padding; one for all tasks of a worker.
+
+    A Spark task has one core, so the library starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
+@lru_cache(maxsize=4)
 def splitter(tokenizer_file: str) -> Callable[[str], list[str]]:
     """A function from a text (or a part between special strings) to its normalised pre-tokens.
 

@@ -21,7 +21,7 @@ from tillroll.llm.common import read
 from tillroll.llm.pretokens import cut_at, load, special_strings, splitter
 from tillroll.session import checkpoint_dir
 
-HOT_DOCS = 2_000
+HOT_DOCS = 4_000
 HOT_WORDS = 100_000
 SPLIT_DOCS = 500
 
