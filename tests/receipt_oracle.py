@@ -14,12 +14,20 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 
 AS_OF = dt.datetime(2025, 7, 31, 18, 0, 0)
-OLDEST = AS_OF - dt.timedelta(days=7)
 FORM = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?")
 ABSENT = object()
 LIMIT = Decimal(10) ** 8
 
 
+class Number(Decimal):
+    """A JSON number that remembers how it was written."""
+
+    def __new__(cls, written: str):
+        number = super().__new__(cls, written)
+        number.written = written
+        return number
+
+
 def _no_repeats(pairs):
     keys = [k for k, _ in pairs]
     if len(keys) != len(set(keys)):
@@ -36,14 +44,14 @@ def parse(value: bytes | None):
         return None
     try:
         text = value.decode("utf-8")
-        obj = json.loads(text, object_pairs_hook=_no_repeats, parse_constant=_no_constants, parse_float=Decimal)
+        obj = json.loads(text, object_pairs_hook=_no_repeats, parse_constant=_no_constants, parse_float=Number, parse_int=Number)
     except (UnicodeDecodeError, ValueError, RecursionError):
         return None
     return obj if isinstance(obj, dict) else None
 
 
 def is_number(x) -> bool:
-    return isinstance(x, (int, Decimal)) and not isinstance(x, bool)
+    return isinstance(x, Number)
 
 
 def text(x):
@@ -54,7 +62,7 @@ def text(x):
     if isinstance(x, str):
         return x
     if is_number(x):
-        return str(x)
+        return x.written
     return json.dumps(x)
 
 
@@ -63,7 +71,7 @@ def sale_time(x):
         return None
     try:
         return dt.datetime.fromisoformat(x.replace(" ", "T")) if len(x) > 10 else dt.datetime.fromisoformat(x + "T00:00:00")
-    except ValueError:
+    except ValueError:  # no such day or time, the year 0000 included
         return None
 
 
@@ -93,12 +101,12 @@ def cents(x):
 
 
 def overflows(item) -> bool:
-    if cents(item["price"]) >= LIMIT:
+    if cents(item["price"]) >= LIMIT or int(item["quantity"]) > 2**31 - 1:
         return True
     return "discount" in item and cents(item["discount"]) >= LIMIT
 
 
-def verdict(value, drop_item: bool = False):
+def verdict(value, drop_item: bool = False, as_of: dt.datetime = AS_OF):
     """(verdict, receipt_id, kept item positions) for one message."""
     obj = parse(value)
     if obj is None:
@@ -113,9 +121,9 @@ def verdict(value, drop_item: bool = False):
     t = sale_time(obj["datetime"])
     if t is None:
         return "bad_datetime", rid, []
-    if t > AS_OF:
+    if t > as_of:
         return "future", rid, []
-    if t < OLDEST:
+    if t < as_of - dt.timedelta(days=7):
         return "stale", rid, []
     if not items:
         return "empty_items", rid, []
@@ -129,9 +137,9 @@ def verdict(value, drop_item: bool = False):
     return "ok", rid, list(range(len(items)))
 
 
-def staged_rows(message: dict, drop_item: bool = False, zero_discount: bool = False) -> list[tuple]:
+def staged_rows(message: dict, drop_item: bool = False, zero_discount: bool = False, as_of: dt.datetime = AS_OF) -> list[tuple]:
     """The staging rows of one message as tuples in the staged-line column order."""
-    v, rid, kept = verdict(message["value"], drop_item)
+    v, rid, kept = verdict(message["value"], drop_item, as_of)
     if v != "ok":
         return []
     obj = parse(message["value"])

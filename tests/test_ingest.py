@@ -62,6 +62,7 @@ HEADER_CASES = [
     ("datetime", "not-a-date", "bad_datetime"),
     ("datetime", "2025-02-30", "bad_datetime"),
     ("datetime", "2025-7-31", "bad_datetime"),
+    ("datetime", "0000-01-01", "bad_datetime"),
     ("datetime", 20250731, "bad_datetime"),
     ("datetime", "2025-07-31T12:00:00Z", "bad_datetime"),
     ("datetime", "2025-07-31T12:00:00+03:00", "bad_datetime"),
@@ -89,6 +90,7 @@ ITEM_CASES = [
     ("quantity", -1, "bad_item"),
     ("quantity", 2.7, "ok"),
     ("quantity", 0.5, "ok"),
+    ("quantity", 3000000000, "overflow"),
     ("discount", ABSENT, "ok"),
     ("discount", 0, "ok"),
     ("discount", 80.0, "ok"),
@@ -163,6 +165,17 @@ def test_staged_values(spark):
         assert got[1][5:11] == ("B", "Beta", Decimal("10.00"), 1, Decimal("0.13"), "P")
 
 
+def test_numbered_names_stay_as_sent(spark):
+    item = b'"price": 1, "quantity": 1, "note": "\\"sku_id\\": 7.0"'
+    payload = (
+        b'{"receipt_id": 42.0, "store_id":1e3, "datetime": "2025-07-31", "items": '
+        b'[{"sku_id" : 1.50, "brand": -2E+1, "promotion_id": 7, ' + item + b'}, {"sku_id": "1.50", "brand": true, ' + item + b"}]}"
+    )
+    judged = ingest.judge(_messages(spark, [payload]))
+    rows = sorted(map(tuple, ingest.staged_lines(judged).select("item_pos", "receipt_id", "store_id", "sku_id", "brand", "promotion_id").collect()))
+    assert rows == [(0, "42.0", "1e3", "1.50", "-2E+1", "7"), (1, "42.0", "1e3", "1.50", "true", None)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("drop", [False, True])
 def test_matches_python_rules(spark, scale, drop):

@@ -8,6 +8,8 @@ null one and would coerce "80" into a number).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 # Accepted sale-time text: YYYY-MM-DD, optionally followed by T or one space and
 # HH:MM, HH:MM:SS or HH:MM:SS.f with 1 to 6 fraction digits; all fields zero-padded.
-SALE_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?\z"
+# There is no year 0000.
+SALE_TIME_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?\z"
 
 
 def payload_text(value: Column) -> Column:
@@ -24,6 +27,19 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+# A number as the value of a field that names something.
+NUMBERED_NAME = r'("(?:receipt_id|store_id|datetime|sku_id|brand|promotion_id)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
+def with_names_as_sent(text: Column) -> Column:
+    """The payload as a variant in which numbers used as names are strings, just as they were sent.
+
+    A parsed number forgets whether it was written 42, 42.0 or 4.2e1. NULL when
+    no name is a number, which spares most payloads a second parse.
+    """
+    return F.when(text.rlike(NUMBERED_NAME), F.try_parse_json(F.regexp_replace(text, NUMBERED_NAME, '$1"$2"')))
+
+
 def single_json_value(text: Column) -> Column:
     """True when the text holds exactly one JSON value and nothing after it.
 
@@ -104,6 +120,12 @@ def sale_time(text: Column, text_is_string: Column) -> Column:
     )
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant, whatever the session's time zone."""
+    seconds = (F.unix_micros(instant) * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def ntz_epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock time read as UTC.
 

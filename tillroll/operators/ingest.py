@@ -39,15 +39,16 @@ ITEM_PROBLEMS = ("not_object", "bad_sku", "no_brand", "bad_price", "bad_quantity
 class IngestSettings:
     """How messages are judged and staged.
 
-    as_of: the run clock; sale times after it are future, and those more than
-    ``max_age_days`` before it are stale (both bounds pass).
+    as_of: the run clock, or None to judge each message at its own arrival in
+    UTC; sale times after it are future, and those more than ``max_age_days``
+    before it are stale (both bounds pass).
     missing_discount: "null" stages an absent discount as NULL so a promotion
     can still apply at load; "zero" stages 0.00.
     on_bad_item: "reject_receipt" rejects a receipt with any bad item;
     "drop_item" drops bad items and keeps the rest.
     """
 
-    as_of: dt.datetime = dt.datetime(2025, 7, 31, 18, 0, 0)
+    as_of: dt.datetime | None = dt.datetime(2025, 7, 31, 18, 0, 0)
     max_age_days: int = 7
     missing_discount: str = "null"
     on_bad_item: str = "reject_receipt"
@@ -106,10 +107,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     with_text = spread_for_parsing(messages).withColumn("_text", text).withColumn("_parsed_json", F.try_parse_json(F.col("_text")))
     v = F.col("_parsed_json")
     ok = F.coalesce(rj.is_object(v) & rj.single_json_value(F.col("_text")), F.lit(False))
-    parsed = with_text.withColumn("parsed", ok).withColumn("_json", F.when(F.col("parsed"), v)).drop(
-        "_text", "_parsed_json"
+    parsed = (
+        with_text.withColumn("parsed", ok)
+        .withColumn("_json", F.when(F.col("parsed"), v))
+        .withColumn("_named", F.when(F.col("parsed"), rj.with_names_as_sent(F.col("_text"))))
+        .drop("_text", "_parsed_json")
     )
-    j = F.col("_json")
+    j, named = F.col("_json"), F.col("_named")
     out = parsed.withColumns(
         {
             "_receipt_id": rj.field(j, "receipt_id"),
@@ -118,17 +122,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         }
     ).withColumns(
         {
-            "receipt_id": rj.as_text(F.col("_receipt_id")),
-            "store_id": rj.as_text(F.col("_store_id")),
-            "datetime_text": rj.as_text(F.col("_datetime")),
+            "receipt_id": F.coalesce(rj.as_text(rj.field(named, "receipt_id")), rj.as_text(F.col("_receipt_id"))),
+            "store_id": F.coalesce(rj.as_text(rj.field(named, "store_id")), rj.as_text(F.col("_store_id"))),
+            "datetime_text": F.coalesce(rj.as_text(rj.field(named, "datetime")), rj.as_text(F.col("_datetime"))),
             "_has_receipt_id": rj.present(F.col("_receipt_id")),
             "_has_store_id": rj.present(F.col("_store_id")),
             "_has_datetime": rj.present(F.col("_datetime")),
             "_datetime_is_string": rj.is_string(F.col("_datetime")),
             "items": rj.items_array(j),
+            "_named_items": rj.items_array(named),
         }
     ).withColumn("n_items", F.when(F.col("items").isNotNull(), F.size("items").cast("int")))
-    return fence(out.drop("_json", "_receipt_id", "_store_id", "_datetime"))
+    return fence(out.drop("_json", "_named", "_receipt_id", "_store_id", "_datetime"))
 
 
 def missing_fields(parsed: DataFrame) -> Column:
@@ -151,6 +156,10 @@ ITEM_FIELDS = (
 )
 
 
+#: The fields that name something, as text.
+ITEM_NAMES = "struct<sku_id:string,brand:string,promotion_id:string>"
+
+
 def item_fields(e: Column) -> Column:
     return F.try_variant_get(e, "$", ITEM_FIELDS)
 
@@ -236,9 +245,9 @@ def problem_of(x: Column) -> Column:
 
 
 def overflow_of(x: Column) -> Column:
-    """True when the price or a present discount, rounded to cents, reaches 10^8."""
+    """True when the price or a present discount, rounded to cents, reaches 10^8, or the quantity is no INT."""
     return F.coalesce(
-        x["price_cents"].isNull() | (x["discount_present"] & x["discount_cents"].isNull()),
+        x["price_cents"].isNull() | x["quantity_int"].isNull() | (x["discount_present"] & x["discount_cents"].isNull()),
         F.lit(True),
     )
 
@@ -257,9 +266,11 @@ _CARRIED = (
 )
 
 
-def checked_items(items: Column) -> Column:
+def checked_items(items: Column, named_items: Column) -> Column:
     """Each item as a struct of its position, problem, overflow flag and staging values.
 
+    ``named_items`` are the same items with numbered names as sent, or NULL without any.
+
     Four passes over the array, so that each extraction runs once per item:
     one cast to the field struct, one typing of its fields, one derivation of
     facts, one rule check.
@@ -273,6 +284,7 @@ def checked_items(items: Column) -> Column:
             s["pos"].alias("pos"),
             problem_of(s["x"]).alias("problem"),
             overflow_of(s["x"]).alias("overflow"),
+            F.try_variant_get(F.get(named_items, s["pos"]), "$", ITEM_NAMES).alias("names"),
             *[s["x"][c].alias(c) for c in _CARRIED],
         ),
     )
@@ -290,9 +302,9 @@ def judge(messages: DataFrame, settings: IngestSettings = IngestSettings()) -> D
     original position.
     """
     parsed = with_sale_time(parse_messages(messages))
-    checked = fence(parsed.withColumn("_checked", checked_items(F.col("items"))).drop("items"))
-    as_of = F.lit(settings.as_of)
-    oldest = F.lit(settings.as_of - dt.timedelta(days=settings.max_age_days))
+    checked = fence(parsed.withColumn("_checked", checked_items(F.col("items"), F.col("_named_items"))).drop("items", "_named_items"))
+    as_of = rj.utc_wall_clock(F.col("broker_ts")) if settings.as_of is None else F.lit(settings.as_of)
+    oldest = as_of - F.make_dt_interval(F.lit(settings.max_age_days))
     items = F.col("_checked")
     if settings.on_bad_item == "drop_item":
         kept = F.filter(items, lambda s: s["problem"].isNull() & ~s["overflow"])
@@ -349,9 +361,9 @@ def flat_items(judged: DataFrame) -> DataFrame:
         "store_id",
         "datetime_text",
         "sale_time",
-        k["sku_text"].alias("sku_id"),
-        k["brand_text"].alias("brand"),
-        k["promotion_text"].alias("promotion_id"),
+        F.coalesce(k["names"]["sku_id"], k["sku_text"]).alias("sku_id"),
+        F.coalesce(k["names"]["brand"], k["brand_text"]).alias("brand"),
+        F.coalesce(k["names"]["promotion_id"], k["promotion_text"]).alias("promotion_id"),
         k["price_number"].alias("price"),
         k["quantity_number"].alias("quantity"),
         k["discount_number"].alias("discount"),

@@ -36,6 +36,15 @@ RECEIPT_MESSAGES = _schema(
     ("value", BinaryType()),
 )
 
+#: Records as the topic keeps them; offsets count per partition.
+TOPIC_RECORDS = _schema(
+    ("partition", IntegerType()),
+    ("offset", LongType()),
+    ("timestamp", TimestampType()),
+    ("key", BinaryType()),
+    ("value", BinaryType()),
+)
+
 STAGING_RECEIPTS = _schema(
     ("receipt_id", StringType()),
     ("store_id", StringType()),
@@ -121,6 +130,7 @@ REJECTS = _schema(
 
 TABLES: dict[str, StructType] = {
     "receipt_messages": RECEIPT_MESSAGES,
+    "topic_records": TOPIC_RECORDS,
     "staging_receipts": STAGING_RECEIPTS,
     "sku_costs": SKU_COSTS,
     "sku_compensations": SKU_COMPENSATIONS,
