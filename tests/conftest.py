@@ -20,6 +20,8 @@ TABLE_NAMES = [
     "dim_store",
     "dim_date",
     "fact_sales",
+    "supplier_prices",
+    "topic_records",
     "sales_dashboard_today",
 ]
 

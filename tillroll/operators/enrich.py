@@ -142,33 +142,53 @@ def with_cost_and_rate(lines: DataFrame, costs: DataFrame, rates: DataFrame) ->
     return lookup_join(out, rate, ["sku_id"], "left", bound=rates)
 
 
-def measure_columns(
-    price: Column,
-    quantity: Column,
-    discount: Column,
-    cost_price: Column,
-    compensation_percent: Column,
-) -> dict[str, Column]:
-    """Line measures from unrounded terms, each rounded once half away from zero.
-
-    revenue = (price - discount) * quantity; cost = cost_price * quantity;
-    compensation = compensation_percent / 100 * cost;
+def exact_measures(revenue: Column, quantity: Column, cost_price: Column, compensation_percent: Column) -> dict[str, Column]:
+    """Line measures at full width, unrounded but for the margin.
+
+    cost = cost_price * quantity; compensation = compensation_percent / 100 * cost;
     profit = revenue - cost + compensation; margin = profit / revenue, or 0
     when revenue is 0. A NULL term gives NULL.
     """
-    revenue = (price - discount) * quantity
     cost = cost_price * quantity
     compensation = compensation_percent * one_hundredth() * cost
     profit = revenue - cost + compensation
     return {
-        "revenue": revenue.cast("decimal(10,2)"),
-        "cost": cost.cast("decimal(10,2)"),
-        "compensation": compensation.cast("decimal(10,2)"),
-        "profit": profit.cast("decimal(10,2)"),
-        "profit_margin": margin(profit, revenue).try_cast("decimal(5,2)"),
+        "revenue": revenue,
+        "cost": cost,
+        "compensation": compensation,
+        "profit": profit,
+        "profit_margin": margin(profit, revenue),
     }
 
 
+def stored_measures(exact: dict[str, Column]) -> dict[str, Column]:
+    """The measures in their stored types, each rounded once half away from zero.
+
+    An amount too large for its column is an error; such a margin becomes NULL.
+    """
+    amounts = {name: exact[name].cast("decimal(10,2)") for name in exact if name != "profit_margin"}
+    return amounts | {"profit_margin": exact["profit_margin"].try_cast("decimal(5,2)")}
+
+
+def misfits(exact: dict[str, Column]) -> Column:
+    """The names of the measures that are known but, rounded, too large for their columns."""
+    width = lambda name: "decimal(5,2)" if name == "profit_margin" else "decimal(10,2)"
+    return F.array_compact(
+        F.array(*[F.when(c.isNotNull() & c.try_cast(width(name)).isNull(), F.lit(name)) for name, c in exact.items()])
+    )
+
+
+def line_measures() -> dict[str, Column]:
+    """The exact measures of lines that have their effective discount, cost price and compensation rate."""
+    revenue = (F.col("price") - F.col("effective_discount")) * F.col("quantity")
+    return exact_measures(revenue, F.col("quantity"), F.col("cost_price"), F.col("compensation_percent"))
+
+
+def with_prices(lines: DataFrame, promotions: DataFrame, costs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Lines with promotion, effective discount, cost price and compensation rate."""
+    return with_cost_and_rate(with_effective_discount(with_active_promotion(lines, promotions)), costs, rates)
+
+
 def priced_lines(
     lines: DataFrame,
     promotions: DataFrame,
@@ -176,16 +196,20 @@ def priced_lines(
     rates: DataFrame,
 ) -> DataFrame:
     """Lines with promotion, effective discount, cost, rate and all measures."""
-    out = with_effective_discount(with_active_promotion(lines, promotions))
-    out = with_cost_and_rate(out, costs, rates)
-    measures = measure_columns(
-        F.col("price"),
-        F.col("quantity"),
-        F.col("effective_discount"),
-        F.col("cost_price"),
-        F.col("compensation_percent"),
+    return with_prices(lines, promotions, costs, rates).withColumns(stored_measures(line_measures()))
+
+
+def unloadable_lines(lines: DataFrame, promotions: DataFrame, costs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Lines with a measure too large for its fact column: which, the exact revenue and the margin."""
+    exact = line_measures()
+    ratio = exact["profit"].cast("double") / F.nullif(exact["revenue"], F.lit(0)).cast("double")
+    measured = with_prices(lines, promotions, costs, rates).select(
+        *lines.columns,
+        misfits(exact).alias("misfits"),
+        exact["revenue"].cast("decimal(38,2)").alias("revenue"),
+        F.when(exact["revenue"] == 0, F.lit(0.0)).otherwise(ratio).alias("profit_margin"),
     )
-    return out.withColumns(measures)
+    return measured.where(F.size("misfits") > 0)
 
 
 def to_fact_rows(priced: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:

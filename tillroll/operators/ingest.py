@@ -60,10 +60,28 @@ class IngestSettings:
             raise ValueError(f"on_bad_item must be 'reject_receipt' or 'drop_item', not {self.on_bad_item!r}")
 
 
+#: Each message judged as of its own arrival, so that a delayed or repeated run judges alike.
+AT_ARRIVAL = IngestSettings(as_of=None)
+
 # Message columns as read from the topic; fences pass them through untouched.
 MESSAGE_COLUMNS = ("ingest_seq", "source_partition", "msg_key", "broker_ts", "value")
 
 
+def as_messages(records: DataFrame) -> DataFrame:
+    """Topic records in the columns of messages.
+
+    ``ingest_seq`` is the offset. Offsets count per partition, so
+    (source_partition, ingest_seq) identifies a message.
+    """
+    return records.select(
+        F.col("offset").alias("ingest_seq"),
+        F.col("partition").alias("source_partition"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("timestamp").alias("broker_ts"),
+        F.col("value"),
+    )
+
+
 def fence(df: DataFrame, passthrough: tuple[str, ...] = MESSAGE_COLUMNS) -> DataFrame:
     """The same rows and columns, with the derived ones evaluated at this point of the plan.
 

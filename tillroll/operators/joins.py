@@ -115,7 +115,9 @@ def match_history(
     history is first semi-joined against them with a broadcast hash join. That
     scans only the key columns of the history and shuffles none of it; the
     distinct history keys that collide (at most one per candidate) are then
-    broadcast into the final join. Otherwise both sides
+    broadcast into the final join. More candidates travel as 64-bit hashes of
+    their keys, which take a fraction of the room: only history rows whose hash
+    is among them are shuffled to the real comparison. Beyond that both sides
     are shuffled on the key, and adaptive execution splits skewed partitions.
     """
     key = list(key)
@@ -126,6 +128,10 @@ def match_history(
         # even when the history repeats a key.
         hits = history.join(F.broadcast(candidates), key, "left_semi").distinct()
         return lines.join(F.broadcast(hits), key, how)
+    hashes = candidates.select(F.xxhash64(*key).alias("_key_hash")).distinct()
+    if fits_broadcast(hashes, candidates, budget_bytes):
+        hashed = history.withColumn("_key_hash", F.xxhash64(*key))
+        history = hashed.join(F.broadcast(hashes), "_key_hash", "left_semi").drop("_key_hash")
     return lines.join(history, key, how)
 
 

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import dashboard, dimensions, enrich, ingest, quality
+from tillroll.operators import dashboard, dimensions, enrich, ingest, quality, repair
 from tillroll.operators.ingest import IngestSettings
 from tillroll.plans.loading import BRAND_SALES_TODAY_SQL, ENRICH_SALES_SQL
 from tillroll.plans.reporting import BRAND_MARGIN_SQL, BRAND_TOTALS_SQL
@@ -31,6 +31,10 @@ class KeyViolationError(RuntimeError):
     """A lookup table breaks its logical key; the load stopped before writing."""
 
 
+class UnloadableLinesError(RuntimeError):
+    """A line has an amount too large for its fact column; the load stopped before writing."""
+
+
 def checkpointed(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
@@ -108,13 +112,23 @@ def check_lookup_keys(wh_or_tables) -> None:
         raise KeyViolationError(f"lookup keys violated: {shown}")
 
 
+def check_amounts(priced: DataFrame) -> None:
+    """Stop with UnloadableLinesError when an amount does not fit its fact column; such a margin becomes NULL."""
+    amounts = {name: c for name, c in enrich.line_measures().items() if name != "profit_margin"}
+    marked = priced.select("receipt_id", "sku_id", enrich.misfits(amounts).alias("misfits"))
+    found = marked.where(F.size("misfits") > 0).limit(5).collect()
+    if found:
+        shown = "; ".join(f"{', '.join(r.misfits)} of {r.receipt_id}, {r.sku_id}" for r in found)
+        raise UnloadableLinesError(f"amounts too large for fact_sales: {shown}")
+
+
 def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE, check_keys: bool = True) -> DataFrame:
     """Daily load: new dimension members, the run date's new facts, then the purge.
 
     The load lists the staged folders first, reads those and purges those, so
-    lines staged while it runs neither load nor purge. New facts are
-    computed before anything is written, stored once in the checkpoint folder
-    and appended from there; the returned DataFrame reads that copy.
+    lines staged while it runs neither load nor purge. New lines are
+    priced and their amounts checked before anything is written; they are stored
+    once in the checkpoint folder, which the returned DataFrame reads.
     """
     spark = wh.spark
     if check_keys:
@@ -124,18 +138,11 @@ def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE, check_keys: bool
     staging = wh.read_staged(folders).select(*STAGING_COLUMNS)
     day = wh.read_staged(of_day).select(*STAGING_COLUMNS)
 
-    facts = checkpointed(
-        spark,
-        enrich.enrich_sales(
-            day,
-            wh.table("promotions"),
-            wh.table("sku_costs"),
-            wh.table("sku_compensations"),
-            wh.table("fact_sales"),
-            run_date,
-        ),
-        "new-facts",
-    )
+    lines = enrich.new_lines(day, wh.table("fact_sales"), run_date)
+    lookups = [wh.table(name) for name in ("promotions", "sku_costs", "sku_compensations")]
+    priced = checkpointed(spark, enrich.with_prices(lines, *lookups), "priced-lines")
+    check_amounts(priced)
+    facts = enrich.to_fact_rows(priced.withColumns(enrich.stored_measures(enrich.line_measures())), run_date)
     # Each new-member query anti-joins the dimension it appends to, so a rerun
     # after a failure adds no member twice.
     wh.append("dim_sku", dimensions.new_sku_members(staging, wh.table("dim_sku")))
@@ -146,6 +153,20 @@ def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE, check_keys: bool
     return facts.select(*FACT_COLUMNS)
 
 
+def repair_unknown_profit(wh: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """Fill in delivered costs and rates that stored facts lack, and recompute their profit.
+
+    Rewrites the days that have such facts and no others, in one commit. Returns
+    the changed facts as they now stand; a second run finds none.
+    """
+    facts = wh.table("fact_sales")
+    changed = checkpointed(wh.spark, repair.filled_facts(facts, deliveries).where("filled").drop("filled"), "repaired-facts")
+    days = [r.date_id for r in changed.select("date_id").distinct().collect()]
+    if days:
+        wh.rewrite_facts(days, lambda rows: repair.filled_facts(rows, deliveries).drop("filled"))
+    return changed
+
+
 def refresh_dashboard(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Recompute the run date's brand rows from the facts and upsert them as a new version.
 
@@ -293,6 +314,13 @@ def backfill_staged_days_query(spark: SparkSession, source_dir: str) -> DataFram
     return backfill_staged_days(overlaid_warehouse(spark, source_dir), RUN_DATE)
 
 
+def repair_unknown_profit_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair a copy of the facts with the prices that suppliers delivered late; returns the changed facts."""
+    source = TableSource(spark, source_dir)
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse")).seed_from(source, ("fact_sales",))
+    return repair_unknown_profit(wh, source.table("supplier_prices"))
+
+
 # -- reference SQL of the job results -----------------------------------------
 
 PURGE_STAGING_SQL = """
@@ -301,6 +329,29 @@ WHERE NOT (datetime >= TIMESTAMP '2025-07-31 00:00:00' AND datetime < TIMESTAMP
 """
 
 
+REPAIR_UNKNOWN_PROFIT_SQL = """
+WITH filled AS (
+  SELECT f.* EXCLUDE (cost_price, compensation_percent),
+         COALESCE(f.cost_price, s.cost_price) AS cost_price,
+         COALESCE(f.compensation_percent, s.compensation_percent) AS compensation_percent
+  FROM fact_sales f JOIN supplier_prices s ON s.sku_id = f.sku_id
+  WHERE (f.cost_price IS NULL AND s.cost_price IS NOT NULL)
+     OR (f.compensation_percent IS NULL AND s.compensation_percent IS NOT NULL)),
+measured AS (  -- profit and revenue in millionths, whole numbers
+  SELECT *, CAST(revenue * 1000000 - cost_price * quantity * 1000000 + compensation_percent * cost_price * quantity * 10000 AS HUGEINT) AS p,
+         CAST(revenue * 1000000 AS HUGEINT) AS r
+  FROM filled)
+SELECT receipt_id, store_id, date_id, sku_id, brand, quantity, price, discount, cost_price, compensation_percent, revenue,
+       CAST(cost_price * quantity AS DECIMAL(10,2)) AS cost,
+       CAST(compensation_percent * cost_price * quantity / 100 AS DECIMAL(10,2)) AS compensation,
+       CAST(sign(p) * ((abs(p) + 5000) // 10000) AS DECIMAL(16,0)) * 0.01 AS profit,
+       CASE WHEN r = 0 THEN 0.00
+            WHEN (200 * abs(p) + abs(r)) // (2 * abs(r)) < 100000
+            THEN CAST(sign(p) * sign(r) * ((200 * abs(p) + abs(r)) // (2 * abs(r))) AS DECIMAL(16,0)) * 0.01 END AS profit_margin
+FROM measured
+"""
+
+
 def _upserted_sql(fresh_sql: str) -> str:
     return f"""
 SELECT brand, total_sales, total_discounts, total_cost, total_compensation, total_profit, profit_margin

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import dimensions, quality
+from tillroll.operators import dimensions, enrich, ingest, quality
 from tillroll.sources.tables import TableSource
 
 
@@ -190,3 +190,14 @@ FROM fact_sales f JOIN (
   WHERE rn = 1) l ON f.sku_id = l.sku_id
 WHERE f.cost_price IS DISTINCT FROM l.cost_price
 """
+
+
+def unloadable_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines arriving on the topic with a measure too large for its fact column, which would stop a load."""
+    t = TableSource(spark, source_dir)
+    judged = ingest.judge(ingest.as_messages(t.table("topic_records")), ingest.AT_ARRIVAL)
+    lines = ingest.staged_lines(judged, ingest.AT_ARRIVAL)
+    found = enrich.unloadable_lines(lines, t.table("promotions"), t.table("sku_costs"), t.table("sku_compensations"))
+    return found.select(
+        "source_partition", "ingest_seq", "item_pos", "receipt_id", "sku_id", "misfits", "revenue", "profit_margin"
+    )

@@ -72,6 +72,13 @@ SKU_COMPENSATIONS = _schema(
     ("compensation_percent", PERCENT),
 )
 
+#: What suppliers delivered after facts were loaded.
+SUPPLIER_PRICES = _schema(
+    ("sku_id", StringType()),
+    ("cost_price", MONEY),
+    ("compensation_percent", PERCENT),
+)
+
 PROMOTIONS = _schema(
     ("promotion_id", StringType()),
     ("sku_id", StringType()),
@@ -134,6 +141,7 @@ TABLES: dict[str, StructType] = {
     "staging_receipts": STAGING_RECEIPTS,
     "sku_costs": SKU_COSTS,
     "sku_compensations": SKU_COMPENSATIONS,
+    "supplier_prices": SUPPLIER_PRICES,
     "promotions": PROMOTIONS,
     "dim_sku": DIM_SKU,
     "dim_store": DIM_STORE,

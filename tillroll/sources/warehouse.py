@@ -8,6 +8,8 @@ Layout under ``root``:
 - ``rejected_receipts/write=NAME/attempt=ID/``: quarantined messages.
 - ``purged_staging/``: the staged folders whose lines a load has taken over.
 - ``fact_sales/date_id=YYYY-MM-DD/``: append-only facts, pruned by date.
+- ``rewritten_facts/attempt=ID/date_id=YYYY-MM-DD/``: days of facts that were
+  rewritten, and ``replaced_facts/``: the files whose rows they replace.
 - ``dim_sku``, ``dim_store``, ``dim_date``: append-only dimensions.
 - ``sku_costs``, ``sku_compensations``, ``promotions``: lookups.
 - ``sales_dashboard_today/version=N/``: each refresh writes a new version;
@@ -25,10 +27,12 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
@@ -46,6 +50,8 @@ FACTS = "fact_sales"
 DASHBOARD = "sales_dashboard_today"
 REJECTED = "rejected_receipts"
 PURGED = "purged_staging"
+REWRITTEN = "rewritten_facts"
+REPLACED = "replaced_facts"
 
 REJECT_COLUMNS = REJECTS.fieldNames()
 
@@ -61,6 +67,8 @@ STORED_SCHEMAS[REJECTED] = _with_field(REJECTS, "batch_id", TABLES[STAGING]["bat
 STORED_SCHEMAS[PURGED] = StructType(
     [StructField("write", StringType(), True), StructField("sale_date", DateType(), True)]
 )
+STORED_SCHEMAS[REWRITTEN] = _with_field(TABLES[FACTS], "attempt", StringType())
+STORED_SCHEMAS[REPLACED] = StructType([StructField("attempt", StringType(), True), StructField("file", StringType(), True)])
 
 PARTITIONS: dict[str, tuple[str, ...]] = {
     STAGING: ("sale_date",),
@@ -112,11 +120,32 @@ class Warehouse:
             return self.read_staged(self.staged_folders())
         if name == REJECTED:
             return self._read(name, list(self._complete(name).values()))
+        if name == FACTS:
+            return self._facts()
         own = self._read(name, [self.path(name)])
         if self.exports is None or name not in TABLES:
             return own
         return self._exported(name).select(*own.columns).union(own)
 
+    def _facts(self) -> DataFrame:
+        """All facts but those in replaced files, which rewritten days hold anew."""
+        own = self._read(FACTS, [self.path(FACTS)])
+        if self.exports is not None:
+            return self._exported(FACTS).select(*own.columns).union(own)
+        replaced = self._replaced()
+        return self._facts_by_file(replaced).drop("_file") if replaced else own
+
+    def _replaced(self) -> list[Row]:
+        return self._read(REPLACED, [self.path(REPLACED)]).collect()
+
+    def _facts_by_file(self, replaced: list[Row]) -> DataFrame:
+        """The current facts, each with the file that holds it."""
+        folders = [f"{self.path(REWRITTEN)}/attempt={attempt}" for attempt in sorted({r.attempt for r in replaced})]
+        tables = [self._read(FACTS, [self.path(FACTS)])] + [self._read(REWRITTEN, [folder]) for folder in folders]
+        columns = STORED_SCHEMAS[FACTS].fieldNames()
+        rows = reduce(DataFrame.union, [t.select(*columns, F.col("_metadata.file_path").alias("_file")) for t in tables])
+        return rows.where(~F.col("_file").isin([r.file for r in replaced])) if replaced else rows
+
     def _exported(self, name: str) -> DataFrame:
         rows = self.exports.table(name)
         return rows.withColumn("version", F.lit(-1)) if name == DASHBOARD else rows
@@ -196,11 +225,29 @@ class Warehouse:
         """Append rows, cast to the table's declared columns (positional by name)."""
         schema = STORED_SCHEMAS[name]
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if name == FACTS:
+            out = out.hint("rebalance", "date_id")  # few files of even size, however many tasks and days
         writer = out.write.mode("append")
         if name in PARTITIONS:
             writer = writer.partitionBy(*PARTITIONS[name])
         writer.parquet(self.path(name))
 
+    def rewrite_facts(self, days: list[dt.date], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the facts of these days by ``change`` of them; facts appended meanwhile stay.
+
+        The new rows count from the moment that the list of the files they replace
+        is written, as one file. A run that breaks off before leaves the old rows.
+        """
+        if self.exports is not None:
+            raise ValueError("exported facts are read in place and can't be rewritten")
+        old = self._facts_by_file(self._replaced()).where(F.col("date_id").isin(days))
+        files = [r[0] for r in old.select("_file").distinct().collect()]
+        rows = old.where(F.col("_file").isin(files)).drop("_file")
+        attempt = uuid.uuid4().hex
+        change(rows).hint("rebalance", "date_id").write.partitionBy("date_id").parquet(f"{self.path(REWRITTEN)}/attempt={attempt}")
+        replaced = self.spark.createDataFrame([(attempt, file) for file in files], STORED_SCHEMAS[REPLACED])
+        self.append(REPLACED, replaced.coalesce(1))
+
     def _write_once(self, name: str, rows: DataFrame, write: str) -> bool:
         """Store ``rows`` as the write of that name, unless it is complete already."""
         if self._complete(name, write):
