@@ -28,16 +28,19 @@ def payload_text(value: Column) -> Column:
 
 
 # A number as the value of a field that names something.
-NUMBERED_NAME = r'("(?:receipt_id|store_id|datetime|sku_id|brand|promotion_id)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+NUMBERED_NAME = r'"(receipt_id|store_id|datetime|sku_id|brand|promotion_id)"(\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
+# The suffix of a field that holds such a number as text.
+AS_SENT = "__as_sent"
 
 
 def with_names_as_sent(text: Column) -> Column:
-    """The payload as a variant in which numbers used as names are strings, just as they were sent.
+    """The payload with every number that names something repeated as text, in a field beside it.
 
-    A parsed number forgets whether it was written 42, 42.0 or 4.2e1. NULL when
-    no name is a number, which spares most payloads a second parse.
+    A parsed number forgets whether it was written 42, 42.0 or 4.2e1.
     """
-    return F.when(text.rlike(NUMBERED_NAME), F.try_parse_json(F.regexp_replace(text, NUMBERED_NAME, '$1"$2"')))
+    return F.regexp_replace(text, NUMBERED_NAME, f'"$1"$2$3,"$1{AS_SENT}":"$3"')
 
 
 def single_json_value(text: Column) -> Column:
@@ -93,6 +96,11 @@ def as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def name_text(v: Column, name: str) -> Column:
+    """The named field of an object variant as text, a number just as it was sent."""
+    return F.coalesce(as_text(field(v, name + AS_SENT)), as_text(field(v, name)))
+
+
 def as_double(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
 

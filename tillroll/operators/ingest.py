@@ -122,16 +122,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     object, with no NaN or Infinity literal and no key repeated in any object.
     """
     text = rj.payload_text(F.col("value"))
-    with_text = spread_for_parsing(messages).withColumn("_text", text).withColumn("_parsed_json", F.try_parse_json(F.col("_text")))
+    with_text = spread_for_parsing(messages).withColumn("_text", text).withColumn(
+        "_parsed_json", F.try_parse_json(rj.with_names_as_sent(F.col("_text")))
+    )
     v = F.col("_parsed_json")
     ok = F.coalesce(rj.is_object(v) & rj.single_json_value(F.col("_text")), F.lit(False))
-    parsed = (
-        with_text.withColumn("parsed", ok)
-        .withColumn("_json", F.when(F.col("parsed"), v))
-        .withColumn("_named", F.when(F.col("parsed"), rj.with_names_as_sent(F.col("_text"))))
-        .drop("_text", "_parsed_json")
+    parsed = with_text.withColumn("parsed", ok).withColumn("_json", F.when(F.col("parsed"), v)).drop(
+        "_text", "_parsed_json"
     )
-    j, named = F.col("_json"), F.col("_named")
+    j = F.col("_json")
     out = parsed.withColumns(
         {
             "_receipt_id": rj.field(j, "receipt_id"),
@@ -140,18 +139,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         }
     ).withColumns(
         {
-            "receipt_id": F.coalesce(rj.as_text(rj.field(named, "receipt_id")), rj.as_text(F.col("_receipt_id"))),
-            "store_id": F.coalesce(rj.as_text(rj.field(named, "store_id")), rj.as_text(F.col("_store_id"))),
-            "datetime_text": F.coalesce(rj.as_text(rj.field(named, "datetime")), rj.as_text(F.col("_datetime"))),
+            "receipt_id": rj.name_text(j, "receipt_id"),
+            "store_id": rj.name_text(j, "store_id"),
+            "datetime_text": rj.name_text(j, "datetime"),
             "_has_receipt_id": rj.present(F.col("_receipt_id")),
             "_has_store_id": rj.present(F.col("_store_id")),
             "_has_datetime": rj.present(F.col("_datetime")),
             "_datetime_is_string": rj.is_string(F.col("_datetime")),
             "items": rj.items_array(j),
-            "_named_items": rj.items_array(named),
         }
     ).withColumn("n_items", F.when(F.col("items").isNotNull(), F.size("items").cast("int")))
-    return fence(out.drop("_json", "_named", "_receipt_id", "_store_id", "_datetime"))
+    return fence(out.drop("_json", "_receipt_id", "_store_id", "_datetime"))
 
 
 def missing_fields(parsed: DataFrame) -> Column:
@@ -170,14 +168,11 @@ def missing_fields(parsed: DataFrame) -> Column:
 # is not an object gives a NULL struct.
 ITEM_FIELDS = (
     "struct<sku_id:variant,brand:variant,price:variant,quantity:variant,"
-    "discount:variant,promotion_id:variant>"
+    "discount:variant,promotion_id:variant,"
+    f"sku_id{rj.AS_SENT}:string,brand{rj.AS_SENT}:string,promotion_id{rj.AS_SENT}:string>"
 )
 
 
-#: The fields that name something, as text.
-ITEM_NAMES = "struct<sku_id:string,brand:string,promotion_id:string>"
-
-
 def item_fields(e: Column) -> Column:
     return F.try_variant_get(e, "$", ITEM_FIELDS)
 
@@ -207,17 +202,20 @@ def item_facts(t: Column) -> Column:
     def number(v, type_name, convert):
         return F.when(rj.is_numeric_type(type_name), convert(v))
 
+    def name(field):
+        return F.coalesce(f[field + rj.AS_SENT], rj.as_text(f[field]))
+
     return F.struct(
         f.isNotNull().alias("is_object"),
         sku.isNull().alias("sku_absent"),
         rj.is_json_null(sku).alias("sku_null"),
         t["sku_type"].alias("sku_type"),
-        rj.as_text(sku).alias("sku_text"),
+        name("sku_id").alias("sku_text"),
         number(sku, t["sku_type"], rj.as_double).alias("sku_number"),
         F.when(t["sku_type"] == "BOOLEAN", F.try_variant_get(sku, "$", "boolean")).alias("sku_bool"),
         rj.present(f["brand"]).alias("brand_present"),
-        rj.as_text(f["brand"]).alias("brand_text"),
-        rj.as_text(f["promotion_id"]).alias("promotion_text"),
+        name("brand").alias("brand_text"),
+        name("promotion_id").alias("promotion_text"),
         rj.is_numeric_type(t["price_type"]).alias("price_is_number"),
         number(price, t["price_type"], rj.as_double).alias("price_number"),
         number(price, t["price_type"], rj.as_cents).alias("price_cents"),
@@ -284,11 +282,9 @@ _CARRIED = (
 )
 
 
-def checked_items(items: Column, named_items: Column) -> Column:
+def checked_items(items: Column) -> Column:
     """Each item as a struct of its position, problem, overflow flag and staging values.
 
-    ``named_items`` are the same items with numbered names as sent, or NULL without any.
-
     Four passes over the array, so that each extraction runs once per item:
     one cast to the field struct, one typing of its fields, one derivation of
     facts, one rule check.
@@ -302,7 +298,6 @@ def checked_items(items: Column, named_items: Column) -> Column:
             s["pos"].alias("pos"),
             problem_of(s["x"]).alias("problem"),
             overflow_of(s["x"]).alias("overflow"),
-            F.try_variant_get(F.get(named_items, s["pos"]), "$", ITEM_NAMES).alias("names"),
             *[s["x"][c].alias(c) for c in _CARRIED],
         ),
     )
@@ -320,7 +315,7 @@ def judge(messages: DataFrame, settings: IngestSettings = IngestSettings()) -> D
     original position.
     """
     parsed = with_sale_time(parse_messages(messages))
-    checked = fence(parsed.withColumn("_checked", checked_items(F.col("items"), F.col("_named_items"))).drop("items", "_named_items"))
+    checked = fence(parsed.withColumn("_checked", checked_items(F.col("items"))).drop("items"))
     as_of = rj.utc_wall_clock(F.col("broker_ts")) if settings.as_of is None else F.lit(settings.as_of)
     oldest = as_of - F.make_dt_interval(F.lit(settings.max_age_days))
     items = F.col("_checked")
@@ -379,9 +374,9 @@ def flat_items(judged: DataFrame) -> DataFrame:
         "store_id",
         "datetime_text",
         "sale_time",
-        F.coalesce(k["names"]["sku_id"], k["sku_text"]).alias("sku_id"),
-        F.coalesce(k["names"]["brand"], k["brand_text"]).alias("brand"),
-        F.coalesce(k["names"]["promotion_id"], k["promotion_text"]).alias("promotion_id"),
+        k["sku_text"].alias("sku_id"),
+        k["brand_text"].alias("brand"),
+        k["promotion_text"].alias("promotion_id"),
         k["price_number"].alias("price"),
         k["quantity_number"].alias("quantity"),
         k["discount_number"].alias("discount"),
