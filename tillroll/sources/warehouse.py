@@ -13,7 +13,7 @@ Layout under ``root``:
 - ``dim_sku``, ``dim_store``, ``dim_date``: append-only dimensions.
 - ``sku_costs``, ``sku_compensations``, ``promotions``: lookups.
 - ``sales_dashboard_today/version=N/``: each refresh writes a new version;
-  readers take the highest one. Nothing is updated in place.
+  readers take the highest complete one. Nothing is updated in place.
 
 A named write counts once Spark has marked its attempt as complete. Repeating
 it then adds nothing; an attempt that broke off is never read, and the repeat
@@ -208,16 +208,21 @@ class Warehouse:
         """The staged lines of one sale date, read from that date's folders only."""
         return self.read_staged(self.staged_folders(day)).select(*STAGING_COLUMNS)
 
+    def _dashboard_versions(self, having: str = "") -> list[int]:
+        """Numbers of the dashboard versions, complete or not, whose folders hold ``having``."""
+        found = self._glob(f"{DASHBOARD}/version=*{having}")
+        return [int(re.search("/version=([0-9]+)", path)[1]) for path in found]
+
     def dashboard_version(self) -> int | None:
-        """The newest dashboard version, or None before the first refresh."""
-        return self.stored(DASHBOARD).agg(F.max("version")).first()[0]
+        """The newest complete dashboard version; -1 is the exported one, None is none at all."""
+        return max(self._dashboard_versions("/_SUCCESS"), default=None if self.exports is None else -1)
 
     def dashboard(self) -> DataFrame:
         version = self.dashboard_version()
-        rows = self.stored(DASHBOARD)
-        if version is None:
-            return rows.select(*DASHBOARD_COLUMNS)
-        return rows.where(F.col("version") == version).select(*DASHBOARD_COLUMNS)
+        if version == -1:
+            return self.exports.table(DASHBOARD).select(*DASHBOARD_COLUMNS)
+        folders = [] if version is None else [f"{self.path(DASHBOARD)}/version={version}"]
+        return self._read(DASHBOARD, folders).select(*DASHBOARD_COLUMNS)
 
     # -- writes --------------------------------------------------------------
 
@@ -274,9 +279,10 @@ class Warehouse:
 
     def write_dashboard(self, rows: DataFrame) -> int:
         """Write ``rows`` as a new dashboard version and return its number."""
-        current = self.dashboard_version()
-        version = 0 if current is None else current + 1
-        self.append(DASHBOARD, rows.withColumn("version", F.lit(version)))
+        version = max(self._dashboard_versions(), default=-1) + 1
+        types = TABLES[DASHBOARD].fields
+        out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in types])
+        out.write.parquet(f"{self.path(DASHBOARD)}/version={version}")
         return version
 
     def purge_staged(self, folders: list[StagedFolder]) -> None:
@@ -320,7 +326,8 @@ class Warehouse:
                 self.append_staging(df, "exported")
                 continue
             if name == DASHBOARD:
-                df = df.withColumn("version", F.lit(0))
+                self.write_dashboard(df)
+                continue
             self.append(name, df)
         return self
 
