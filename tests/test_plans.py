@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tillroll.plans import feed, loading, reporting
+from tillroll.plans import assortment, feed, loading, quality, reporting
 
 
 def _plan(df) -> str:
@@ -24,6 +24,12 @@ def _plan(df) -> str:
         feed.receipt_verdicts,
         feed.explode_items,
         feed.duplicate_payloads,
+        assortment.brand_affinity,
+        assortment.store_feed_gaps,
+        assortment.promotion_effect,
+        assortment.store_margin_ranking,
+        assortment.late_lines_not_loaded,
+        quality.unloadable_lines,
     ],
     ids=lambda q: q.__name__,
 )
@@ -46,6 +52,12 @@ def test_history_join_reads_only_key_columns(spark, small_dir):
         assert "ReadSchema: struct<receipt_id:string,sku_id:string>" in line
 
 
+@pytest.mark.parametrize("query", [quality.orphan_facts, assortment.store_margin_ranking], ids=lambda q: q.__name__)
+def test_facts_are_scanned_once(spark, small_dir, query):
+    scans = [line for line in _plan(query(spark, small_dir)).splitlines() if "FileScan" in line and "fact_sales" in line]
+    assert len(scans) == 1
+
+
 def test_brand_totals_prune_to_the_run_date(spark, small_dir):
     plan = _plan(reporting.brand_totals(spark, small_dir))
     assert "EqualTo(date_id,2025-07-31)" in plan

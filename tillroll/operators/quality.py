@@ -90,23 +90,13 @@ def staging_key_violations(staging: DataFrame) -> DataFrame:
 def orphan_facts(
     facts: DataFrame, dim_sku: DataFrame, dim_store: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
-    """One row per fact and dimension its non-NULL foreign key is missing from."""
-    checks = [
-        ("sku_id", dim_sku, "dim_sku"),
-        ("store_id", dim_store, "dim_store"),
-        ("date_id", dim_date, "dim_date"),
-    ]
-    out = None
-    for column, dim, name in checks:
-        missing = lookup_join(
-            facts.where(F.col(column).isNotNull()).select("receipt_id", "sku_id", column),
-            dim.select(column).distinct(),
-            [column],
-            "left_anti",
-            bound=dim,
-        ).select("receipt_id", "sku_id", F.lit(name).alias("missing_dim"))
-        out = missing if out is None else out.unionByName(missing)
-    return out
+    """One row per fact and dimension its non-NULL foreign key is missing from, in one pass over the facts."""
+    rows, missing = facts.select("receipt_id", "sku_id", "store_id", "date_id"), []
+    for column, dim, name in (("sku_id", dim_sku, "dim_sku"), ("store_id", dim_store, "dim_store"), ("date_id", dim_date, "dim_date")):
+        members = dim.select(column).distinct().withColumn(name, F.lit(True))
+        rows = lookup_join(rows, members, [column], "left", bound=dim)
+        missing.append(F.when(F.col(column).isNotNull() & F.col(name).isNull(), F.lit(name)))
+    return rows.select("receipt_id", "sku_id", F.explode(F.array_compact(F.array(*missing))).alias("missing_dim"))
 
 
 def sku_brand_conflicts(staging: DataFrame, facts: DataFrame, dim_sku: DataFrame) -> DataFrame:
