@@ -59,6 +59,16 @@ def test_repeated_rows_leave_one_document(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "b"), (0, "c"), (1, "a"), (3, prose(2, 50))]
 
 
+def test_rows_that_share_a_doc_id_are_judged_by_their_own_texts(spark):
+    own, other = prose(2, 50), prose(3, 60)
+    rows = [(1, "a b c d"), (5, "a b c d"), (5, own), (6, own), (5, other), (None, other), (None, prose(4, 40)), (2**60 + 1, prose(5, 40))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.drop_duplicates(table).collect()]
+    assert sorted(kept, key=str) == sorted([rows[i] for i in (0, 2, 4, 6, 7)], key=str)
+    groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(table).collect()}
+    assert groups == {(1, 1), (5, 1), (5, 5), (6, 5), (None, 5), (None, None), (2**60 + 1, 2**60 + 1)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é\r\n\r\nWARC/1.1\r\n" + "x" * 100
     rows = [(3, "http://a b", page), (1, "u", page), (2, None, None), (4, "v", "short"), (5, "v", "short"), (6, "w", page)]
@@ -124,6 +134,21 @@ def test_only_documents_with_most_of_an_item_are_removed(spark):
     assert {r.doc_id for r in decontaminate.remove_leaks(docs(spark, texts), items).collect()} == {0, 5}
 
 
+def test_very_short_items_remove_only_texts_that_they_make_up(spark):
+    texts = ["We spent the summer in Paris and then went home to our garden.", "Paris!", "It is Paris", "Answer: Paris", None]
+    items = benchmark(spark, "Paris")
+    assert {r.doc_id for r in decontaminate.find_leaks(docs(spark, texts), items).collect()} == {0, 1, 2, 3}
+    assert {r.doc_id for r in decontaminate.remove_leaks(docs(spark, texts), items).collect()} == {0, 2, 4}
+
+
+def test_leaks_are_removed_by_row(spark):
+    item = "A farmer sells 40 eggs each morning and keeps the 15 broken ones for her own breakfast"
+    clean = prose(4, 80)
+    rows = [(None, item), (None, clean), (3, item), (3, clean), (4, None)]
+    kept = decontaminate.remove_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark(spark, item)).collect()
+    assert sorted(map(str, kept)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in (rows[1], rows[3], rows[4]))
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made-up addresses and numbers; the card number is a public test number.
     texts = ["mail a.b@c.de now", "ip 10.0.0.1 or 999.1.1.1", "card 4111 1111 1111 1111", "card 4111 1111 1111 1112", "+49 30 1234567", None, "", "é x@y.z"]

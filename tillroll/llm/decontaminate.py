@@ -22,6 +22,7 @@ UNITS = (
 WINDOW = 8
 BROADCAST_WINDOWS = 1_000_000
 LEAK_SHARE, LEAK_WINDOWS = 0.5, 4
+PHRASE = 5
 NAME = r"\p{Lu}(?<=[\p{Ll}\p{N},;]\x20\p{Lu})[\p{L}\p{M}]*+"
 NUMBER = r"\p{N}++(?:[.,]\p{N}++)?"
 UNIT = r"(#n\x20{2,3})(?:" + "|".join(UNITS) + r")(?![\p{L}\p{M}])"
@@ -59,7 +60,11 @@ def _templates(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
-    """The rows of ``find_leaks`` with n_literal and item_literal, the same counts for windows that can match with changed values."""
+    """The rows of ``find_leaks`` with n_literal and item_literal, the same counts for windows that can match with changed values.
+
+    ``telling`` is false where an item of fewer than ``PHRASE`` words is less than
+    ``LEAK_SHARE`` of the text: it may stand there by chance.
+    """
     part = lambda name, at: F.slice(name, F.col(at) + 1, size)
     items = _templates(benchmark, "item_id").withColumn("by_form", windows(F.col("form"), size)).withColumn("by_words", windows(F.col("tokens"), size))
     items = items.select("item_id", "tokens", "form", F.posexplode(F.arrays_zip("by_form", "by_words")).alias("item_at", "by"))
@@ -78,17 +83,21 @@ def _matches(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
     hits = seen.groupBy("doc_id").agg(F.collect_set(F.struct("at", "hash")).alias("hits"))
     found = docs.select("doc_id", "text").join(hits, "doc_id")
     found = found.select("doc_id", "hits", "text", words(F.col("text")).alias("tokens"))
-    found = found.withColumn("form", template(F.col("text"))).select("doc_id", "tokens", "form", F.inline("hits"))
-    found = found.select("doc_id", "hash", part("form", "at").alias("form"), part("tokens", "at").alias("tokens"))
+    found = found.withColumn("form", template(F.col("text"))).select("doc_id", "tokens", "form", F.size("tokens").alias("length"), F.inline("hits"))
+    found = found.select("doc_id", "length", "hash", part("form", "at").alias("form"), part("tokens", "at").alias("tokens"))
     slots = lambda name: F.transform(F.filter(F.arrays_zip("form", name), lambda z: z.form.startswith("#")), lambda z: z[name])
     pairs = found.join(items, "hash").withColumn("ours", slots("tokens")).withColumn("theirs", slots("item_tokens"))
     different = lambda values: F.size(F.array_distinct(values))
     filled = different(F.arrays_zip("ours", "theirs"))
     changed = F.col("literal") & (F.col("form") == F.col("item_form")) & (filled == different(F.col("ours"))) & (filled == different(F.col("theirs")))
     pairs = pairs.where((F.slice("tokens", 1, F.size("item_tokens")) == F.col("item_tokens")) | changed)
-    counted = lambda rows, *keys: rows.select(*keys, "item_at", "literal").distinct().groupBy(*keys)
-    lengths = counted(items, "item_id").agg(F.count("*").alias("item_windows"), F.count_if("literal").alias("item_literal"))
-    return counted(pairs, "doc_id", "item_id").agg(F.count("*").alias("n_windows"), F.count_if("literal").alias("n_literal")).join(lengths, "item_id")
+    words_of_item = F.size("item_tokens")
+    telling = (words_of_item >= PHRASE) | (words_of_item >= F.col("length") * LEAK_SHARE)
+    counts = lambda of_all, of_literal: (F.count("*").alias(of_all), F.count_if("literal").alias(of_literal))
+    lengths = items.select("item_id", "item_at", "literal").distinct().groupBy("item_id").agg(*counts("item_windows", "item_literal"))
+    matched = pairs.groupBy("doc_id", "item_id", "item_at", "literal").agg(F.bool_or(telling).alias("telling"))
+    matched = matched.groupBy("doc_id", "item_id").agg(*counts("n_windows", "n_literal"), F.bool_or("telling").alias("telling"))
+    return matched.join(lengths, "item_id")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -107,16 +116,20 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document holds an item when it repeats ``LEAK_SHARE`` of its windows and
     at least ``LEAK_WINDOWS``, or all windows of an item with no more than that;
-    one phrase in common with a longer item is no leak. Copies with changed
-    values are measured by the windows that can match them.
+    one phrase in common with a longer item is no leak. An item of fewer than
+    ``PHRASE`` words must also make up ``LEAK_SHARE`` of the text. Copies with changed
+    values are measured by the windows that can match them. Each row is judged by
+    its own text, whether or not other rows share its doc_id or it has none.
     """
 
     def enough(found: str, of: str) -> Column:
         most = F.greatest(F.col(of) * LEAK_SHARE, F.lit(LEAK_WINDOWS))
         return (F.col(found) > 0) & (F.col(found) >= F.when(F.col("item_windows") <= LEAK_WINDOWS, F.col(of)).otherwise(most))
 
-    leaks = _matches(docs, benchmark, WINDOW).where(enough("n_windows", "item_windows") | enough("n_literal", "item_literal"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    row = F.sha2(F.concat_ws(" ", F.col("doc_id").cast("string"), "text"), 256)
+    leaks = _matches(docs.select(row.alias("doc_id"), "text"), benchmark, WINDOW).where("telling")
+    leaks = leaks.where(enough("n_windows", "item_windows") | enough("n_literal", "item_literal")).select(F.col("doc_id").alias("leaked_row")).distinct()
+    return docs.join(leaks, row == leaks["leaked_row"], "left_anti")
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,11 +14,13 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import components, join_salted, merge_links, read
+from tillroll.session import checkpoint_dir
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 HASH_SEED = 42
@@ -63,56 +65,76 @@ def search_tree(prints: np.ndarray, radius: int) -> np.ndarray:
     return parent
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every document.
+def _groups(docs: DataFrame, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, content, fp) per row, and per fingerprint the ``first`` row of its group.
 
-    NULL and empty texts have fingerprint zero and link like any other. The
-    component id is the smallest doc_id reachable over links. Equal
-    fingerprints are grouped before any comparison.
+    ``content`` is a hash of the text. Groups are formed over fingerprints, so rows
+    that share a doc_id but not a text are told apart. The first row has the
+    smallest doc_id; a row without one comes after all others.
     """
 
     def hashed(batches):
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": [fingerprint(t, shingle) for t in batch["text"]]})
-
-    marked = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(hashed, "doc_id long, fp long").checkpoint()
-    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+            prints = pa.array([fingerprint(text.as_py(), shingle) for text in batch.column("text")], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), prints], ["doc_id", "content", "fp"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("content"))
+    checkpoint_dir(docs.sparkSession)
+    marked = rows.mapInArrow(hashed, "doc_id long, content long, fp long").checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
+    prints = marked.groupBy("fp").agg(F.min(row).alias("first"))
     fields = radius + 2
     cuts = [64 * i // fields for i in range(fields + 1)]
     masks = [((1 << (cuts[i + 1] - cuts[i])) - 1) << cuts[i] for i in range(fields)]
     pairs = [masks[i] | masks[j] for i, j in combinations(range(fields), 2)]
     signed = [m - (1 << 64) if m >> 63 else m for m in pairs]
     keys = F.array(*[F.struct(F.lit(i).alias("part"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)])
-    dealt = prints.where("node is not null").select("fp", "node", F.explode(keys).alias("key")).select("fp", "node", "key.*")
+    dealt = prints.select("fp", F.explode(keys).alias("key")).select("fp", "key.*")
     crowded = dealt.groupBy("part", "bits").agg(F.count("*").alias("n")).where("n > 1").drop("n")
 
     def linked(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.sort_values("node")
-        root = search_tree(bucket["fp"].to_numpy().view(np.uint64), radius)
-        nodes = bucket["node"].to_numpy()
-        out = pd.DataFrame({"a": nodes, "b": nodes[root]})
+        nodes = np.sort(bucket["fp"].to_numpy())
+        out = pd.DataFrame({"a": nodes, "b": nodes[search_tree(nodes.view(np.uint64), radius)]})
         return out[out["a"] != out["b"]]
 
     links = dealt.join(crowded, ["part", "bits"]).groupBy("part", "bits").applyInPandas(linked, "a long, b long")
-    found = components(links)
-    classes = prints.join(found, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return join_salted(marked, classes, "fp", "doc_id").select(
+    found = components(links).withColumnRenamed("node", "fp")
+    firsts = found.join(prints, "fp").groupBy("component").agg(F.min("first").alias("group_first"))
+    grouped = join_salted(found, firsts, "component", "fp").select("fp", "group_first")
+    return marked, prints.join(grouped, "fp", "left").select("fp", F.coalesce("group_first", "first").alias("first"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every document.
+
+    NULL and empty texts have fingerprint zero and link like any other. The
+    component id is the smallest doc_id reachable over links, NULL if no
+    document there has one. Equal fingerprints are grouped before any comparison.
+    """
+    marked, groups = _groups(docs, shingle, radius)
+    classes = groups.select("fp", F.col("first.doc_id").alias("component_id"))
+    return join_salted(marked.drop("content"), classes, "fp", "doc_id").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def drop_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest doc_id.
+    """One row of each near-duplicate group: that with the smallest doc_id.
 
-    Of rows with the same doc_id the one with the smallest values stays. Rows
-    without a doc_id belong to no group; of those with equal texts one stays.
+    Each row is judged by its own text, so a text of its own stays even if another
+    row with the same doc_id, or without one, is a copy. Of rows equal in doc_id
+    and text the one with the smallest values stays.
     """
-    dropped = near_duplicates(docs, shingle, radius).where("component_id <> doc_id").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    marked, groups = _groups(docs, shingle, radius)
+    first = groups.select("first.doc_id", "first.content").distinct()
+    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["content"] == b["content"])
+    rows = marked.groupBy("doc_id", "content").agg(F.count("*").alias("copies"))
+    dropped = rows.join(first, same(rows, first), "left_anti").select(F.col("doc_id").alias("gone_id"), F.col("content").alias("gone_content"))
+    content = F.xxhash64(docs["text"])
+    kept = docs.join(dropped, docs["doc_id"].cast("long").eqNullSafe(dropped["gone_id"]) & (content == dropped["gone_content"]), "left_anti")
+    if rows.where("copies > 1").isEmpty():
         return kept
-    unnamed = F.when(F.col("doc_id").isNull(), F.col("text")).alias("_unnamed")
-    return kept.groupBy("doc_id", unnamed).agg(F.min(F.struct(*docs.columns)).alias("own")).select("own.*")
+    return kept.groupBy("doc_id", F.xxhash64("text").alias("_content")).agg(F.min(F.struct(*docs.columns)).alias("own")).select("own.*")
 
 
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
