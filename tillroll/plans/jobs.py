@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tillroll.sources.tables import TableSource
 from tillroll.sources.warehouse import Warehouse, overlaid_warehouse
 
 RUN_DATE = dt.date(2025, 7, 31)
+COMPACT_FILE_BYTES = 128 * 1024 * 1024
 
 
 class KeyViolationError(RuntimeError):
@@ -167,6 +169,66 @@ def repair_unknown_profit(wh: Warehouse, deliveries: DataFrame) -> DataFrame:
     return changed
 
 
+def compact_facts(wh: Warehouse, file_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:
+    """Merge each day's fact files into as few as ``file_bytes`` allows; days that are compact stay as they are.
+
+    Returns the facts, revenue and files of each day as they stand afterwards.
+    The merged files count from one commit on, which also retires the old ones,
+    and facts appended meanwhile keep their own files.
+    """
+    by_day = wh.fact_files().groupBy("date_id").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+    needed = F.greatest(F.ceil(F.col("bytes") / file_bytes), F.lit(1)).cast("int")
+    loose = {r.date_id: r.needed for r in by_day.withColumn("needed", needed).where("files > needed").collect()}
+    if loose:
+        parts = wh.spark.createDataFrame(list(loose.items()), "date_id date, _parts int")
+
+        def spread(rows: DataFrame) -> DataFrame:
+            part = F.pmod(F.xxhash64("receipt_id", "sku_id"), F.col("_parts"))
+            dealt = rows.join(F.broadcast(parts), "date_id").withColumn("_part", part)
+            return dealt.repartition(sum(loose.values()), "date_id", "_part").drop("_parts", "_part")
+
+        wh.rewrite_facts(list(loose), lambda rows: rows, spread)
+    return wh.fact_files().groupBy("date_id").agg(
+        F.sum("facts").alias("facts"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.count("*").alias("files")
+    )
+
+
+def retry_rejected(wh: Warehouse, settings: IngestSettings) -> DataFrame:
+    """Judge quarantined messages again, stage those that now pass and keep the others with their new verdicts.
+
+    Returns the staged lines. The new verdicts are stored before anything follows
+    from them, so a retry that broke off is finished by the next run as it was
+    judged. A retry that would change nothing writes no lines and no rejects.
+    """
+    unfinished = wh.unfinished_retry()
+    earlier = None if unfinished is None else _finish_retry(wh, unfinished, settings)
+    writes = wh.open_quarantine()
+    old = wh.read_quarantined(writes)
+    messages = old.select("ingest_seq", "source_partition", "value").withColumn("broker_ts", F.lit(None).cast("timestamp"))
+    judged = ingest.judge(messages, settings).select(
+        "ingest_seq", "source_partition", "receipt_id", "store_id", "datetime_text", "sale_time", "verdict", "value", "_kept"
+    )
+    retry = f"retry-{uuid.uuid4().hex}"
+    judged.write.parquet(wh.path(f"retried_messages/{retry}"))
+    mark = F.sum(F.xxhash64("source_partition", "ingest_seq", "verdict").cast("decimal(38,0)"))
+    if old.agg(mark).first() != wh.spark.read.parquet(wh.path(f"retried_messages/{retry}")).agg(mark).first():
+        wh.begin_retry(retry, writes)
+        lines = _finish_retry(wh, retry, settings)
+        return lines if earlier is None else earlier.union(lines)
+    return earlier if earlier is not None else wh.read_staged([]).drop("sale_date")
+
+
+def _finish_retry(wh: Warehouse, retry: str, settings: IngestSettings) -> DataFrame:
+    """Store what a retry has judged: first the lines, then the rejects, which take the place of the old ones."""
+    judged = wh.spark.read.parquet(wh.path(f"retried_messages/{retry}"))
+    tops = [wh.stored(name).agg(F.max("batch_id")).first()[0] for name in ("staging_receipts", "rejected_receipts")]
+    batch_id = max([0, *(top + 1 for top in tops if top is not None)])
+    lines = ingest.staged_lines(judged, settings).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    wh.append_staging(lines, retry)
+    wh.append_rejects(ingest.rejects(judged), retry, batch_id)
+    return lines.select(*STAGING_COLUMNS)
+
+
 def refresh_dashboard(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Recompute the run date's brand rows from the facts and upsert them as a new version.
 
@@ -321,6 +383,12 @@ def repair_unknown_profit_query(spark: SparkSession, source_dir: str) -> DataFra
     return repair_unknown_profit(wh, source.table("supplier_prices"))
 
 
+def compact_facts_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compact a copy of the facts; returns each day's facts, revenue and files."""
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse")).seed_from(TableSource(spark, source_dir), ("fact_sales",))
+    return compact_facts(wh)
+
+
 # -- reference SQL of the job results -----------------------------------------
 
 PURGE_STAGING_SQL = """
@@ -328,6 +396,7 @@ SELECT * FROM staging_receipts
 WHERE NOT (datetime >= TIMESTAMP '2025-07-31 00:00:00' AND datetime < TIMESTAMP '2025-08-01 00:00:00')
 """
 
+COMPACT_FACTS_SQL = "SELECT date_id, COUNT(*) AS facts, SUM(revenue) AS revenue, 1 AS files FROM fact_sales GROUP BY date_id"
 
 REPAIR_UNKNOWN_PROFIT_SQL = """
 WITH filled AS (

@@ -166,10 +166,12 @@ def line_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+PRICED_LINES_SQL = _MEASURES_SQL.format(promo=_PROMO_LOOKUP_SQL, lines=DEDUPE_LINES_SQL)
+
 LINE_MEASURES_SQL = f"""
 SELECT receipt_id, sku_id, CAST(d AS DECIMAL(10,2)) AS discount, cp AS cost_price,
        pct AS compensation_percent, revenue, cost, compensation, profit, profit_margin
-FROM ({_MEASURES_SQL.format(promo=_PROMO_LOOKUP_SQL, lines=DEDUPE_LINES_SQL)})
+FROM ({PRICED_LINES_SQL})
 """
 
 

@@ -6,6 +6,8 @@ Layout under ``root``:
   lines. Every write has a name of its own (a stream and its epoch, or the
   offsets of a batch) and a folder that nothing else writes to.
 - ``rejected_receipts/write=NAME/attempt=ID/``: quarantined messages.
+- ``retried_messages/`` and ``quarantine_retries/``: quarantined messages as judged
+  again, and the writes whose place their rejects take.
 - ``purged_staging/``: the staged folders whose lines a load has taken over.
 - ``fact_sales/date_id=YYYY-MM-DD/``: append-only facts, pruned by date.
 - ``rewritten_facts/attempt=ID/date_id=YYYY-MM-DD/``: days of facts that were
@@ -52,6 +54,7 @@ REJECTED = "rejected_receipts"
 PURGED = "purged_staging"
 REWRITTEN = "rewritten_facts"
 REPLACED = "replaced_facts"
+RETRIES = "quarantine_retries"
 
 REJECT_COLUMNS = REJECTS.fieldNames()
 
@@ -68,6 +71,7 @@ STORED_SCHEMAS[PURGED] = StructType(
     [StructField("write", StringType(), True), StructField("sale_date", DateType(), True)]
 )
 STORED_SCHEMAS[REWRITTEN] = _with_field(TABLES[FACTS], "attempt", StringType())
+STORED_SCHEMAS[RETRIES] = StructType([StructField("retry", StringType(), True), StructField("write", StringType(), True)])
 STORED_SCHEMAS[REPLACED] = StructType([StructField("attempt", StringType(), True), StructField("file", StringType(), True)])
 
 PARTITIONS: dict[str, tuple[str, ...]] = {
@@ -119,7 +123,7 @@ class Warehouse:
         if name == STAGING:
             return self.read_staged(self.staged_folders())
         if name == REJECTED:
-            return self._read(name, list(self._complete(name).values()))
+            return self.read_quarantined(self.open_quarantine())
         if name == FACTS:
             return self._facts()
         own = self._read(name, [self.path(name)])
@@ -133,17 +137,17 @@ class Warehouse:
         if self.exports is not None:
             return self._exported(FACTS).select(*own.columns).union(own)
         replaced = self._replaced()
-        return self._facts_by_file(replaced).drop("_file") if replaced else own
+        return self._facts_by_file(replaced).drop("_file", "_bytes") if replaced else own
 
     def _replaced(self) -> list[Row]:
         return self._read(REPLACED, [self.path(REPLACED)]).collect()
 
     def _facts_by_file(self, replaced: list[Row]) -> DataFrame:
-        """The current facts, each with the file that holds it."""
+        """The current facts, each with the file that holds it and that file's size."""
         folders = [f"{self.path(REWRITTEN)}/attempt={attempt}" for attempt in sorted({r.attempt for r in replaced})]
         tables = [self._read(FACTS, [self.path(FACTS)])] + [self._read(REWRITTEN, [folder]) for folder in folders]
         columns = STORED_SCHEMAS[FACTS].fieldNames()
-        rows = reduce(DataFrame.union, [t.select(*columns, F.col("_metadata.file_path").alias("_file")) for t in tables])
+        rows = reduce(DataFrame.union, [t.select(*columns, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes")) for t in tables])
         return rows.where(~F.col("_file").isin([r.file for r in replaced])) if replaced else rows
 
     def _exported(self, name: str) -> DataFrame:
@@ -194,6 +198,34 @@ class Warehouse:
         """The lines in exactly these folders, with their sale_date."""
         return self._read(STAGING, [f.path for f in folders])
 
+    def _retries(self) -> dict[str, set[str]]:
+        """The quarantine writes that each retry covers."""
+        covered: dict[str, set[str]] = {}
+        for row in self._read(RETRIES, [self.path(RETRIES)]).collect():
+            covered.setdefault(row.retry, set()).add(row.write)
+        return covered
+
+    def open_quarantine(self) -> list[str]:
+        """Names of the quarantine writes that no finished retry has replaced."""
+        complete = self._complete(REJECTED)
+        replaced = {write for retry, writes in self._retries().items() if retry in complete for write in writes}
+        return sorted(complete.keys() - replaced)
+
+    def read_quarantined(self, writes: list[str]) -> DataFrame:
+        """The rejected messages of exactly these writes."""
+        complete = self._complete(REJECTED)
+        return self._read(REJECTED, [complete[write] for write in writes])
+
+    def begin_retry(self, retry: str, writes: list[str]) -> None:
+        """Announce that the rejects of the write named ``retry``, once complete, replace those of ``writes``."""
+        rows = self.spark.createDataFrame([(retry, write) for write in writes], STORED_SCHEMAS[RETRIES])
+        self.append(RETRIES, rows.coalesce(1))
+
+    def unfinished_retry(self) -> str | None:
+        """The name of a retry that was announced but whose rejects are not complete."""
+        complete = self._complete(REJECTED)
+        return next((retry for retry in self._retries() if retry not in complete), None)
+
     def table(self, name: str) -> DataFrame:
         """The table in its logical columns."""
         if name == STAGING:
@@ -237,9 +269,22 @@ class Warehouse:
             writer = writer.partitionBy(*PARTITIONS[name])
         writer.parquet(self.path(name))
 
-    def rewrite_facts(self, days: list[dt.date], change: Callable[[DataFrame], DataFrame]) -> None:
+    def fact_files(self) -> DataFrame:
+        """(date_id, file, bytes, facts, revenue) of each data file that holds current facts."""
+        rows = self._facts_by_file(self._replaced())
+        return rows.groupBy("date_id", F.col("_file").alias("file")).agg(
+            F.max("_bytes").alias("bytes"), F.count("*").alias("facts"), F.sum("revenue").alias("revenue")
+        )
+
+    def rewrite_facts(
+        self,
+        days: list[dt.date],
+        change: Callable[[DataFrame], DataFrame],
+        spread: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance", "date_id"),
+    ) -> None:
         """Replace the facts of these days by ``change`` of them; facts appended meanwhile stay.
 
+        ``spread`` deals the new rows to tasks, each of which writes one file a day.
         The new rows count from the moment that the list of the files they replace
         is written, as one file. A run that breaks off before leaves the old rows.
         """
@@ -247,9 +292,9 @@ class Warehouse:
             raise ValueError("exported facts are read in place and can't be rewritten")
         old = self._facts_by_file(self._replaced()).where(F.col("date_id").isin(days))
         files = [r[0] for r in old.select("_file").distinct().collect()]
-        rows = old.where(F.col("_file").isin(files)).drop("_file")
+        rows = old.where(F.col("_file").isin(files)).drop("_file", "_bytes")
         attempt = uuid.uuid4().hex
-        change(rows).hint("rebalance", "date_id").write.partitionBy("date_id").parquet(f"{self.path(REWRITTEN)}/attempt={attempt}")
+        spread(change(rows)).write.partitionBy("date_id").parquet(f"{self.path(REWRITTEN)}/attempt={attempt}")
         replaced = self.spark.createDataFrame([(attempt, file) for file in files], STORED_SCHEMAS[REPLACED])
         self.append(REPLACED, replaced.coalesce(1))
 
