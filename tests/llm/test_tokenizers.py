@@ -74,6 +74,11 @@ def test_round_trips_describe_ids_and_text(docs):
     assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in bpe.round_trips(docs, BYTES).collect())
 
 
+def test_round_trips_hold_one_vocabulary_per_task(docs):
+    plan = bpe.round_trips(docs, BYTES)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("hot", [0, 3, 100_000])
 def test_counts_equal_the_library(docs, monkeypatch, hot):
     monkeypatch.setattr(tokens, "HOT_WORDS", hot)

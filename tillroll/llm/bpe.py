@@ -25,6 +25,7 @@ from tillroll.llm.pretokens import cut_at, load, special_strings, splitter
 
 SHORT = 100
 KNOWN_WORDS = 300_000
+TEXTS_AT_ONCE = 500
 
 Ranks = dict[tuple[bytes, bytes], int]
 
@@ -153,14 +154,30 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     return decoded(F.coalesce(ids, F.lit(b"")))
 
 
+def encode_and_decode(text: Column, tokenizer_file: str) -> Column:
+    """A struct of ``ids``, as ``encode`` gives them, and ``text``, as ``decode`` gives it back from them.
+
+    Both come from one Python worker, which holds the vocabulary and its known
+    words once, and a few texts at a time.
+    """
+
+    @F.pandas_udf("ids binary, text string")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                ids = texts.iloc[start : start + TEXTS_AT_ONCE].map(codec(tokenizer_file).encode)
+                yield pd.DataFrame({"ids": ids, "text": ids.map(codec(tokenizer_file).decode)})
+
+    return coded(F.coalesce(text, F.lit("")))
+
+
 def round_trips(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every text after encoding and decoding it."""
-    encoded = docs.select("doc_id", encode(F.col("text"), tokenizer_file).alias("ids"))
-    return encoded.select(
+    return docs.select("doc_id", encode_and_decode(F.col("text"), tokenizer_file).alias("coded")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), tokenizer_file), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 
