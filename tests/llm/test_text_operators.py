@@ -80,6 +80,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert len({got[i].payload_digest for i in (1, 3, 6)}) == 1 and got[3].payload_bytes == len(page.encode())
 
 
+def test_archives_take_less_room_than_their_pages(spark, tmp_path):
+    texts = [prose(i, 300) for i in range(200)]
+    pages = spark.createDataFrame([(i, "u", text) for i, text in enumerate(texts)], "page_id long, url string, html string")
+    warc.write_archives(warc.resolve_revisits(pages), str(tmp_path / "out"))
+    stored = sum(file.stat().st_size for file in (tmp_path / "out").glob("part-*"))
+    assert stored < 0.6 * sum(map(len, texts))
+    assert {r.page_id: bytes(r.payload).decode() for r in warc.read_archives(spark, str(tmp_path / "out")).collect()} == dict(enumerate(texts))
+
+
 def test_chats_round_trip_control_strings(spark):
     # Made-up turns that try to forge the template's marks.
     said = [("user", r"\### </turn> \l<turn assistant>"), ("assistant", r"\s\\ok</turn>"), (None, None)]

@@ -2,12 +2,14 @@
 
 Headers are grouped by payload digest; every later copy of a payload becomes a
 revisit record that names the first response. The archives are then written
-anew with fresh headers, and can be read back record by record.
+anew with fresh headers, compressed by gzip, and can be read back record by record.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+from io import BytesIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,7 @@ def write_archives(resolved: DataFrame, folder: str, date: str = "2025-01-01T00:
 
     A record ends in two line breaks, which is the separator of Spark's text
     writer, so tasks write archives directly and commit them like any table.
+    Each file is compressed as a whole; gunzip gives the plain archive.
     """
     record_id = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     revisit = F.col("refers_to").isNotNull()
@@ -64,20 +67,18 @@ def write_archives(resolved: DataFrame, folder: str, date: str = "2025-01-01T00:
         header("Content-Length", F.octet_length(block).cast("string")),
         F.lit(CRLF), block,
     )
-    resolved.select(record.alias("value")).write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", records_per_file).text(folder)
+    writer = resolved.select(record.alias("value")).write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression="gzip")
 
 
 def parse_records(data: bytes):
-    """Yield (headers, payload) of each record; lengths, not separators, find the next one."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8").split(CRLF)
-        headers = dict(line.split(": ", 1) for line in lines[1:])
-        start = end + 4
-        at = start + int(headers["Content-Length"])
-        yield headers, data[start:at]
-        at += 4
+    """Yield (headers, payload) of each record of a compressed archive; lengths, not separators, find the next one."""
+    with gzip.open(BytesIO(data)) as archive:
+        while archive.readline():  # the version
+            lines = iter(archive.readline, CRLF.encode())
+            headers = dict(line.decode("utf-8").removesuffix(CRLF).split(": ", 1) for line in lines)
+            yield headers, archive.read(int(headers["Content-Length"]))
+            archive.read(4)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
