@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import dashboard, dimensions, enrich, ingest, quality, repair
 from tillroll.operators.ingest import IngestSettings
+from tillroll.operators.joins import match_history
 from tillroll.plans.loading import BRAND_SALES_TODAY_SQL, ENRICH_SALES_SQL
 from tillroll.plans.reporting import BRAND_MARGIN_SQL, BRAND_TOTALS_SQL
-from tillroll.schemas import FACT_COLUMNS, STAGING_COLUMNS
+from tillroll.schemas import FACT_COLUMNS, LINE_KEY, STAGING_COLUMNS
 from tillroll.session import scratch_folder
 from tillroll.sources.tables import TableSource
-from tillroll.sources.warehouse import Warehouse, overlaid_warehouse
+from tillroll.sources.warehouse import StagedFolder, Warehouse, overlaid_warehouse
 
 RUN_DATE = dt.date(2025, 7, 31)
 COMPACT_FILE_BYTES = 128 * 1024 * 1024
@@ -124,32 +125,55 @@ def check_amounts(priced: DataFrame) -> None:
         raise UnloadableLinesError(f"amounts too large for fact_sales: {shown}")
 
 
-def load_warehouse(wh: Warehouse, run_date: dt.date = RUN_DATE, check_keys: bool = True) -> DataFrame:
+def add_members(wh: Warehouse, folders: list[StagedFolder]) -> None:
+    """Append the SKUs, stores and dates of these staged folders that the dimensions lack.
+
+    Members are never removed, so folders that ``wh`` has been through are not
+    read again. Each query anti-joins the dimension it appends to, so a rerun
+    after a failure adds no member twice.
+    """
+    unseen = [f for f in folders if f.path not in wh.with_members]
+    if not unseen:
+        return
+    staging = wh.read_staged(unseen).select(*STAGING_COLUMNS)
+    wh.append("dim_sku", dimensions.new_sku_members(staging, wh.table("dim_sku")))
+    wh.append("dim_store", dimensions.new_store_members(staging, wh.table("dim_store")))
+    wh.append("dim_date", dimensions.new_date_members(staging, wh.table("dim_date")))
+    wh.with_members.update(f.path for f in unseen)
+
+
+def load_warehouse(
+    wh: Warehouse,
+    run_date: dt.date = RUN_DATE,
+    check_keys: bool = True,
+    folders: list[StagedFolder] | None = None,
+    history: DataFrame | None = None,
+) -> DataFrame:
     """Daily load: new dimension members, the run date's new facts, then the purge.
 
     The load lists the staged folders first, reads those and purges those, so
     lines staged while it runs neither load nor purge. New lines are
     priced and their amounts checked before anything is written; they are stored
     once in the checkpoint folder, which the returned DataFrame reads.
+
+    ``folders`` limits the load to staged folders that the caller has listed, and
+    ``history`` holds all keys of theirs that are facts already; by default it is
+    the fact table.
     """
     spark = wh.spark
     if check_keys:
         check_lookup_keys(wh)
-    folders = wh.staged_folders()
+    if folders is None:
+        folders = wh.staged_folders()
     of_day = [f for f in folders if f.sale_date == run_date.isoformat()]
-    staging = wh.read_staged(folders).select(*STAGING_COLUMNS)
     day = wh.read_staged(of_day).select(*STAGING_COLUMNS)
 
-    lines = enrich.new_lines(day, wh.table("fact_sales"), run_date)
+    lines = enrich.new_lines(day, wh.table("fact_sales") if history is None else history, run_date)
     lookups = [wh.table(name) for name in ("promotions", "sku_costs", "sku_compensations")]
     priced = checkpointed(spark, enrich.with_prices(lines, *lookups), "priced-lines")
     check_amounts(priced)
     facts = enrich.to_fact_rows(priced.withColumns(enrich.stored_measures(enrich.line_measures())), run_date)
-    # Each new-member query anti-joins the dimension it appends to, so a rerun
-    # after a failure adds no member twice.
-    wh.append("dim_sku", dimensions.new_sku_members(staging, wh.table("dim_sku")))
-    wh.append("dim_store", dimensions.new_store_members(staging, wh.table("dim_store")))
-    wh.append("dim_date", dimensions.new_date_members(staging, wh.table("dim_date")))
+    add_members(wh, folders)
     wh.append("fact_sales", facts)
     wh.purge_staged(of_day)
     return facts.select(*FACT_COLUMNS)
@@ -270,20 +294,19 @@ def backfill_staged_days(wh: Warehouse, run_date: dt.date = RUN_DATE) -> DataFra
     The list of dates is one small aggregate (a few dozen values at most);
     each day is a full load and refresh reading what the previous day left.
     The lookups do not change during a backfill, so their keys are checked
-    once, before the first day writes anything.
+    once, before the first day writes anything. The fact table is searched for
+    the staged keys once too; each day then only adds the facts of the days
+    before it. Lines staged meanwhile wait for the next backfill.
     """
     check_lookup_keys(wh)
-    days = [
-        r.sale_date
-        for r in wh.stored("staging_receipts")
-        .where(F.col("sale_date") <= F.lit(run_date))
-        .select("sale_date")
-        .distinct()
-        .orderBy("sale_date")
-        .collect()
-    ]
+    folders = wh.staged_folders()
+    staged = wh.read_staged(folders).where(F.col("sale_date") <= F.lit(run_date))
+    days = [r.sale_date for r in staged.select("sale_date").distinct().orderBy("sale_date").collect()]
+    stored = match_history(staged.select(*LINE_KEY), wh.table("fact_sales"), LINE_KEY, "left_semi")
+    history = checkpointed(wh.spark, stored, "stored-keys")
     for day in days:
-        load_warehouse(wh, day, check_keys=False)
+        facts = load_warehouse(wh, day, check_keys=False, folders=folders, history=history)
+        history = history.union(facts.select(*LINE_KEY))
         refresh_dashboard(wh, day)
     return wh.dashboard()
 
