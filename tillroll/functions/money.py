@@ -32,12 +32,34 @@ def _unscaled(c: Column) -> Column:
     return (c * F.lit(10**_RATIO_SCALE)).cast("decimal(38,0)")
 
 
+# Amounts below this keep every step of a ratio to cents within 64-bit integers.
+_SMALL_AMOUNT = 10**10
+
+
 def ratio_half_away(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """numerator / denominator rounded half away from zero, from the exact ratio.
 
     NULL when either side is NULL or the denominator is zero. The result is a
     decimal with ``places`` fractional digits; callers cast it to its column type.
+    Amounts of usual size are divided as 64-bit integers, many times faster than decimals.
     """
+    wide = _wide_ratio(numerator, denominator, places)
+    if places > 2:
+        return wide
+    small = (F.abs(numerator) < _SMALL_AMOUNT) & (F.abs(denominator) < _SMALL_AMOUNT)
+    return F.when(small, _small_ratio(numerator, denominator, places)).otherwise(wide)
+
+
+def _small_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+    n = (numerator * F.lit(10**_RATIO_SCALE)).cast("bigint")
+    d = (denominator * F.lit(10**_RATIO_SCALE)).cast("bigint")
+    # |n/d| * 10^places rounded half up, as in _wide_ratio; integer division is exact.
+    whole = F.call_function("div", F.lit(2 * 10**places) * F.abs(n) + F.abs(d), F.lit(2) * F.abs(d))
+    signed = F.when((n < 0) != (d < 0), -whole).otherwise(whole)
+    return F.when(d != 0, signed.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-places)))
+
+
+def _wide_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     n = _unscaled(numerator)
     d = _unscaled(denominator)
     factor = F.lit(10**places).cast("decimal(38,0)")

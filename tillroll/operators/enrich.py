@@ -184,6 +184,18 @@ def line_measures() -> dict[str, Column]:
     return exact_measures(revenue, F.col("quantity"), F.col("cost_price"), F.col("compensation_percent"))
 
 
+def with_measures(priced: DataFrame) -> DataFrame:
+    """Priced lines with all measures in their stored types.
+
+    The exact amounts are columns of their own first, so that the margin, which
+    reads them many times, doesn't compute them anew each time.
+    """
+    exact = {name: F.col(f"_{name}") for name in ("revenue", "cost", "compensation", "profit")}
+    amounts = {f"_{name}": c for name, c in line_measures().items() if name in exact}
+    measures = exact | {"profit_margin": margin(exact["profit"], exact["revenue"])}
+    return priced.withColumns(amounts).withColumns(stored_measures(measures)).drop(*amounts)
+
+
 def with_prices(lines: DataFrame, promotions: DataFrame, costs: DataFrame, rates: DataFrame) -> DataFrame:
     """Lines with promotion, effective discount, cost price and compensation rate."""
     return with_cost_and_rate(with_effective_discount(with_active_promotion(lines, promotions)), costs, rates)
@@ -196,7 +208,7 @@ def priced_lines(
     rates: DataFrame,
 ) -> DataFrame:
     """Lines with promotion, effective discount, cost, rate and all measures."""
-    return with_prices(lines, promotions, costs, rates).withColumns(stored_measures(line_measures()))
+    return with_measures(with_prices(lines, promotions, costs, rates))
 
 
 def unloadable_lines(lines: DataFrame, promotions: DataFrame, costs: DataFrame, rates: DataFrame) -> DataFrame:

@@ -172,7 +172,7 @@ def load_warehouse(
     lookups = [wh.table(name) for name in ("promotions", "sku_costs", "sku_compensations")]
     priced = checkpointed(spark, enrich.with_prices(lines, *lookups), "priced-lines")
     check_amounts(priced)
-    facts = enrich.to_fact_rows(priced.withColumns(enrich.stored_measures(enrich.line_measures())), run_date)
+    facts = enrich.to_fact_rows(enrich.with_measures(priced), run_date)
     add_members(wh, folders)
     wh.append("fact_sales", facts)
     wh.purge_staged(of_day)
