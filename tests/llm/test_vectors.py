@@ -24,3 +24,21 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert [got[i].n_links for i in range(len(x))] == (near.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i in range(len(x))] == component.tolist()
     assert all(got[len(x) + i].n_links == 0 and got[len(x) + i].kept for i in range(len(odd)))
+
+
+def test_equal_vectors_link_whatever_their_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 0.0]), (4, [0.0, 1.0]), (5, [-0.0, 1.0]), (6, None), (4, [0.0, -1.0])]
+    got = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    want = [(1, 2, 1, True), (1, 2, 1, True), (None, 2, 1, None), (4, 1, 4, True), (5, 1, 4, False), (6, 0, 6, True), (4, 0, 4, True)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_bounds_in_single_precision_lose_no_pair():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 40))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y = 0.95 * x + np.sqrt(1 - 0.95**2) * np.linalg.qr(np.stack([x, rng.normal(size=x.shape)], axis=2))[0][:, :, 1]
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    assert (np.abs(np.einsum("ij,ij->i", x, y) - 0.95) < 1e-12).all()
+    rows, cols = vectors.compare(x, y, x, y, 0.95 - 1e-9)
+    assert set(range(300)) <= {r for r, c in zip(rows.tolist(), cols.tolist()) if r == c}

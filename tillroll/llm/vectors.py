Bound vector pairs with one single-precision product

Symptom: op1_embedding_near_duplicates spent most of its CPU in the Python stage that compares tiles of vectors.
Evidence: On 51,282 vectors that stage took 13 task seconds; each block made a double-precision product, a second full matrix of norm products and their sum, then searched it cell by cell.
Fix: The norm of the remaining coordinates is one more column of a single-precision product, so one matrix holds the bound; pairs that pass are settled in double precision as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 383 -> 246 s, shuffle 0.31 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6940 -> 2438 s, shuffle 18.23 -> 15.36 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 148 -> 37 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 370 -> 268 s, shuffle 0.25 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -46,24 +46,28 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(matrix.reshape(size, size))[1][:, ::-1] if size else np.zeros((0, 0))
 
 
+def _bounds(x: np.ndarray, upto: int) -> np.ndarray:
+    """Leading coordinates and the norm of the others; a product of two such rows is no less than the cosine."""
+    return np.column_stack([x[:, :upto], np.linalg.norm(x[:, upto:], axis=1)]).astype(np.float32)
+
+
 def compare(left: np.ndarray, right: np.ndarray, raw_left: np.ndarray, raw_right: np.ndarray, threshold: float):
-    """Index pairs with cosine >= threshold, stopping early on leading coordinates."""
-    rows, cols = np.arange(len(left)).repeat(0), np.arange(0)
-    done = 0
+    """Index pairs with cosine >= threshold, stopping early on leading coordinates.
+
+    Only the first product covers all pairs. It is in single precision, whose
+    error of about 1e-6 is well within the margin left to the threshold.
+    """
+    done = min(left.shape[1], LEAD)
+    near = _bounds(left, done) @ _bounds(right, done).T >= threshold - 1e-5
+    rows, cols = np.divmod(np.flatnonzero(near), len(right))
+    part = np.einsum("ij,ij->i", left[rows, :done], right[cols, :done])
     while done < left.shape[1]:
-        upto = min(left.shape[1], max(LEAD, 2 * done))
-        if done == 0:
-            part = left[:, :upto] @ right[:, :upto].T
-        else:
-            part = part + np.einsum("ij,ij->i", left[rows, done:upto], right[cols, done:upto])
+        upto = min(left.shape[1], 2 * done)
+        part = part + np.einsum("ij,ij->i", left[rows, done:upto], right[cols, done:upto])
         rest_left = np.linalg.norm(left[:, upto:], axis=1)
         rest_right = np.linalg.norm(right[:, upto:], axis=1)
-        if done == 0:
-            rows, cols = np.nonzero(part + np.outer(rest_left, rest_right) >= threshold - 1e-9)
-            part = part[rows, cols]
-        else:
-            open_ = part + rest_left[rows] * rest_right[cols] >= threshold - 1e-9
-            rows, cols, part = rows[open_], cols[open_], part[open_]
+        open_ = part + rest_left[rows] * rest_right[cols] >= threshold - 1e-9
+        rows, cols, part = rows[open_], cols[open_], part[open_]
         done = upto
     exact = np.einsum("ij,ij->i", raw_left[rows], raw_right[cols]) >= threshold
     return rows[exact], cols[exact]
