Deal vectors to tile pairs in Spark instead of Python

Symptom: op1_embedding_near_duplicates copied every vector in Python once for each pair of tiles it belongs to and sent all copies back to Spark.
Evidence: On 51,282 vectors the stage wrote 344,330 rows out of Python and took 5 task seconds.
Fix: Python returns only the range of tiles within reach of a vector, and Spark repeats the row for each of them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 383 -> 246 s, shuffle 0.31 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6940 -> 2438 s, shuffle 18.23 -> 15.36 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 148 -> 37 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 370 -> 268 s, shuffle 0.25 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -111,26 +111,19 @@ def _tile_links(classes: DataFrame, threshold: float) -> DataFrame:
     axes = principal_axes(classes)
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-6
 
-    def turned(batches):
-        for batch in batches:
-            if len(batch):
-                batch["lead"] = _unit(batch["embedding"]) @ axes[:, 0]
-                yield batch
+    @F.pandas_udf("double")
+    def lead(embedding: pd.Series) -> pd.Series:
+        return pd.Series(_unit(embedding) @ axes[:, 0])
 
-    placed = classes.mapInPandas(turned, "embedding array<float>, node long, copies long, lead double")
     n_tiles = -(-classes.count() // TILE_ROWS)
-    cuts = placed.approxQuantile("lead", [i / n_tiles for i in range(1, n_tiles)], 0.01 / n_tiles) if n_tiles > 1 else []
-    edges = [-np.inf, *cuts, np.inf]
+    cuts = classes.select(lead("embedding").alias("lead")).approxQuantile("lead", [i / n_tiles for i in range(1, n_tiles)], 0.01 / n_tiles) if n_tiles > 1 else []
 
-    def dealt(batches):
-        for batch in batches:
-            tile = np.searchsorted(cuts, batch["lead"].to_numpy(), side="right")
-            for other in range(n_tiles):
-                gap = np.maximum(np.take(edges, other) - batch["lead"], batch["lead"] - np.take(edges, other + 1))
-                near = (gap <= reach).to_numpy()
-                if near.any():
-                    out = batch[near][["embedding", "node", "copies"]]
-                    yield out.assign(low=np.minimum(tile, other)[near], high=np.maximum(tile, other)[near], tile=tile[near])
+    @F.pandas_udf("tile int, first int, last int")
+    def place(embedding: pd.Series) -> pd.DataFrame:
+        """The vector's tile, and the first and last of the tiles within reach."""
+        at = _unit(embedding) @ axes[:, 0]
+        tile, first, last = (np.searchsorted(cuts, x, side) for x, side in ((at, "right"), (at - reach, "left"), (at + reach, "right")))
+        return pd.DataFrame({"tile": tile, "first": first, "last": last})
 
     def tiled(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node", ignore_index=True)
@@ -152,8 +145,10 @@ def _tile_links(classes: DataFrame, threshold: float) -> DataFrame:
         node = group["node"].to_numpy()
         return pd.DataFrame({"a": node, "b": node[parent], "links": links})[links > 0]
 
-    schema = "embedding array<float>, node long, copies long, low int, high int, tile int"
-    return placed.mapInPandas(dealt, schema).groupBy("low", "high").applyInPandas(tiled, "a long, b long, links long")
+    placed = classes.select("embedding", "node", "copies", place("embedding").alias("at"))
+    dealt = placed.select("embedding", "node", "copies", "at.tile", F.explode(F.sequence("at.first", "at.last")).alias("other"))
+    pairs = dealt.select("embedding", "node", "copies", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    return pairs.groupBy("low", "high").applyInPandas(tiled, "a long, b long, links long")
 
 
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
