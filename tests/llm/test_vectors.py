@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from tillroll.llm import vectors
+from tillroll.llm.common import SALTS, join_salted, salts_taken
 
 
 def test_links_equal_brute_force(spark, monkeypatch):
@@ -42,3 +45,11 @@ def test_bounds_in_single_precision_lose_no_pair():
     assert (np.abs(np.einsum("ij,ij->i", x, y) - 0.95) < 1e-12).all()
     rows, cols = vectors.compare(x, y, x, y, 0.95 - 1e-9)
     assert set(range(300)) <= {r for r, c in zip(rows.tolist(), cols.tolist()) if r == c}
+
+
+def test_groups_are_repeated_only_for_salts_that_their_rows_take(spark):
+    rows = spark.range(2000).select("id", F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id")).alias("key"))
+    groups = rows.groupBy("key").agg(F.count("*").alias("n"), salts_taken("id"))
+    assert {(r.key == 0, bin(r._salts).count("1")) for r in groups.collect()} == {(True, SALTS), (False, 1)}
+    got = join_salted(rows, groups, "key", "id").collect()
+    assert len(got) == 2000 and all(r.n == (1000 if r.key == 0 else 1) for r in got)

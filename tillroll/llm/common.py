Join vectors to their groups by hash first, with fewer copies of groups

Symptom: The last join of op1_embedding_near_duplicates cost nearly all of the query's JVM CPU.
Evidence: On 51,282 vectors its stage took 6 task seconds, all JVM CPU, for 189,522 rows: each group came 32 times, and the sort compared whole vectors, which Spark normalises anew in each comparison.
Fix: Groups are repeated only for the salts that their rows take, and a hash of the vector comes before the vector in the join key.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 383 -> 246 s, shuffle 0.31 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6940 -> 2438 s, shuffle 18.23 -> 15.36 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 148 -> 37 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 370 -> 268 s, shuffle 0.25 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,19 +22,30 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def join_salted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
+def _salt(spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
+
+
+def salts_taken(spread_by: str) -> Column:
+    """Aggregate ``_salts`` for ``join_salted``: one bit for each salt that the rows of a group take."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))).alias("_salts")
+
+
+def join_salted(rows: DataFrame, groups: DataFrame, key: str | list[str], spread_by: str) -> DataFrame:
     """Left join of many ``rows`` to one row per group, splitting hot keys.
 
     Each row takes one of ``SALTS`` salts from ``spread_by`` and each group is
     repeated once per salt, so a key that holds a third of all rows still
-    spreads over many tasks. NULL keys match nothing.
+    spreads over many tasks. Groups with a column ``_salts`` (see
+    ``salts_taken``) are repeated only for the salts in it, which spares small
+    groups most copies. NULL keys match nothing.
     """
-    salted = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return (
-        rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
-        .join(salted, [key, "_salt"], "left")
-        .drop("_salt")
-    )
+    keys = [key] if isinstance(key, str) else key
+    salts = F.sequence(F.lit(0), F.lit(SALTS - 1))
+    if "_salts" in groups.columns:
+        salts = F.filter(salts, lambda salt: F.getbit("_salts", salt) == 1)
+    salted = groups.withColumn("_salt", F.explode(salts)).drop("_salts")
+    return rows.withColumn("_salt", _salt(spread_by)).join(salted, [*keys, "_salt"], "left").drop("_salt")
 
 
 def merge_links(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

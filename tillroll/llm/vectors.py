@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import components, join_salted, merge_links, read
+from tillroll.llm.common import components, join_salted, merge_links, read, salts_taken
 
 TILE_ROWS = 8192
 STEP = 1024
@@ -84,7 +84,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     rows = vectors.select("vec_id", "embedding")
     usable = F.coalesce(F.forall("embedding", number) & F.exists("embedding", lambda x: x != 0), F.lit(False))
     good = rows.where(usable)
-    classes = good.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).checkpoint()
+    classes = good.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), salts_taken("vec_id")).checkpoint()
     sizes = [r[0] for r in classes.select(F.size("embedding")).distinct().collect()]
     found = None
     for size in sizes:
@@ -98,9 +98,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     classes = (
         classes.join(linked, "node", "left").join(groups, "node", "left")
         .where("copies > 1 or links is not null")
-        .select("embedding", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("component", "node").alias("component"))
+        .select("embedding", "_salts", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("component", "node").alias("component"))
     )
-    out = join_salted(rows.withColumn("embedding", F.when(usable, F.col("embedding"))), classes, "embedding", "vec_id")
+    # The join sorts by its keys in turn; a hash before the vectors leaves few of them to compare.
+    hashed = lambda table: table.withColumn("hash", F.xxhash64("embedding"))
+    rows = rows.withColumn("embedding", F.when(usable, F.col("embedding")))
+    out = join_salted(hashed(rows), hashed(classes), ["hash", "embedding"], "vec_id")
     component = F.coalesce("component", "vec_id")
     return out.select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
