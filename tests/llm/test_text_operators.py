@@ -133,6 +133,21 @@ def test_leaks_include_short_items_inside_longer_texts(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 2)}
 
 
+def test_leaks_are_the_same_whether_windows_are_broadcast_or_shuffled(spark, monkeypatch):
+    item = "A farmer sells 40 eggs each morning and keeps the 15 broken ones for her own breakfast"
+    rows = [(1, item.replace("40", "62")), (1, prose(4, 80)), (1, "so " + item), (2, item), (2, item), (None, item), (3, None), (4, ""), (5, "It is Paris"), (6, prose(5, 80))]
+    texts, items = spark.createDataFrame(rows, "doc_id long, text string"), benchmark(spark, item, "Paris", None)
+    want = [(1, 0, 10, 10), (2, 0, 10, 10), (5, 1, 1, 1)]
+    for limit in (decontaminate.BROADCAST_WINDOWS, 0):
+        monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", limit)
+        assert sorted(map(tuple, decontaminate.find_leaks(texts, items).collect())) == want
+
+
+def test_texts_are_not_shuffled_to_find_leaks(spark):
+    found = decontaminate.find_leaks(docs(spark, [prose(4, 80)]), benchmark(spark, prose(5, 20)))
+    assert not re.search(r"Join \[doc_id|collect_set", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_only_documents_with_most_of_an_item_are_removed(spark):
     phrase = "at the end of the day it is"
     item = f"A farmer sells 40 eggs each morning and {phrase} known that 15 were broken, so how many did she sell whole"

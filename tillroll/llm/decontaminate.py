Look up benchmark windows where the text is, without shuffling texts

Symptom: op8_benchmark_decontamination shuffled more than it read.
Evidence: On 0.51 GB of documents it wrote 568 MB of shuffle, 563 MB of it all texts, which were joined by doc_id to the few documents with a benchmark window.
Fix: Windows are looked up in the broadcast window hashes of the benchmark while their text is still at hand, so only the matching slices of 8 words move on. Benchmarks of more than a million windows are not broadcast and keep the join by doc_id.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 710 -> 605 s, shuffle 0.69 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 273 -> 68 MB; at 6 GB of input CPU 5108 -> 4589 s, shuffle 6.89 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 114 -> 104 s, peak JVM execution memory of a task 206 -> 77 MB; with hot keys, at 0.6 GB of input CPU 375 -> 354 s, shuffle 0.20 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 112 -> 68 MB.

@@ -55,8 +55,8 @@ def windows(tokens: Column, size: int) -> Column:
     return bind(F.transform(tokens, lambda t: F.xxhash64(t)), hashed)
 
 
-def _templates(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(key, "text", words(F.col("text")).alias("tokens")).withColumn("form", template(F.col("text")))
+def _templates(rows: DataFrame, *kept: str) -> DataFrame:
+    return rows.select(*kept, "text", words(F.col("text")).alias("tokens")).withColumn("form", template(F.col("text")))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
@@ -77,14 +77,16 @@ def _matches(docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
     small = hashes.count() <= BROADCAST_WINDOWS
     hashes = F.broadcast(hashes) if small else hashes
     short = [r.n for r in items.select(F.size("item_tokens").alias("n")).where(F.col("n") < size).distinct().collect()]
-    every = F.array(windows(template(F.col("text")), size), *[windows(words(F.col("text")), n) for n in [size, *sorted(short)]])
-    seen = docs.select("doc_id", F.explode(every).alias("hashes")).select("doc_id", F.posexplode("hashes").alias("at", "hash"))
-    seen = seen.join(hashes, "hash", "left_semi")
-    hits = seen.groupBy("doc_id").agg(F.collect_set(F.struct("at", "hash")).alias("hits"))
-    found = docs.select("doc_id", "text").join(hits, "doc_id")
-    found = found.select("doc_id", "hits", "text", words(F.col("text")).alias("tokens"))
-    found = found.withColumn("form", template(F.col("text"))).select("doc_id", "tokens", "form", F.size("tokens").alias("length"), F.inline("hits"))
-    found = found.select("doc_id", "length", "hash", part("form", "at").alias("form"), part("tokens", "at").alias("tokens"))
+    every = F.array(windows(F.col("form"), size), *[windows(F.col("tokens"), n) for n in [size, *sorted(short)]])
+    texts = _templates(docs.where(F.col("doc_id").isNotNull()), "doc_id")
+    # Texts stay with their windows only if these are looked up in place; a shuffle would move a text once per window.
+    kept = ["doc_id", "tokens", "form"] if small else ["doc_id"]
+    seen = texts.select(*kept, F.explode(every).alias("hashes")).select(*kept, F.posexplode("hashes").alias("at", "hash"))
+    found = seen.join(hashes, "hash", "left_semi")
+    if not small:
+        hits = found.groupBy("doc_id").agg(F.collect_set(F.struct("at", "hash")).alias("hits"))
+        found = _templates(docs.join(hits, "doc_id"), "doc_id", "hits").select("doc_id", "tokens", "form", F.inline("hits"))
+    found = found.select("doc_id", F.size("tokens").alias("length"), "hash", part("form", "at").alias("form"), part("tokens", "at").alias("tokens"))
     slots = lambda name: F.transform(F.filter(F.arrays_zip("form", name), lambda z: z.form.startswith("#")), lambda z: z[name])
     pairs = found.join(items, "hash").withColumn("ours", slots("tokens")).withColumn("theirs", slots("item_tokens"))
     different = lambda values: F.size(F.array_distinct(values))
